@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def batch_folder(root: str, batch_id: int) -> str:
@@ -51,11 +53,24 @@ def fan_out(*writers: Callable[[DataFrame, int], None]) -> Callable[[DataFrame,
 
 
 def read_batches(spark: SparkSession, root: str, schema=None) -> DataFrame:
-    """All committed micro-batch rows under ``root``, with their ``batch_id``."""
+    """All committed micro-batch rows under ``root``, with their ``batch_id``.
+
+    With a ``schema`` (without ``batch_id``), a stream that wrote nothing yet
+    reads as an empty table.
+    """
     reader = spark.read
+    reader_schema = None
     if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(root)
+        reader_schema = StructType(list(schema.fields))
+        if "batch_id" not in reader_schema.names:
+            reader_schema = reader_schema.add("batch_id", "long")
+        reader = reader.schema(reader_schema)
+    try:
+        return reader.parquet(root)
+    except AnalysisException:
+        if schema is None:
+            raise
+        return spark.createDataFrame([], reader_schema)
 
 
 def latest_per_key(updates: DataFrame, keys: Sequence[str], order: str = "batch_id") -> DataFrame:

@@ -109,22 +109,25 @@ def count_window_sum(df: DataFrame, key: str, value: Column | str, order: Sequen
 
 
 def retract_changelog(df: DataFrame, keys: Sequence[str], seq: str, chunk: Column,
-                      max_of: str, max_col: str = "max_value", count_col: str = "row_count") -> DataFrame:
+                      max_of: str, max_col: str = "max_value", count_col: str = "row_count",
+                      carry: Sequence[str] = ()) -> DataFrame:
     """Changelog of a running (max, count) aggregate per key, in ``seq`` order.
 
     A key's first row emits an add of the statistics after it; each later row
     emits a retraction of the previous statistics and an add of the new ones,
     so a key with n rows gives 2n-1 changes. Returns ``seq``, ``is_add``, the
-    keys, ``max_col`` and ``count_col``.
+    keys, ``max_col``, ``count_col`` and the ``carry`` columns of the row that
+    caused the change.
     """
+    carry = list(carry)
     p = prefix_aggregates(df, keys, [seq], chunk,
                           {"_mx": ("max", max_of), "_n": ("count", F.lit(1))}, inclusive=False)
     adds = p.select(F.col(seq).alias("seq"), F.lit(True).alias("is_add"), *keys,
                     F.greatest(F.col("_mx"), F.col(max_of)).alias(max_col),
-                    (F.col("_n") + 1).alias(count_col))
+                    (F.col("_n") + 1).alias(count_col), *carry)
     retracts = p.where(F.col("_n") > 0).select(
         F.col(seq).alias("seq"), F.lit(False).alias("is_add"), *keys,
-        F.col("_mx").alias(max_col), F.col("_n").cast("long").alias(count_col))
+        F.col("_mx").alias(max_col), F.col("_n").cast("long").alias(count_col), *carry)
     return adds.unionByName(retracts)
 
 

@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line of text, in a ``value`` column."""
-    return spark.read.text(path)
+def read_lines(spark: SparkSession, path: str, line_sep: str = "\n") -> DataFrame:
+    """One row per line of text, in a ``value`` column; only ``line_sep`` ends a line."""
+    return spark.read.option("lineSep", line_sep).text(path)
 
 
-def stream_lines(spark: SparkSession, path: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_lines(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                 line_sep: str = "\n") -> DataFrame:
     """Lines of text files as they land in ``path``."""
-    reader = spark.readStream
+    reader = spark.readStream.option("lineSep", line_sep)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.text(path)

@@ -1,9 +1,10 @@
 """Decoders for the JSON payloads of the exposure and clickstream topics.
 
-Every decoder returns a struct column that holds the decoded fields plus an
-``error`` text, NULL when the message decoded. Callers keep the rows without
-an error and send the others to a quarantine, so a bad message never stops a
-job and is never silently lost.
+Every decoder adds a struct column holding the decoded fields plus an
+``error`` text, NULL when the message decoded. Callers split on it with
+``operators.relational.split_on_error``: rows without an error go on, the
+others to a quarantine, so a bad message never stops a job and is never
+silently lost.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 import json
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,64 +32,60 @@ def _text_fields(*names: str) -> T.StructType:
                         + [T.StructField(_CORRUPT, T.StringType())])
 
 
-def _object(text: Column, *names: str) -> tuple[Column, Column]:
-    """(parsed struct, is-an-object flag) for JSON text expected to be an object."""
-    parsed = F.from_json(text, _text_fields(*names), _OPTS)
-    return parsed, parsed.isNotNull() & parsed[_CORRUPT].isNull()
+def with_exposure_fields(df: DataFrame, value: str = "value", out: str = "_d",
+                         strict: bool = False) -> DataFrame:
+    """Add struct ``out`` decoding an exposure message into its four text fields.
 
-
-def exposure_fields(value: Column | str) -> Column:
-    """Lenient decode of an exposure message into its four text fields.
-
-    Missing members and JSON nulls give NULL. A value that is NULL, empty, not
-    JSON or not an object sets ``error`` to 'unparseable'.
+    Lenient decoding gives NULL for a missing member or JSON null, and sets
+    ``error`` to 'unparseable' for a value that is NULL, empty, not JSON or not
+    an object. Strict decoding also sets ``error`` to 'missing <field>' for the
+    first absent field in the order userid, domain_name, layer_name,
+    experiment_name.
     """
-    v = F.col(value) if isinstance(value, str) else value
-    parsed, ok = _object(v, *EXPOSURE_FIELDS)
-    fields = [F.when(ok, parsed[n]).alias(n) for n in EXPOSURE_FIELDS]
-    return F.struct(*fields, F.when(~ok | v.isNull(), F.lit("unparseable")).alias("error"))
-
+    parsed = df.withColumn("_json", F.from_json(F.col(value), _text_fields(*EXPOSURE_FIELDS), _OPTS))
+    ok = F.col("_json").isNotNull() & F.col(f"_json.{_CORRUPT}").isNull()
+    reason = F.when(~ok | F.col(value).isNull(), F.lit("unparseable"))
+    if strict:
+        for name in EXPOSURE_FIELDS:
+            reason = reason.when(F.col(f"_json.{name}").isNull(), F.lit(f"missing {name}"))
+    fields = [F.when(ok, F.col(f"_json.{n}")).alias(n) for n in EXPOSURE_FIELDS]
+    return parsed.withColumn(out, F.struct(*fields, reason.alias("error"))).drop("_json")
 
-def exposure_fields_strict(value: Column | str) -> Column:
-    """Strict decode: all four members must be present and not null.
-
-    ``error`` is 'unparseable', or 'missing <field>' for the first absent field
-    in the order userid, domain_name, layer_name, experiment_name.
-    """
-    lenient = exposure_fields(value)
-    reason = F.when(lenient["error"].isNotNull(), lenient["error"])
-    for name in EXPOSURE_FIELDS:
-        reason = reason.when(lenient[name].isNull(), F.lit(f"missing {name}"))
-    return F.struct(*[lenient[n].alias(n) for n in EXPOSURE_FIELDS], reason.alias("error"))
 
-
-def news_event(value: Column | str) -> Column:
-    """Decode a clickstream message into ``userid``, ``event`` and ``epoch_ms``.
+def with_news_event(df: DataFrame, value: str = "value", out: str = "_d") -> DataFrame:
+    """Add struct ``out`` decoding a clickstream message into ``userid``, ``event``, ``epoch_ms``.
 
     The message is an object with member ``content``, itself an object or a
     JSON string holding one. ``content.event`` is required and kept as exact
     text; ``content.properties`` is required, as an object or a string holding
     one; ``content.time`` is optional epoch milliseconds, 1 when missing or
-    null; ``properties.userId`` is optional and read as text.
+    null; ``properties.userId`` is optional and read as text. ``error`` names
+    the first missing or malformed part.
+
+    Each nesting level is parsed once, in its own projection, and the later
+    levels read the earlier results.
     """
-    v = F.col(value) if isinstance(value, str) else value
-    outer, outer_ok = _object(v, "content")
-    content_text = outer["content"]
-    content, content_ok = _object(content_text, "time", "event", "properties")
-    props, props_ok = _object(content["properties"], "userId")
-    time_text = content["time"]
+    staged = (df.withColumn("_outer", F.from_json(F.col(value), _text_fields("content"), _OPTS))
+              .withColumn("_content", F.from_json(F.col("_outer.content"),
+                                                  _text_fields("time", "event", "properties"), _OPTS))
+              .withColumn("_props", F.from_json(F.col("_content.properties"), _text_fields("userId"), _OPTS)))
+
+    def is_object(c: str) -> Column:
+        return F.col(c).isNotNull() & F.col(f"{c}.{_CORRUPT}").isNull()
+
+    time_text = F.col("_content.time")
     time_ms = F.when(time_text.rlike(r"^-?[0-9]+$"), time_text.try_cast("bigint"))
-    error = (F.when(v.isNull(), F.lit("null value"))
-             .when(~outer_ok, F.lit("unparseable"))
-             .when(content_text.isNull(), F.lit("no content"))
-             .when(~content_ok, F.lit("content is not an object"))
-             .when(content["event"].isNull(), F.lit("no event"))
-             .when(content["properties"].isNull(), F.lit("no properties"))
-             .when(~props_ok, F.lit("properties is not an object"))
+    error = (F.when(F.col(value).isNull(), F.lit("null value"))
+             .when(~is_object("_outer"), F.lit("unparseable"))
+             .when(F.col("_outer.content").isNull(), F.lit("no content"))
+             .when(~is_object("_content"), F.lit("content is not an object"))
+             .when(F.col("_content.event").isNull(), F.lit("no event"))
+             .when(F.col("_content.properties").isNull(), F.lit("no properties"))
+             .when(~is_object("_props"), F.lit("properties is not an object"))
              .when(time_text.isNotNull() & time_ms.isNull(), F.lit("time is not an integer")))
-    return F.struct(props["userId"].alias("userid"), content["event"].alias("event"),
-                    F.coalesce(time_ms, F.lit(1).cast("bigint")).alias("epoch_ms"),
-                    error.alias("error"))
+    decoded = F.struct(F.col("_props.userId").alias("userid"), F.col("_content.event").alias("event"),
+                       F.coalesce(time_ms, F.lit(1).cast("bigint")).alias("epoch_ms"), error.alias("error"))
+    return staged.withColumn(out, decoded).drop("_outer", "_content", "_props")
 
 
 def _drop_nulls(node):

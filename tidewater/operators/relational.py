@@ -13,13 +13,15 @@ def filter_equals(df: DataFrame, column: str, value) -> DataFrame:
     return df.where(F.col(column) == F.lit(value))
 
 
-def one_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop redelivered copies: keep one row per key.
+def drop_copies(df: DataFrame) -> DataFrame:
+    """Drop redelivered copies of whole rows.
 
-    Only for inputs whose rows with equal keys are whole-row copies, so it does
-    not matter which one is kept.
+    For inputs whose rows with equal message keys are whole-row copies, this
+    keeps one row per key. Grouping on all columns plans as a hash aggregate
+    that removes copies before the shuffle; apply it after projecting to the
+    columns needed, so only narrow rows are shuffled.
     """
-    return df.dropDuplicates(list(keys))
+    return df.distinct()
 
 
 def left_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -53,3 +55,21 @@ def max_and_count(df: DataFrame, keys: Sequence[str], column: str,
 def count_non_null(df: DataFrame, keys: Sequence[str], column: str, out: str) -> DataFrame:
     """Non-NULL values of ``column`` per key; groups of only NULLs give 0."""
     return df.groupBy(*keys).agg(F.count(column).alias(out))
+
+
+def split_on_error(df: DataFrame, decoded: str, keep: Sequence[str], fields: Sequence[str],
+                   raw: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split rows on ``<decoded>.error``.
+
+    Returns the rows without an error, as ``keep`` plus the decoded ``fields``,
+    and the quarantine, as ``raw`` plus ``reason``. Each side is produced by
+    inlining a zero-or-one element array instead of a filter: a filter would be
+    pushed below the decoding projection with the decoder copied into it, and
+    every message would be decoded twice.
+    """
+    err = F.col(f"{decoded}.error")
+    ok = F.struct(*[F.col(c) for c in keep], *[F.col(f"{decoded}.{f}").alias(f) for f in fields])
+    bad = F.struct(*[F.col(c) for c in raw], err.alias("reason"))
+    rows = df.select(F.inline(F.when(err.isNull(), F.array(ok))))
+    quarantine = df.select(F.inline(F.when(err.isNotNull(), F.array(bad))))
+    return rows, quarantine

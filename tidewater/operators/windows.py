@@ -27,8 +27,7 @@ def covering_windows(bucket: Column | str, size: int, slide: int) -> Column:
     """Array of the starts of all windows of ``size`` sliding by ``slide`` that
     contain the bucket starting at ``bucket`` (the bucket width is ``slide``)."""
     b = F.col(bucket) if isinstance(bucket, str) else bucket
-    n = size // slide
-    return F.transform(F.sequence(F.lit(0), F.lit(n - 1)), lambda k: b - k * F.lit(slide))
+    return F.sequence(b - F.lit(size - slide), b, F.lit(slide).cast("long"))
 
 
 def sliding_window_counts(df: DataFrame, keys: Sequence[str], time: str, size: int, slide: int,

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewater.functions.json_decode import news_event
+from tidewater.functions.json_decode import with_news_event
 from tidewater.functions.text import join_fields
-from tidewater.operators.relational import count_non_null, max_and_count, one_per_key
+from tidewater.operators.relational import count_non_null, drop_copies, max_and_count, split_on_error
 from tidewater.operators.sequence import CHUNK_ROWS, retract_changelog
 from tidewater.operators.windows import bucket_start, millis_to_timestamps
 from tidewater.plans.ab_views import ARRIVAL_DISORDER, start_raw_landing
@@ -44,23 +44,21 @@ def read_news(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_news(messages: DataFrame) -> Decoded:
     """Split messages into decoded events and a quarantine with the reason."""
-    d = messages.withColumn("_d", news_event("value"))
-    rows = d.where(F.col("_d.error").isNull()).select(
-        *[c for c in messages.columns if c != "value"], *[F.col(f"_d.{c}").alias(c) for c in EVENT_COLUMNS])
-    quarantine = d.where(F.col("_d.error").isNotNull()).select(
-        *messages.columns, F.col("_d.error").alias("reason"))
-    return Decoded(rows, quarantine)
-
-
-def unique_messages(messages: DataFrame) -> DataFrame:
-    """One row per offset; streams keep dedup state only within the arrival disorder."""
-    if messages.isStreaming:
-        return messages.withWatermark("ingest_ts", ARRIVAL_DISORDER).dropDuplicates(MESSAGE_KEY + ["ingest_ts"])
-    return one_per_key(messages, MESSAGE_KEY)
+    d = with_news_event(messages)
+    keep = [c for c in messages.columns if c != "value"]
+    return Decoded(*split_on_error(d, "_d", keep, EVENT_COLUMNS, messages.columns))
 
 
 def decoded_events(messages: DataFrame) -> DataFrame:
-    return decode_news(unique_messages(messages)).rows
+    """One decoded event per message: ``offset, ingest_ts, userid, event, epoch_ms``.
+
+    In batch, copies are dropped after decoding, on the narrow decoded rows; a
+    stream drops them first, keeping dedup state only for the arrival disorder.
+    """
+    if messages.isStreaming:
+        messages = messages.withWatermark("ingest_ts", ARRIVAL_DISORDER).dropDuplicates(MESSAGE_KEY + ["ingest_ts"])
+        return decode_news(messages).rows
+    return drop_copies(decode_news(messages).rows)
 
 
 def parse_news_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +68,7 @@ def parse_news_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def news_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clickstream messages that do not decode, with offset, value and reason."""
-    return decode_news(unique_messages(read_news(spark, data_dir))).quarantine
+    return drop_copies(decode_news(read_news(spark, data_dir)).quarantine)
 
 
 def with_user(events: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from tidewater.functions.coerce import conform, record_map
 from tidewater.operators.keyed import keyed_insert, partial_upsert
-from tidewater.operators.relational import one_per_key
+from tidewater.operators.relational import drop_copies
 from tidewater.schemas import USER_CHANGES, USER_INFO
 from tidewater.session import fresh_dir
 from tidewater.sources.tables import read_table, stream_table, table_path
@@ -29,8 +29,8 @@ CELLS = ["userid", "name", "age"]
 
 
 def read_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per change; redelivered copies share a ``seq``."""
-    return one_per_key(read_table(spark, data_dir, "user_changes", USER_CHANGES), [ORDER])
+    """One row per change; redelivered copies are whole-row copies sharing a ``seq``."""
+    return drop_copies(read_table(spark, data_dir, "user_changes", USER_CHANGES))
 
 
 def read_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,21 +9,24 @@ from pyspark.sql import functions as F
 
 from tidewater.sinks.batches import batch_folder
 
-# CSV options that keep every field as it is: no trimming, '' kept distinct
-# from NULL, quoting only where needed.
+# CSV options that keep every field as it is: no trimming, quoting only where
+# needed, NULL as an empty field and '' as a quoted empty field.
 _CSV_OPTIONS = {"header": "false", "ignoreLeadingWhiteSpace": "false",
-                "ignoreTrailingWhiteSpace": "false", "quoteAll": "false",
-                "emptyValue": '""', "nullValue": ""}
+                "ignoreTrailingWhiteSpace": "false"}
+_CSV_WRITE_OPTIONS = {**_CSV_OPTIONS, "quoteAll": "false", "nullValue": "", "emptyValue": '""'}
+# On reading, an unquoted empty field is reported as this marker and then read
+# as NULL, while a quoted empty field stays ''.
+_CSV_READ_OPTIONS = {**_CSV_OPTIONS, "nullValue": "\u0000", "emptyValue": ""}
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexists") -> None:
     """Headerless delimited files, quoted where a field needs it, spaces kept."""
-    df.write.mode(mode).options(**_CSV_OPTIONS).option("sep", sep).csv(path)
+    df.write.mode(mode).options(**_CSV_WRITE_OPTIONS).option("sep", sep).csv(path)
 
 
 def read_delimited(spark: SparkSession, path: str, schema, sep: str = ",") -> DataFrame:
     """Read files written by ``write_delimited`` back with ``schema``."""
-    return (spark.read.schema(schema).options(**_CSV_OPTIONS).option("sep", sep)
+    return (spark.read.schema(schema).options(**_CSV_READ_OPTIONS).option("sep", sep)
             .option("mode", "FAILFAST").csv(path))
 
 

@@ -1,16 +1,18 @@
 """Keyed tables published as complete snapshots, one per micro-batch.
 
 Plain files have no ``MERGE``, so each micro-batch writes a whole new version
-of the table into ``<root>/version=<batch id>`` and then records the version
-in ``<root>/_commits``. Readers take the newest committed version and never
-see a partial one. A replayed batch rebuilds its version from the version
-before it, so replays are idempotent. Rewriting the table per batch suits
-tables that fit a cluster's scan budget per trigger; a larger target needs a
-store with native upserts.
+of the table into a fresh folder ``<root>/version=<batch id>/attempt=<id>``
+and then records that folder in ``<root>/_commits``. Readers take the newest
+committed version and never see a partial one. A replayed batch rebuilds its
+version from the version before it into a new attempt folder and re-points
+the record, so replays are idempotent and never rewrite files a reader may be
+scanning. Rewriting the table per batch suits tables that fit a cluster's scan
+budget per trigger; a larger target needs a store with native upserts.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -20,28 +22,35 @@ from pyspark.sql import functions as F
 
 def _commits(spark: SparkSession, root: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(f"{root}/_commits")
+        return spark.read.schema("version long, path string, batch long").parquet(f"{root}/_commits")
     except AnalysisException:
         return None
 
 
-def latest_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
-    """Newest committed version, optionally only those older than ``before``."""
+def latest_commit(spark: SparkSession, root: str, before: int | None = None) -> tuple[int, str] | None:
+    """(version, folder) of the newest committed snapshot, optionally older than ``before``."""
     commits = _commits(spark, root)
     if commits is None:
         return None
     if before is not None:
         commits = commits.where(F.col("version") < before)
-    return commits.agg(F.max("version")).first()[0]
+    last = commits.agg(F.max(F.struct("version", "path")).alias("c")).first().c
+    return None if last is None else (last.version, last.path)
+
+
+def latest_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
+    """Newest committed version, optionally only those older than ``before``."""
+    commit = latest_commit(spark, root, before)
+    return None if commit is None else commit[0]
 
 
 def read_snapshot(spark: SparkSession, root: str, initial: DataFrame | None = None,
                   before: int | None = None) -> DataFrame | None:
     """The newest complete snapshot, or ``initial`` when none is committed yet."""
-    version = latest_version(spark, root, before)
-    if version is None:
+    commit = latest_commit(spark, root, before)
+    if commit is None:
         return initial
-    return spark.read.parquet(f"{root}/version={version}")
+    return spark.read.parquet(commit[1])
 
 
 def snapshot_writer(root: str, merge: Callable[[DataFrame | None, DataFrame], DataFrame],
@@ -53,7 +62,8 @@ def snapshot_writer(root: str, merge: Callable[[DataFrame | None, DataFrame], Da
         previous = read_snapshot(spark, root, None, before=batch_id)
         if previous is None:
             previous = initial()
-        merge(previous, batch).write.mode("overwrite").parquet(f"{root}/version={batch_id}")
-        (spark.range(1).select(F.lit(batch_id).cast("long").alias("version"))
+        folder = f"{root}/version={batch_id}/attempt={uuid.uuid4().hex}"
+        merge(previous, batch).write.mode("errorifexists").parquet(folder)
+        (spark.range(1).select(F.lit(batch_id).cast("long").alias("version"), F.lit(folder).alias("path"))
          .write.mode("overwrite").parquet(f"{root}/_commits/batch={batch_id}"))
     return write

@@ -2,7 +2,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from tidewater.functions.json_decode import _compact, with_exposure_fields, with_news_event
+from tidewater.functions.json_decode import compact_json_without_nulls, with_exposure_fields, with_news_event
 from tidewater.functions.text import join_fields, timed_line
 from tidewater.operators.relational import split_on_error
 
@@ -52,11 +52,14 @@ def test_strict_exposures_name_first_missing_field(spark):
     assert len(rows) + len(bad) == len(EXPOSURES)
 
 
-def test_compact_json_drops_null_members_at_every_depth():
-    out = _compact('{ "b": null, "a": {"x": null, "y": [1, null, {"z": null}]}, "s": "caf\\u00e9" }')
-    assert json.loads(out) == {"a": {"y": [1, None, {}]}, "s": "café"}
-    assert " " not in out
-    assert _compact("[1]") is None and _compact("{bad") is None and _compact(None) is None
+def test_compact_json_drops_null_members_at_every_depth(spark):
+    # JSON texts made up for the test, malformed ones included.
+    texts = ['{ "b": null, "a": {"x": null, "y": [1, null, {"z": null}]}, "s": "caf\\u00e9" }', "[1]", "{bad", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, v string")
+    got = {r.i: r.j for r in df.select("i", compact_json_without_nulls("v").alias("j")).collect()}
+    assert json.loads(got[0]) == {"a": {"y": [1, None, {}]}, "s": "café"}
+    assert " " not in got[0]
+    assert got[1] is None and got[2] is None and got[3] is None
 
 
 # Clickstream payloads made up for the test.

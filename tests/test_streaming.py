@@ -143,3 +143,15 @@ def test_event_stats_stream_matches_changelog_fold(spark, sf001, landing):
 def latest_by_seq(adds):
     from tidewater.operators.keyed import latest_by_key
     return latest_by_key(adds, ["event"], "seq", ["max_userid", "event_count"]).drop("seq")
+
+
+def test_changelog_stream_continues_across_batches(spark, sf001, landing):
+    src = str(landing / "news")
+    land_in_pieces(f"{sf001}/news_messages.parquet", src, 3)
+    changes, lines = str(landing / "changes"), str(landing / "lines")
+    clickstream.start_stats_changelog_stream(spark, src, changes, lines, str(landing / "state"),
+                                             str(landing / "ck"), max_files_per_trigger=1).awaitTermination()
+    streamed = read_batches(spark, changes).drop("batch_id")
+    assert rows(streamed) == rows(clickstream.clickstream_stats_changelog(spark, sf001))
+    buckets = spark.read.parquet(lines).select("bucket").distinct().count()
+    assert buckets == len([d for d in os.listdir(lines) if d.startswith("bucket=")]) > 1

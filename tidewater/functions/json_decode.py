@@ -88,31 +88,37 @@ def with_news_event(df: DataFrame, value: str = "value", out: str = "_d") -> Dat
     return staged.withColumn(out, decoded).drop("_outer", "_content", "_props")
 
 
-def _drop_nulls(node):
-    if isinstance(node, dict):
-        return {k: _drop_nulls(v) for k, v in node.items() if v is not None}
-    if isinstance(node, list):
-        return [_drop_nulls(v) for v in node]
-    return node
-
-
-def _compact(text):
-    if text is None:
-        return None
-    try:
-        node = json.loads(text)
-    except ValueError:
-        return None
-    if not isinstance(node, dict):
-        return None
-    return json.dumps(_drop_nulls(node), ensure_ascii=False, separators=(",", ":"))
-
-
-@F.pandas_udf(T.StringType())
-def compact_json_without_nulls(values: pd.Series) -> pd.Series:
+def _compact_json_udf():
+    """Build the UDF from nested functions so it is shipped to executors by
+    value and does not need this package installed there."""
+    def compact(values: pd.Series) -> pd.Series:
+        def drop_nulls(node):
+            if isinstance(node, dict):
+                return {k: drop_nulls(v) for k, v in node.items() if v is not None}
+            if isinstance(node, list):
+                return [drop_nulls(v) for v in node]
+            return node
+
+        def one(text):
+            if text is None:
+                return None
+            try:
+                node = json.loads(text)
+            except ValueError:
+                return None
+            if not isinstance(node, dict):
+                return None
+            return json.dumps(drop_nulls(node), ensure_ascii=False, separators=(",", ":"))
+
+        return values.map(one)
+
+    return F.pandas_udf(compact, T.StringType())
+
+
+def compact_json_without_nulls(value: Column | str) -> Column:
     """Compact JSON text of an object with null members removed at every depth.
 
     NULL when the text is not a JSON object. Spark has no built-in that drops
     nulls from arbitrarily nested JSON, so this is a small Arrow-batched helper.
     """
-    return values.map(_compact)
+    return _compact_json_udf()(value)

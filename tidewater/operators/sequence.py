@@ -110,7 +110,7 @@ def count_window_sum(df: DataFrame, key: str, value: Column | str, order: Sequen
 
 def retract_changelog(df: DataFrame, keys: Sequence[str], seq: str, chunk: Column,
                       max_of: str, max_col: str = "max_value", count_col: str = "row_count",
-                      carry: Sequence[str] = ()) -> DataFrame:
+                      carry: Sequence[str] = (), initial: DataFrame | None = None) -> DataFrame:
     """Changelog of a running (max, count) aggregate per key, in ``seq`` order.
 
     A key's first row emits an add of the statistics after it; each later row
@@ -118,10 +118,20 @@ def retract_changelog(df: DataFrame, keys: Sequence[str], seq: str, chunk: Colum
     so a key with n rows gives 2n-1 changes. Returns ``seq``, ``is_add``, the
     keys, ``max_col``, ``count_col`` and the ``carry`` columns of the row that
     caused the change.
+
+    ``initial`` holds each key's statistics before these rows (``keys``,
+    ``max_col``, ``count_col``), so a stream can continue its changelog batch
+    by batch; its first row per key then emits a retraction too.
     """
     carry = list(carry)
     p = prefix_aggregates(df, keys, [seq], chunk,
                           {"_mx": ("max", max_of), "_n": ("count", F.lit(1))}, inclusive=False)
+    if initial is not None:
+        state = initial.select(*keys, F.col(max_col).alias("_mx0"), F.col(count_col).alias("_n0"))
+        p = (p.join(state, list(keys), "left")
+             .withColumn("_mx", F.greatest(F.col("_mx"), F.col("_mx0")))
+             .withColumn("_n", F.col("_n") + F.coalesce(F.col("_n0"), F.lit(0)))
+             .drop("_mx0", "_n0"))
     adds = p.select(F.col(seq).alias("seq"), F.lit(True).alias("is_add"), *keys,
                     F.greatest(F.col("_mx"), F.col(max_of)).alias(max_col),
                     (F.col("_n") + 1).alias(count_col), *carry)

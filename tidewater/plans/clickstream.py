@@ -22,10 +22,11 @@ from tidewater.operators.windows import bucket_start, millis_to_timestamps
 from tidewater.plans.ab_views import ARRIVAL_DISORDER, start_raw_landing
 from tidewater.schemas import NEWS_MESSAGES
 from tidewater.session import fresh_dir
-from tidewater.sinks.batches import batch_writer, fan_out, latest_per_key, read_batches
+from tidewater.sinks.batches import batch_writer, fan_out, latest_per_key, read_batches, write_batch
 from tidewater.sinks.files import delimited_batch_writer, read_delimited
 from tidewater.sources.tables import read_table, stream_table, table_path
 from tidewater.streaming.runner import start
+from tidewater.streaming.snapshots import read_snapshot, snapshot_writer
 
 MESSAGE_KEY = ["offset"]
 CLICK = "AppClick"
@@ -94,11 +95,15 @@ def event_stats(events: DataFrame) -> DataFrame:
     return max_and_count(with_user(events), ["event"], "userid", "max_userid", "event_count")
 
 
-def stats_changelog(events: DataFrame, chunk_rows: int = CHUNK_ROWS, carry: tuple[str, ...] = ()) -> DataFrame:
-    """Adds and retractions of the per-event statistics, in offset order."""
+def stats_changelog(events: DataFrame, chunk_rows: int = CHUNK_ROWS, carry: tuple[str, ...] = (),
+                    initial: DataFrame | None = None) -> DataFrame:
+    """Adds and retractions of the per-event statistics, in offset order.
+
+    ``initial`` carries the statistics from before ``events``, per event.
+    """
     kept = with_user(events)
     return retract_changelog(kept, ["event"], "offset", F.floor(F.col("offset") / chunk_rows),
-                             "userid", "max_userid", "event_count", carry=carry)
+                             "userid", "max_userid", "event_count", carry=carry, initial=initial)
 
 
 def clickstream_stats_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,21 +112,65 @@ def clickstream_stats_changelog(spark: SparkSession, data_dir: str) -> DataFrame
         "seq", "is_add", "event", "max_userid", "event_count")
 
 
+def stat_lines(changes: DataFrame) -> DataFrame:
+    """Render changes as 'max_userid,event,event_count' lines with their arrival hour."""
+    return changes.select(F.date_format("ingest_ts", "yyyy-MM-dd--HH").alias("bucket"),
+                          join_fields("max_userid", "event", "event_count").alias("line"), "seq", "is_add")
+
+
 def hourly_stat_lines(events: DataFrame) -> DataFrame:
     """Each statistics change as a text line with the arrival hour of its message."""
-    changes = stats_changelog(events, carry=("ingest_ts",))
-    return changes.select(
-        F.date_format("ingest_ts", "yyyy-MM-dd--HH").alias("bucket"),
-        join_fields("max_userid", "event", "event_count").alias("line"), "seq", "is_add")
+    return stat_lines(stats_changelog(events, carry=("ingest_ts",)))
+
+
+def start_stats_changelog_stream(spark: SparkSession, source: str, changes_out: str, lines_out: str,
+                                 state: str, checkpoint: str, trigger: dict | None = None,
+                                 max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Continue the statistics changelog batch by batch and write it as hourly Parquet folders.
+
+    Each micro-batch computes its changes with the distributed batch operator,
+    starting from the per-event statistics published by the previous batch,
+    then writes the changes under ``changes_out/batch_id=<n>`` and the lines
+    under ``lines_out/bucket=<hour>/batch_id=<n>`` (replacing only that batch's
+    folders on a replay) and publishes the new statistics. Messages must land
+    in offset order across micro-batches.
+    """
+    events = with_user(decoded_events(stream_table(spark, source, NEWS_MESSAGES, max_files_per_trigger)))
+
+    def merge(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
+        totals = event_stats(batch)
+        if previous is not None:
+            totals = totals.unionByName(previous)
+        return totals.groupBy("event").agg(F.max("max_userid").alias("max_userid"),
+                                           F.sum("event_count").alias("event_count"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            before = read_snapshot(batch.sparkSession, state, before=batch_id)
+            changes = stats_changelog(batch, carry=("ingest_ts",), initial=before)
+            changes.persist()
+            write_batch(changes.drop("ingest_ts"), changes_out, batch_id)
+            # Range partitioning gives each task a contiguous run of hours, so each
+            # hour folder gets few files however large the hour is.
+            (stat_lines(changes).repartitionByRange("bucket", "seq").withColumn("batch_id", F.lit(batch_id)).write
+             .option("partitionOverwriteMode", "dynamic").mode("overwrite")
+             .partitionBy("bucket", "batch_id").parquet(lines_out))
+            changes.unpersist()
+            snapshot_writer(state, merge)(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return start(events, checkpoint, batch_writer=write, trigger=trigger)
 
 
 def clickstream_stats_hourly_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Statistics change lines written as Parquet, one folder per arrival hour."""
-    out = f"{fresh_dir(spark, 'clickstream-hourly')}/lines"
-    lines = hourly_stat_lines(decoded_events(read_news(spark, data_dir)))
-    lines.write.partitionBy("bucket").parquet(out)
-    return (spark.read.schema("line string, seq bigint, is_add boolean, bucket string").parquet(out)
-            .select("bucket", "line", "seq", "is_add"))
+    """Statistics change lines streamed into Parquet folders, one per arrival hour."""
+    run = fresh_dir(spark, "clickstream-hourly")
+    start_stats_changelog_stream(spark, table_path(data_dir, "news_messages"), f"{run}/changes", f"{run}/lines",
+                                 f"{run}/state", f"{run}/checkpoint").awaitTermination()
+    return (spark.read.schema("line string, seq bigint, is_add boolean, bucket string, batch_id long")
+            .parquet(f"{run}/lines").select("bucket", "line", "seq", "is_add"))
 
 
 def news_event_tumbling_time_sums(spark: SparkSession, data_dir: str) -> DataFrame:

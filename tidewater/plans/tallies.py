@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.functions.coerce import convert
 from tidewater.operators.relational import integer_avg
+from tidewater.operators.sql import sql_over
 from tidewater.schemas import WORD_TALLIES
 from tidewater.sinks.batches import batch_writer, fan_out, latest_per_key, read_batches
 from tidewater.sources.files import stream_lines
@@ -20,9 +21,21 @@ from tidewater.streaming.runner import start
 Parsed = namedtuple("Parsed", ["rows", "quarantine"])
 
 
+# Per word, the average of the non-NULL counts truncated toward zero as a
+# 32-bit integer; the sum is a 38-digit decimal so it cannot overflow.
+INTEGER_AVERAGE_STATEMENT = """
+SELECT word,
+       CASE WHEN count(`count`) > 0
+            THEN CAST(sum(CAST(`count` AS DECIMAL(38,0))) div count(`count`) AS INT) END AS `count`
+FROM {tallies}
+GROUP BY word
+"""
+
+
 def tally_integer_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per word, the average count truncated toward zero, as a 32-bit integer."""
-    return integer_avg(read_table(spark, data_dir, "word_tallies", WORD_TALLIES), ["word"], "count")
+    tallies = read_table(spark, data_dir, "word_tallies", WORD_TALLIES)
+    return sql_over(spark, INTEGER_AVERAGE_STATEMENT, tallies=tallies)
 
 
 def parse_tally_lines(lines: DataFrame) -> Parsed:

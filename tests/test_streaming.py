@@ -155,3 +155,28 @@ def test_changelog_stream_continues_across_batches(spark, sf001, landing):
     assert rows(streamed) == rows(clickstream.clickstream_stats_changelog(spark, sf001))
     buckets = spark.read.parquet(lines).select("bucket").distinct().count()
     assert buckets == len([d for d in os.listdir(lines) if d.startswith("bucket=")]) > 1
+
+
+def test_count_window_stream_continues_across_batches(spark, sf001, landing):
+    src = str(landing / "lines")
+    land_in_pieces(f"{sf001}/text_lines.parquet", src, 4)
+    out = str(landing / "windows")
+    word_counts.start_count_window_stream(spark, src, out, str(landing / "state"), str(landing / "ck"),
+                                          max_files_per_trigger=1).awaitTermination()
+    streamed = read_batches(spark, out).drop("batch_id")
+    assert rows(streamed) == rows(word_counts.count_window_word_sum(spark, sf001))
+
+
+def test_keyed_insert_stream_reports_and_matches_batch(spark, sf001, landing):
+    src = str(landing / "changes")
+    land_in_pieces(f"{sf001}/user_changes.parquet", src, 3)
+    snaps, report = str(landing / "snaps"), str(landing / "report")
+    user_loading.start_keyed_insert_stream(spark, src, user_loading.read_users(spark, sf001), snaps, report,
+                                           str(landing / "ck"), trigger={"availableNow": True},
+                                           max_files_per_trigger=1).awaitTermination()
+    assert rows(read_snapshot(spark, snaps)) == rows(user_loading.user_keyed_insert(spark, sf001))
+    totals = spark.read.parquet(report).agg(F.sum("rejected_inserts").alias("r"), F.sum("bad_cells").alias("b")).first()
+    changes = user_loading.read_changes(spark, sf001)
+    new_users = user_loading.user_keyed_insert(spark, sf001).count() - user_loading.read_users(spark, sf001).count()
+    assert totals.r == changes.count() - new_users
+    assert totals.b == user_loading.loader_coercion_report(spark, sf001).agg(F.sum("bad_cells")).first()[0]

@@ -149,3 +149,40 @@ def watermark_before(df: DataFrame, order: Sequence[Column | str], chunk: Column
     """
     p = prefix_aggregates(df, [], order, chunk, {"_latest": ("max", time)}, inclusive=False)
     return p.withColumn(out, F.col("_latest") - F.lit(delay)).drop("_latest")
+
+
+def count_window_continue(rows: DataFrame, key: str, value: Column | str, order: Sequence[Column | str],
+                          chunk: Column, state: DataFrame | None, size: int = 5, slide: int = 2
+                          ) -> tuple[DataFrame, DataFrame]:
+    """Continue a count window over new ``rows`` from the ``state`` left by earlier rows.
+
+    ``state`` has one row per key: ``seen`` (occurrences so far) and ``tail``,
+    the last ``size - 1`` occurrences as ``array<struct<occurrence, value>>``.
+    Returns the fired windows of the new rows (``key, occurrence,
+    window_sum``) and the new state. Each key's state is bounded by ``size``,
+    so a stream can run this per micro-batch.
+    """
+    numbered = prefix_aggregates(rows.withColumn("_v", _col(value).cast("long")), [key], order, chunk,
+                                 {"_k": ("count", F.lit(1))}, inclusive=True)
+    if state is not None:
+        numbered = numbered.join(state.select(key, F.col("seen").alias("_seen")), key, "left")
+    else:
+        numbered = numbered.withColumn("_seen", F.lit(None).cast("long"))
+    new = numbered.select(key, (F.col("_k") + F.coalesce("_seen", F.lit(0))).alias("occurrence"),
+                          F.col("_v").alias("value"), F.lit(True).alias("_new"))
+    values = new
+    if state is not None:
+        old = state.select(key, F.explode("tail").alias("_t")).select(
+            key, F.col("_t.occurrence").alias("occurrence"), F.col("_t.value").alias("value"),
+            F.lit(False).alias("_new"))
+        values = new.unionByName(old)
+    sums = prefix_aggregates(values, [key], ["occurrence"], F.floor(F.col("occurrence") / CHUNK_ROWS),
+                             {"_s": ("sum", "value")}, inclusive=True)
+    fired = sums.where(F.col("_new") & (F.col("occurrence") % slide == 0))
+    before = sums.select(key, (F.col("occurrence") + size).alias("occurrence"), F.col("_s").alias("_s_before"))
+    windows = fired.join(before, [key, "occurrence"], "left").select(
+        key, "occurrence", (F.col("_s") - F.coalesce("_s_before", F.lit(0))).cast("long").alias("window_sum"))
+    seen = values.groupBy(key).agg(F.max("occurrence").alias("seen"))
+    tail = (values.join(seen, key).where(F.col("occurrence") > F.col("seen") - (size - 1))
+            .groupBy(key, "seen").agg(F.sort_array(F.collect_list(F.struct("occurrence", "value"))).alias("tail")))
+    return windows, tail.select(key, "seen", "tail")

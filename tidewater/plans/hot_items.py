@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidewater.functions.time import event_time
 from tidewater.operators.ranking import leaderboard_report, top_n_per_group
 from tidewater.operators.relational import filter_equals
 from tidewater.operators.sequence import CHUNK_ROWS, watermark_before
@@ -157,7 +158,7 @@ def ingest_behavior_csv(spark: SparkSession, csv_path: str, out_path: str) -> Da
 
 
 def _windowed_view_counts(stream: DataFrame, disorder: str) -> DataFrame:
-    views = page_views(stream).select("item_id", F.timestamp_seconds("epoch_s").alias("ts"))
+    views = page_views(stream).select("item_id", event_time("epoch_s", "s").alias("ts"))
     return (views.withWatermark("ts", disorder)
             .groupBy(F.window("ts", f"{WINDOW_SECONDS} seconds", f"{SLIDE_SECONDS} seconds"), "item_id")
             .agg(F.count(F.lit(1)).alias("view_count")))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.functions.text import timed_line
+from tidewater.functions.time import event_time
 from tidewater.operators.relational import count_by
 from tidewater.operators.sequence import CHUNK_ROWS, watermark_before
 from tidewater.operators.windows import bucket_start, millis_to_timestamps
@@ -97,7 +98,7 @@ def start_running_word_sum(spark: SparkSession, source: str, out: str, checkpoin
     so late lines still count.
     """
     rows = parse(stream_table(spark, source, TIMED_LINES)).rows
-    counts = (rows.withColumn("event_ts", F.timestamp_millis("event_ms"))
+    counts = (rows.withColumn("event_ts", event_time("event_ms", "ms"))
               .withWatermark("event_ts", f"{DELAY_MS // 1000} seconds")
               .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
     return start(counts, checkpoint, mode="update", batch_writer=batch_writer(out), trigger=trigger)

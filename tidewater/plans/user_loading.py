@@ -18,6 +18,7 @@ from tidewater.functions.coerce import conform, record_map
 from tidewater.operators.keyed import keyed_insert, partial_upsert
 from tidewater.operators.relational import drop_copies
 from tidewater.schemas import USER_CHANGES, USER_INFO
+from tidewater.sinks.jdbc import append_table, target_schema
 from tidewater.session import fresh_dir
 from tidewater.sources.tables import read_table, stream_table, table_path
 from tidewater.streaming.runner import start
@@ -127,6 +128,64 @@ def user_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_snapshot(spark, f"{run}/snapshots", read_users(spark, data_dir))
 
 
+def start_keyed_insert_stream(spark: SparkSession, source: str, initial: DataFrame, snapshots: str, report: str,
+                              checkpoint: str, trigger: dict | None = None,
+                              max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Insert landing changes into the user table, first write wins, a snapshot per batch.
+
+    Each batch also writes a one-row report under ``report``: inserts
+    rejected because the key existed (in the table or earlier in the batch)
+    and bad cells. The default trigger is every five seconds.
+    """
+    changes = stream_table(spark, source, USER_CHANGES, max_files_per_trigger)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            spark_ = batch.sparkSession
+            previous = read_snapshot(spark_, snapshots, None, before=batch_id)
+            previous = initial if previous is None else previous
+            rows = conformed(drop_copies(batch))
+            rows.persist()
+            inserted = keyed_insert(previous, rows.drop("bad_columns"), KEY, ORDER)
+            new_keys = rows.select(*KEY).distinct().join(previous.select(*KEY), KEY, "left_anti").count()
+            stats = rows.agg(F.count(F.lit(1)).alias("changes"),
+                             F.coalesce(F.sum(F.size("bad_columns")), F.lit(0)).alias("bad_cells"))
+            (stats.select((F.col("changes") - F.lit(new_keys)).alias("rejected_inserts"), "bad_cells")
+             .write.mode("overwrite").parquet(f"{report}/batch_id={batch_id}"))
+            snapshot_writer(snapshots, lambda prev, b: inserted)(batch, batch_id)
+            rows.unpersist()
+        finally:
+            batch.unpersist()
+
+    return start(changes, checkpoint, batch_writer=write, trigger=trigger or {"processingTime": "5 seconds"})
+
+
+def start_jdbc_load(spark: SparkSession, source: str, url: str, table: str, properties: dict[str, str],
+                    checkpoint: str, report: str, batch_size: int = 50_000,
+                    interval: str = "3 seconds") -> StreamingQuery:
+    """Load landing changes into a database table whose columns are read from the database.
+
+    Rows go out at most every ``interval`` and in JDBC batches of at most
+    ``batch_size`` rows; each micro-batch is written completely or fails.
+    Cells are fitted with the defaults policy, and each batch's bad-cell counts
+    per column are written under ``report``.
+    """
+    target = target_schema(spark, url, table, properties)
+    changes = stream_table(spark, source, USER_CHANGES)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = conformed(batch, target, "defaults")
+        rows.persist()
+        try:
+            coercion_report(rows, target).write.mode("overwrite").parquet(f"{report}/batch_id={batch_id}")
+            append_table(rows.select(*target.fieldNames()), url, table, properties, batch_size)
+        finally:
+            rows.unpersist()
+
+    return start(changes, checkpoint, batch_writer=write, trigger={"processingTime": interval})
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements over ``user_info`` and ``user_changes`` stating what the jobs return.
 

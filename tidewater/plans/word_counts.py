@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.functions.tokenize import space_tokens, word_tokens
 from tidewater.operators.relational import count_by
-from tidewater.operators.sequence import CHUNK_ROWS, count_window_sum, running_count
+from tidewater.operators.sequence import CHUNK_ROWS, count_window_continue, count_window_sum, running_count
 from tidewater.operators.windows import flatten_window
 from tidewater.schemas import TEXT_LINES
 from tidewater.session import fresh_dir
@@ -22,6 +22,7 @@ from tidewater.sinks.files import tuple_line, write_lines
 from tidewater.sources.files import read_lines
 from tidewater.sources.tables import read_table, stream_table, table_path
 from tidewater.streaming.runner import open_window_state, start
+from tidewater.streaming.snapshots import read_snapshot, snapshot_writer
 
 # How far the arrival clock may run behind the newest line before a window closes.
 ARRIVAL_DISORDER = "1 second"
@@ -152,6 +153,33 @@ def streaming_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_per_key(read_batches(spark, f"{run}/updates"), ["word"]).select("word", "count", "line")
 
 
+def start_count_window_stream(spark: SparkSession, source: str, out: str, state: str, checkpoint: str,
+                              size: int = 5, slide: int = 2, trigger: dict | None = None,
+                              max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Count windows of word occurrences over landing lines, continued batch by batch.
+
+    Each micro-batch numbers its occurrences after those already seen, emits
+    the windows that fire, and publishes the per-word state (occurrences seen
+    and the last ``size - 1`` values) for the next batch. Lines must land in
+    ``line_id`` order across micro-batches.
+    """
+    lines = stream_table(spark, source, TEXT_LINES, max_files_per_trigger)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            occ = token_occurrences(batch).withColumn("one", F.lit(1))
+            previous = read_snapshot(batch.sparkSession, state, before=batch_id)
+            windows, new_state = count_window_continue(
+                occ, "word", "one", ["line_id", "pos"], F.floor(F.col("line_id") / CHUNK_ROWS), previous, size, slide)
+            write_batch(windows, out, batch_id)
+            snapshot_writer(state, lambda prev, b: new_state)(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return start(lines, checkpoint, batch_writer=write, trigger=trigger)
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements over the table ``text_lines`` stating what the jobs return.
 

@@ -8,6 +8,7 @@ ties going to the smaller item id.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -155,17 +156,59 @@ def ingest_behavior_csv(spark: SparkSession, csv_path: str, out_path: str) -> Da
 
 
 # ---------------------------------------------------------------- streaming
+#
+# The stream keeps state per (item, five-minute bucket), not per (item, window):
+# twelve times less state than sliding windows. A bucket's count leaves the
+# aggregation once, when the watermark passes the bucket's end, and is appended
+# to a bucket table partitioned by day. A window is final once the watermark
+# passes its end; each micro-batch ranks the windows whose end lies between
+# the greatest bucket end emitted before it and the greatest emitted now, from
+# the buckets of their hour. So every window is ranked once, from final counts.
 
 
-def _windowed_view_counts(stream: DataFrame, disorder: str) -> DataFrame:
+def _bucket_counts(stream: DataFrame, disorder: str) -> DataFrame:
     views = page_views(stream).select("item_id", event_time("epoch_s", "s").alias("ts"))
     return (views.withWatermark("ts", disorder)
-            .groupBy(F.window("ts", f"{WINDOW_SECONDS} seconds", f"{SLIDE_SECONDS} seconds"), "item_id")
-            .agg(F.count(F.lit(1)).alias("view_count")))
+            .groupBy(F.window("ts", f"{SLIDE_SECONDS} seconds"), "item_id")
+            .agg(F.count(F.lit(1)).alias("n")))
 
 
-def _rank_window_counts(counts: DataFrame) -> DataFrame:
-    return rank_items(counts.select(F.col("window.end").alias("window_end"), "item_id", "view_count"))
+def _flat_buckets(counts: DataFrame) -> DataFrame:
+    start = F.unix_seconds(F.col("window.start"))
+    return counts.select(start.alias("bucket"), "item_id", F.col("n").cast("long").alias("n"),
+                         F.to_date(F.col("window.start")).alias("day"))
+
+
+def _windows_ending_in(buckets: DataFrame, after: int | None, upto: int) -> DataFrame:
+    """Ranked windows with end in (after, upto], from bucket counts covering them."""
+    per_window = (buckets.select("item_id", "n", F.explode(covering_windows("bucket", WINDOW_SECONDS,
+                                                                            SLIDE_SECONDS)).alias("window_start"))
+                  .withColumn("window_end", F.col("window_start") + WINDOW_SECONDS)
+                  .where(F.col("window_end") <= upto))
+    if after is not None:
+        per_window = per_window.where(F.col("window_end") > after)
+    counts = per_window.groupBy("window_end", "item_id").agg(F.sum("n").alias("view_count"))
+    return rank_items(counts.withColumn("window_end", F.timestamp_seconds("window_end")))
+
+
+def _emitted_upto(spark: SparkSession, progress: str, before: int) -> int | None:
+    try:
+        done = spark.read.schema("upto long, batch_id long").parquet(progress)
+    except AnalysisException:
+        return None
+    return done.where(F.col("batch_id") < before).agg(F.max("upto")).first()[0]
+
+
+def _recent_buckets(spark: SparkSession, table: str, since: int | None) -> DataFrame:
+    """Bucket counts from ``since`` on (all when None); day partitions prune older folders."""
+    try:
+        buckets = spark.read.schema("bucket long, item_id long, n long, day date, batch_id long").parquet(table)
+    except AnalysisException:
+        return spark.createDataFrame([], "bucket long, item_id long, n long")
+    if since is not None:
+        day = F.to_date(F.timestamp_seconds(F.lit(since)))
+        buckets = buckets.where((F.col("day") >= day) & (F.col("bucket") >= since))
+    return buckets.select("bucket", "item_id", "n")
 
 
 def start_hot_items_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
@@ -173,23 +216,55 @@ def start_hot_items_stream(spark: SparkSession, source: str, out: str, checkpoin
                            max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Rank hot items continuously from behaviour files landing in ``source``.
 
-    Each window's counts leave the aggregation once, in append mode, when the
-    watermark (greatest event time minus ``disorder``) passes its end, so
-    ranking them inside the micro-batch is exact. Rankings are written per
-    batch under ``out``; a replayed batch overwrites its own folder.
+    Rows may arrive up to ``disorder`` behind later event times (the
+    watermark is the greatest event time minus ``disorder``; with
+    "1 millisecond" this is the ascending-time assumption). Rankings are
+    written per batch under ``out``; bucket counts and progress live beside the
+    checkpoint. A replayed batch overwrites its own folders.
     """
-    counts = _windowed_view_counts(stream_table(spark, source, USER_BEHAVIOR, max_files_per_trigger), disorder)
-    w = counts.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-    w = w.foreachBatch(batch_writer(out, _rank_window_counts))
+    buckets_table, progress = f"{checkpoint}/_buckets", f"{checkpoint}/_progress"
+    counts = _bucket_counts(stream_table(spark, source, USER_BEHAVIOR, max_files_per_trigger), disorder)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark_ = batch.sparkSession
+        flat = _flat_buckets(batch).persist()
+        try:
+            (flat.withColumn("batch_id", F.lit(batch_id)).write.option("partitionOverwriteMode", "dynamic")
+             .mode("overwrite").partitionBy("day", "batch_id").parquet(buckets_table))
+            after = _emitted_upto(spark_, progress, batch_id)
+            newest = flat.agg(F.max("bucket")).first()[0]
+            upto = after
+            if newest is not None:
+                upto = newest + SLIDE_SECONDS if after is None else max(after, newest + SLIDE_SECONDS)
+            if upto is not None and upto != after:
+                since = after - WINDOW_SECONDS if after is not None else None
+                write_batch(_windows_ending_in(_recent_buckets(spark_, buckets_table, since), after, upto),
+                            out, batch_id)
+            (spark_.range(1).select(F.lit(upto).cast("long").alias("upto"))
+             .write.mode("overwrite").parquet(f"{progress}/batch_id={batch_id}"))
+        finally:
+            flat.unpersist()
+
+    w = counts.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
     return w.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def drain_hot_items(spark: SparkSession, checkpoint: str, out: str) -> None:
-    """Emit the rankings of windows still open when a bounded input has ended."""
+    """Rank the windows not yet ranked when a bounded input has ended.
+
+    These are the windows ending after the last ranked one; their buckets are
+    the emitted ones plus those the aggregation still holds open.
+    """
+    buckets_table, progress = f"{checkpoint}/_buckets", f"{checkpoint}/_progress"
+    next_batch = _drain_batch_id(spark, checkpoint)
+    after = _emitted_upto(spark, progress, next_batch)
     state = open_window_state(spark, checkpoint)
     count_col = [c for c in state.columns if c not in ("window", "item_id")][0]
-    remaining = state.select("window", "item_id", F.col(count_col).cast("long").alias("view_count"))
-    write_batch(_rank_window_counts(remaining), out, _drain_batch_id(spark, checkpoint))
+    open_buckets = state.select(F.unix_seconds(F.col("window.start")).alias("bucket"), "item_id",
+                                F.col(count_col).cast("long").alias("n"))
+    since = (after - WINDOW_SECONDS) if after is not None else None
+    remaining = _recent_buckets(spark, buckets_table, since).unionByName(open_buckets)
+    write_batch(_windows_ending_in(remaining, after, 1 << 62), out, next_batch)
 
 
 def _drain_batch_id(spark: SparkSession, checkpoint: str) -> int:

@@ -25,13 +25,14 @@ def test_typed_csv_reads_positional_fields_and_fails_on_bad_lines(spark, scratch
     (folder / "a.csv").write_text("1,2,3,pv,10\n4,5,,,11\n6,7,8, pv ,12\n")
     got = read_typed_csv(spark, str(folder), USER_BEHAVIOR).collect()
     assert [tuple(r) for r in got] == [(1, 2, 3, "pv", 10), (4, 5, None, None, 11), (6, 7, 8, " pv ", 12)]
-    (folder / "b.csv").write_text("1,2,3,pv\n")
-    try:
-        read_typed_csv(spark, str(folder), USER_BEHAVIOR).collect()
-    except Exception as e:
-        assert "b.csv" in str(e)
-    else:
-        raise AssertionError("short line accepted")
+    for bad in ["1,2,3,pv\n", "1,2,3,pv,10,extra\n", "1,2,3000000000,pv,10\n", "1,2,3,pv,1.5\n"]:
+        (folder / "b.csv").write_text(bad)
+        try:
+            read_typed_csv(spark, str(folder), USER_BEHAVIOR).collect()
+        except Exception as e:
+            assert "b.csv" in str(e)
+        else:
+            raise AssertionError(f"malformed line accepted: {bad!r}")
 
 
 def test_lines_and_tuple_rendering(spark, scratch):

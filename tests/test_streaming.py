@@ -180,3 +180,16 @@ def test_keyed_insert_stream_reports_and_matches_batch(spark, sf001, landing):
     new_users = user_loading.user_keyed_insert(spark, sf001).count() - user_loading.read_users(spark, sf001).count()
     assert totals.r == changes.count() - new_users
     assert totals.b == user_loading.loader_coercion_report(spark, sf001).agg(F.sum("bad_cells")).first()[0]
+
+
+def test_tally_stream_averages_and_quarantine(spark, landing):
+    from tidewater.plans import tallies
+    folder = landing / "lines"
+    folder.mkdir()
+    # 'word,count' lines made up for the test, one without a comma.
+    (folder / "a.txt").write_text("nihao,1\nlisi,1\nnihao,3\nno comma here\nx,y,5\nb,\nb,-3\nb,1\n")
+    (folder / "b.txt").write_text("c,1.5\nc,7\n")
+    got = tallies.tally_average_from_lines(spark, str(folder), str(landing / "run"))
+    assert {r.word: r["count"] for r in got.collect()} == {"nihao": 2, "lisi": 1, "x,y": 5, "b": -1, "c": 7}
+    bad = read_batches(spark, str(landing / "run" / "quarantine")).collect()
+    assert [r.value for r in bad] == ["no comma here"]

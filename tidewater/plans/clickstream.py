@@ -23,7 +23,7 @@ from tidewater.plans.ab_views import ARRIVAL_DISORDER, start_raw_landing
 from tidewater.schemas import NEWS_MESSAGES
 from tidewater.session import fresh_dir
 from tidewater.sinks.batches import batch_writer, fan_out, latest_per_key, read_batches, write_batch
-from tidewater.sinks.files import delimited_batch_writer, read_delimited
+from tidewater.sinks.files import delimited_batch_writer, read_delimited_batches
 from tidewater.sources.tables import read_table, stream_table, table_path
 from tidewater.streaming.runner import start
 from tidewater.streaming.snapshots import read_snapshot, snapshot_writer
@@ -131,8 +131,8 @@ def start_stats_changelog_stream(spark: SparkSession, source: str, changes_out:
     Each micro-batch computes its changes with the distributed batch operator,
     starting from the per-event statistics published by the previous batch,
     then writes the changes under ``changes_out/batch_id=<n>`` and the lines
-    under ``lines_out/bucket=<hour>/batch_id=<n>`` (replacing only that batch's
-    folders on a replay) and publishes the new statistics. Messages must land
+    under ``lines_out/bucket=<hour>/batch_id=<n>`` (each written once, see
+    ``sinks.batches``) and publishes the new statistics. Messages must land
     in offset order across micro-batches.
     """
     events = with_user(decoded_events(stream_table(spark, source, NEWS_MESSAGES, max_files_per_trigger)))
@@ -153,9 +153,8 @@ def start_stats_changelog_stream(spark: SparkSession, source: str, changes_out:
             write_batch(changes.drop("ingest_ts"), changes_out, batch_id)
             # Range partitioning gives each task a contiguous run of hours, so each
             # hour folder gets few files however large the hour is.
-            (stat_lines(changes).repartitionByRange("bucket", "seq").withColumn("batch_id", F.lit(batch_id)).write
-             .option("partitionOverwriteMode", "dynamic").mode("overwrite")
-             .partitionBy("bucket", "batch_id").parquet(lines_out))
+            write_batch(stat_lines(changes).repartitionByRange("bucket", "seq"), lines_out, batch_id,
+                        partition_by=("bucket",))
             changes.unpersist()
             snapshot_writer(state, merge)(batch, batch_id)
         finally:
@@ -169,8 +168,7 @@ def clickstream_stats_hourly_files(spark: SparkSession, data_dir: str) -> DataFr
     run = fresh_dir(spark, "clickstream-hourly")
     start_stats_changelog_stream(spark, table_path(data_dir, "news_messages"), f"{run}/changes", f"{run}/lines",
                                  f"{run}/state", f"{run}/checkpoint").awaitTermination()
-    return (spark.read.schema("line string, seq bigint, is_add boolean, bucket string, batch_id long")
-            .parquet(f"{run}/lines").select("bucket", "line", "seq", "is_add"))
+    return read_batches(spark, f"{run}/lines").select(F.col("bucket").cast("string"), "line", "seq", "is_add")
 
 
 def news_event_tumbling_time_sums(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,7 +198,7 @@ def clickstream_clean_export(spark: SparkSession, data_dir: str) -> DataFrame:
     run = fresh_dir(spark, "clickstream-export")
     start_clean_export(spark, table_path(data_dir, "news_messages"), f"{run}/csv", f"{run}/forward",
                        f"{run}/checkpoint").awaitTermination()
-    return read_delimited(spark, f"{run}/csv", "userid string, event string, epoch_ms bigint", ",").select(
+    return read_delimited_batches(spark, f"{run}/csv", "userid string, event string, epoch_ms bigint", ",").select(
         *EVENT_COLUMNS)
 
 

@@ -8,10 +8,10 @@ ties going to the smaller item id.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tidewater.functions.time import event_time
 from tidewater.operators.ranking import leaderboard_report, top_n_per_group
@@ -21,7 +21,7 @@ from tidewater.operators.windows import (bucket_start, covering_windows, seconds
                                          sliding_window_counts)
 from tidewater.schemas import USER_BEHAVIOR
 from tidewater.session import fresh_dir
-from tidewater.sinks.batches import batch_writer, read_batches, write_batch
+from tidewater.sinks.batches import committed, read_batches, write_batch
 from tidewater.sources.files import read_typed_csv
 from tidewater.sources.tables import read_table, stream_table, table_path
 from tidewater.streaming.runner import open_window_state
@@ -192,19 +192,15 @@ def _windows_ending_in(buckets: DataFrame, after: int | None, upto: int) -> Data
 
 
 def _emitted_upto(spark: SparkSession, progress: str, before: int) -> int | None:
-    try:
-        done = spark.read.schema("upto long, batch_id long").parquet(progress)
-    except AnalysisException:
-        return None
+    done = read_batches(spark, progress, StructType([StructField("upto", LongType())]))
     return done.where(F.col("batch_id") < before).agg(F.max("upto")).first()[0]
 
 
 def _recent_buckets(spark: SparkSession, table: str, since: int | None) -> DataFrame:
     """Bucket counts from ``since`` on (all when None); day partitions prune older folders."""
-    try:
-        buckets = spark.read.schema("bucket long, item_id long, n long, day date, batch_id long").parquet(table)
-    except AnalysisException:
+    if committed(spark, table) is None:
         return spark.createDataFrame([], "bucket long, item_id long, n long")
+    buckets = read_batches(spark, table)
     if since is not None:
         day = F.to_date(F.timestamp_seconds(F.lit(since)))
         buckets = buckets.where((F.col("day") >= day) & (F.col("bucket") >= since))
@@ -229,8 +225,7 @@ def start_hot_items_stream(spark: SparkSession, source: str, out: str, checkpoin
         spark_ = batch.sparkSession
         flat = _flat_buckets(batch).persist()
         try:
-            (flat.withColumn("batch_id", F.lit(batch_id)).write.option("partitionOverwriteMode", "dynamic")
-             .mode("overwrite").partitionBy("day", "batch_id").parquet(buckets_table))
+            write_batch(flat, buckets_table, batch_id, partition_by=("day",))
             after = _emitted_upto(spark_, progress, batch_id)
             newest = flat.agg(F.max("bucket")).first()[0]
             upto = after
@@ -240,8 +235,7 @@ def start_hot_items_stream(spark: SparkSession, source: str, out: str, checkpoin
                 since = after - WINDOW_SECONDS if after is not None else None
                 write_batch(_windows_ending_in(_recent_buckets(spark_, buckets_table, since), after, upto),
                             out, batch_id)
-            (spark_.range(1).select(F.lit(upto).cast("long").alias("upto"))
-             .write.mode("overwrite").parquet(f"{progress}/batch_id={batch_id}"))
+            write_batch(spark_.range(1).select(F.lit(upto).cast("long").alias("upto")), progress, batch_id)
         finally:
             flat.unpersist()
 

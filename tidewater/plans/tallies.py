@@ -13,7 +13,7 @@ from tidewater.functions.coerce import convert
 from tidewater.operators.relational import integer_avg
 from tidewater.operators.sql import sql_over
 from tidewater.schemas import WORD_TALLIES
-from tidewater.sinks.batches import batch_writer, fan_out, latest_per_key, read_batches
+from tidewater.sinks.batches import batch_writer, latest_per_key, read_batches
 from tidewater.sources.files import stream_lines
 from tidewater.sources.tables import read_table
 from tidewater.streaming.runner import start
@@ -54,23 +54,26 @@ def parse_tally_lines(lines: DataFrame) -> Parsed:
 
 
 def start_tally_average_stream(spark: SparkSession, lines_path: str, out: str, quarantine: str,
-                               checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Keep the per-word integer average current over landing 'word,count' lines."""
-    lines = stream_lines(spark, lines_path).withColumn(
-        "_ok", F.col("value").contains(","))
-    parsed = parse_tally_lines(lines.where("_ok")).rows
-    averages = integer_avg(parsed, ["word"], "count")
+                               checkpoint: str, trigger: dict | None = None
+                               ) -> tuple[StreamingQuery, StreamingQuery]:
+    """Keep the per-word integer average current over landing 'word,count' lines.
+
+    Two queries over the same landing folder, each with its own checkpoint:
+    the running averages (an update log under ``out``) and the quarantine of
+    lines without a comma.
+    """
+    averages = integer_avg(parse_tally_lines(stream_lines(spark, lines_path)).rows, ["word"], "count")
     bad = parse_tally_lines(stream_lines(spark, lines_path)).quarantine
-    q = start(averages, checkpoint + "/averages", mode="update", batch_writer=batch_writer(out), trigger=trigger)
-    start(bad, checkpoint + "/quarantine", batch_writer=fan_out(batch_writer(quarantine)),
-          trigger=trigger).awaitTermination()
-    return q
+    return (start(averages, f"{checkpoint}/averages", mode="update", batch_writer=batch_writer(out),
+                  trigger=trigger),
+            start(bad, f"{checkpoint}/quarantine", batch_writer=batch_writer(quarantine), trigger=trigger))
 
 
 def tally_average_from_lines(spark: SparkSession, lines_path: str, run: str) -> DataFrame:
     """Replay 'word,count' text lines as a stream and return the final averages."""
-    start_tally_average_stream(spark, lines_path, f"{run}/averages", f"{run}/quarantine",
-                               f"{run}/checkpoint").awaitTermination()
+    for q in start_tally_average_stream(spark, lines_path, f"{run}/averages", f"{run}/quarantine",
+                                        f"{run}/checkpoint"):
+        q.awaitTermination()
     return latest_per_key(read_batches(spark, f"{run}/averages"), ["word"])
 
 

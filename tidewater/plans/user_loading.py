@@ -18,6 +18,7 @@ from tidewater.functions.coerce import conform, record_map
 from tidewater.operators.keyed import keyed_insert, partial_upsert
 from tidewater.operators.relational import drop_copies
 from tidewater.schemas import USER_CHANGES, USER_INFO
+from tidewater.sinks.batches import write_batch
 from tidewater.sinks.jdbc import append_table, target_schema
 from tidewater.session import fresh_dir
 from tidewater.sources.tables import read_table, stream_table, table_path
@@ -151,8 +152,8 @@ def start_keyed_insert_stream(spark: SparkSession, source: str, initial: DataFra
             new_keys = rows.select(*KEY).distinct().join(previous.select(*KEY), KEY, "left_anti").count()
             stats = rows.agg(F.count(F.lit(1)).alias("changes"),
                              F.coalesce(F.sum(F.size("bad_columns")), F.lit(0)).alias("bad_cells"))
-            (stats.select((F.col("changes") - F.lit(new_keys)).alias("rejected_inserts"), "bad_cells")
-             .write.mode("overwrite").parquet(f"{report}/batch_id={batch_id}"))
+            write_batch(stats.select((F.col("changes") - F.lit(new_keys)).alias("rejected_inserts"), "bad_cells"),
+                        report, batch_id)
             snapshot_writer(snapshots, lambda prev, b: inserted)(batch, batch_id)
             rows.unpersist()
         finally:
@@ -178,7 +179,7 @@ def start_jdbc_load(spark: SparkSession, source: str, url: str, table: str, prop
         rows = conformed(batch, target, "defaults")
         rows.persist()
         try:
-            coercion_report(rows, target).write.mode("overwrite").parquet(f"{report}/batch_id={batch_id}")
+            write_batch(coercion_report(rows, target), report, batch_id)
             append_table(rows.select(*target.fieldNames()), url, table, properties, batch_size)
         finally:
             rows.unpersist()

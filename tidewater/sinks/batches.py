@@ -1,36 +1,60 @@
-"""Idempotent writers for ``foreachBatch``.
-
-Each micro-batch goes to its own ``batch_id=<n>`` folder, overwritten when the
-batch is replayed after a failure, so a replay never duplicates rows. Readers
-see the union of the committed batch folders.
+"""Exactly-once outputs for ``foreachBatch``, without deleting anything.
+
+Each micro-batch appends its rows into its own attempt folder,
+``<root>/[<partition columns>/]batch_id=<n>/attempt=<id>``, and then appends
+a commit row ``(batch_id, attempt)`` to ``<root>/_commits``. Readers keep only
+committed attempts, so a batch that failed half-way is invisible, and a
+replayed batch that was already committed is skipped. Files are only ever
+added: no writer removes or overwrites a folder.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+_COMMITS = StructType([StructField("batch_id", LongType()), StructField("attempt", StringType())])
+
+
+def committed(spark: SparkSession, root: str) -> DataFrame | None:
+    """``(batch_id, attempt)`` of the committed batches under ``root``."""
+    try:
+        return spark.read.schema(_COMMITS).parquet(f"{root.rstrip('/')}/_commits")
+    except AnalysisException:
+        return None
 
 
-def batch_folder(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/batch_id={batch_id}"
+def is_committed(spark: SparkSession, root: str, batch_id: int) -> bool:
+    commits = committed(spark, root)
+    return commits is not None and not commits.where(F.col("batch_id") == batch_id).isEmpty()
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet",
-                partition_by: Sequence[str] = ()) -> None:
-    """Write one micro-batch into its own folder, replacing a partial earlier attempt."""
-    w = df.write.mode("overwrite").format(fmt)
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.save(batch_folder(root, batch_id))
+                partition_by: Sequence[str] = (), options: dict[str, str] | None = None) -> None:
+    """Write one micro-batch once: into a new attempt folder, then commit it.
+
+    Partition columns come before ``batch_id`` in the folder layout, so for
+    example hourly buckets stay top-level folders.
+    """
+    spark = df.sparkSession
+    if is_committed(spark, root, batch_id):
+        return
+    attempt = "a" + uuid.uuid4().hex[:15]
+    (df.withColumn("batch_id", F.lit(batch_id).cast("long")).withColumn("attempt", F.lit(attempt))
+     .write.mode("append").format(fmt).options(**(options or {}))
+     .partitionBy(*partition_by, "batch_id", "attempt").save(root))
+    (spark.createDataFrame([(batch_id, attempt)], _COMMITS)
+     .write.mode("append").parquet(f"{root.rstrip('/')}/_commits"))
 
 
 def batch_writer(root: str, transform: Callable[[DataFrame], DataFrame] | None = None,
                  fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing ``transform(batch)`` idempotently under ``root``."""
+    """A ``foreachBatch`` function writing ``transform(batch)`` once under ``root``."""
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch(transform(batch) if transform else batch, root, batch_id, fmt)
     return write
@@ -39,8 +63,8 @@ def batch_writer(root: str, transform: Callable[[DataFrame], DataFrame] | None =
 def fan_out(*writers: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
     """One ``foreachBatch`` function feeding several outputs from one input.
 
-    The batch is cached once for all outputs. Each output is idempotent on its
-    own; delivery is not atomic across outputs.
+    The batch is cached once for all outputs. Each output is exactly-once on
+    its own; delivery is not atomic across outputs.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -52,25 +76,32 @@ def fan_out(*writers: Callable[[DataFrame, int], None]) -> Callable[[DataFrame,
     return write
 
 
-def read_batches(spark: SparkSession, root: str, schema=None) -> DataFrame:
+def read_batches(spark: SparkSession, root: str, schema: StructType | None = None, fmt: str = "parquet",
+                 options: dict[str, str] | None = None) -> DataFrame:
     """All committed micro-batch rows under ``root``, with their ``batch_id``.
 
-    With a ``schema`` (without ``batch_id``), a stream that wrote nothing yet
-    reads as an empty table.
+    ``schema`` lists the data columns (required for CSV and text); with it, a
+    stream that has committed nothing yet reads as an empty table.
     """
-    reader = spark.read
-    reader_schema = None
+    commits = committed(spark, root)
+    empty = None if schema is None else spark.createDataFrame(
+        [], StructType(list(schema.fields) + [StructField("batch_id", LongType())]))
+    if commits is None:
+        if empty is None:
+            raise FileNotFoundError(f"no committed batches under {root}")
+        return empty
+    reader = spark.read.format(fmt).options(**(options or {}))
     if schema is not None:
-        reader_schema = StructType(list(schema.fields))
-        if "batch_id" not in reader_schema.names:
-            reader_schema = reader_schema.add("batch_id", "long")
-        reader = reader.schema(reader_schema)
-    try:
-        return reader.parquet(root)
-    except AnalysisException:
-        if schema is None:
-            raise
-        return spark.createDataFrame([], reader_schema)
+        reader = reader.schema(schema)
+    data = reader.load(root)
+    if "attempt" not in data.columns:
+        # Every committed batch was empty, so no data folder exists yet.
+        if empty is None:
+            raise FileNotFoundError(f"no rows under {root}; pass a schema to read it as empty")
+        return empty
+    kept = data.withColumn("batch_id", F.col("batch_id").cast("long")).join(
+        F.broadcast(commits.dropDuplicates(["batch_id", "attempt"])), ["batch_id", "attempt"], "left_semi")
+    return kept.drop("attempt")
 
 
 def latest_per_key(updates: DataFrame, keys: Sequence[str], order: str = "batch_id") -> DataFrame:

@@ -6,8 +6,9 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tidewater.sinks.batches import batch_folder
+from tidewater.sinks.batches import read_batches, write_batch
 
 # CSV options that keep every field as it is: no trimming, quoting only where
 # needed, NULL as an empty field and '' as a quoted empty field.
@@ -31,12 +32,23 @@ def read_delimited(spark: SparkSession, path: str, schema, sep: str = ",") -> Da
 
 
 def delimited_batch_writer(root: str, sep: str = ",") -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each batch as delimited files in its own folder."""
+    """A ``foreachBatch`` function writing each batch once as delimited files."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_delimited(batch, batch_folder(root, batch_id), sep, mode="overwrite")
+        write_batch(batch, root, batch_id, "csv", options={**_CSV_WRITE_OPTIONS, "sep": sep})
     return write
 
 
+def read_delimited_batches(spark: SparkSession, root: str, schema, sep: str = ",") -> DataFrame:
+    """The committed batches written by ``delimited_batch_writer``."""
+    if isinstance(schema, str):
+        schema = _ddl(spark, schema)
+    return read_batches(spark, root, schema, "csv", {**_CSV_READ_OPTIONS, "sep": sep, "mode": "FAILFAST"})
+
+
+def _ddl(spark: SparkSession, ddl: str) -> StructType:
+    return spark.createDataFrame([], ddl).schema
+
+
 def write_lines(df: DataFrame, line: Column, path: str, mode: str = "errorifexists") -> None:
     """One text line per row."""
     df.select(line.alias("value")).write.mode(mode).option("lineSep", "\n").text(path)

@@ -4,9 +4,8 @@ Plain files have no ``MERGE``, so each micro-batch writes a whole new version
 of the table into a fresh folder ``<root>/version=<batch id>/attempt=<id>``
 and then records that folder in ``<root>/_commits``. Readers take the newest
 committed version and never see a partial one. A replayed batch rebuilds its
-version from the version before it into a new attempt folder and re-points
-the record, so replays are idempotent and never rewrite files a reader may be
-scanning. Rewriting the table per batch suits tables that fit a cluster's scan
+version is skipped; one that failed before committing writes a new attempt
+folder, so no file a reader may be scanning is ever rewritten or removed. Rewriting the table per batch suits tables that fit a cluster's scan
 budget per trigger; a larger target needs a store with native upserts.
 """
 
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 
 def _commits(spark: SparkSession, root: str) -> DataFrame | None:
     try:
-        return spark.read.schema("version long, path string, batch long").parquet(f"{root}/_commits")
+        return spark.read.schema("version long, path string").parquet(f"{root}/_commits")
     except AnalysisException:
         return None
 
@@ -59,11 +58,14 @@ def snapshot_writer(root: str, merge: Callable[[DataFrame | None, DataFrame], Da
     """A ``foreachBatch`` function publishing ``merge(previous, batch)`` per batch."""
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        commits = _commits(spark, root)
+        if commits is not None and not commits.where(F.col("version") == batch_id).isEmpty():
+            return
         previous = read_snapshot(spark, root, None, before=batch_id)
         if previous is None:
             previous = initial()
         folder = f"{root}/version={batch_id}/attempt={uuid.uuid4().hex}"
         merge(previous, batch).write.mode("errorifexists").parquet(folder)
         (spark.range(1).select(F.lit(batch_id).cast("long").alias("version"), F.lit(folder).alias("path"))
-         .write.mode("overwrite").parquet(f"{root}/_commits/batch={batch_id}"))
+         .write.mode("append").parquet(f"{root}/_commits"))
     return write

@@ -216,7 +216,7 @@ def start_hot_items_stream(spark: SparkSession, source: str, out: str, checkpoin
     watermark is the greatest event time minus ``disorder``; with
     "1 millisecond" this is the ascending-time assumption). Rankings are
     written per batch under ``out``; bucket counts and progress live beside the
-    checkpoint. A replayed batch overwrites its own folders.
+    checkpoint. Every output is written once per batch (see ``sinks.batches``).
     """
     buckets_table, progress = f"{checkpoint}/_buckets", f"{checkpoint}/_progress"
     counts = _bucket_counts(stream_table(spark, source, USER_BEHAVIOR, max_files_per_trigger), disorder)

@@ -93,3 +93,12 @@ def test_arrival_order_drops_late_views(spark):
     assert counts[(_utc(300), 10)] == 1
     assert all(v == 1 for (end, item), v in counts.items() if item == 10)
     assert path is None
+
+
+def test_report_time_is_utc_whatever_the_session_zone(spark, sf001):
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        first = hot_items.hot_items_report(spark, sf001).orderBy("window_end").first()
+        assert first.report.splitlines()[1] == "time: 2025-11-24 00:05:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -21,7 +21,7 @@ from tidewater.operators.sequence import CHUNK_ROWS, retract_changelog
 from tidewater.operators.windows import bucket_start, millis_to_timestamps
 from tidewater.plans.ab_views import ARRIVAL_DISORDER, start_raw_landing
 from tidewater.schemas import NEWS_MESSAGES
-from tidewater.session import fresh_dir
+from tidewater.session import ensure_utc, fresh_dir
 from tidewater.sinks.batches import batch_writer, fan_out, latest_per_key, read_batches, write_batch
 from tidewater.sinks.files import delimited_batch_writer, read_delimited_batches
 from tidewater.sources.tables import read_table, stream_table, table_path
@@ -135,6 +135,7 @@ def start_stats_changelog_stream(spark: SparkSession, source: str, changes_out:
     ``sinks.batches``) and publishes the new statistics. Messages must land
     in offset order across micro-batches.
     """
+    ensure_utc(spark)
     events = with_user(decoded_events(stream_table(spark, source, NEWS_MESSAGES, max_files_per_trigger)))
 
     def merge(previous: DataFrame | None, batch: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from tidewater.operators.sequence import CHUNK_ROWS, watermark_before
 from tidewater.operators.windows import (bucket_start, covering_windows, seconds_to_timestamps,
                                          sliding_window_counts)
 from tidewater.schemas import USER_BEHAVIOR
-from tidewater.session import fresh_dir
+from tidewater.session import ensure_utc, fresh_dir
 from tidewater.sinks.batches import committed, read_batches, write_batch
 from tidewater.sources.files import read_typed_csv
 from tidewater.sources.tables import read_table, stream_table, table_path
@@ -67,6 +67,7 @@ def hot_items_top3(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hot_items_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One printable text block per window with its top three items."""
+    ensure_utc(spark)
     return leaderboard_report(hot_items_top3(spark, data_dir))
 
 
@@ -218,6 +219,7 @@ def start_hot_items_stream(spark: SparkSession, source: str, out: str, checkpoin
     written per batch under ``out``; bucket counts and progress live beside the
     checkpoint. Every output is written once per batch (see ``sinks.batches``).
     """
+    ensure_utc(spark)
     buckets_table, progress = f"{checkpoint}/_buckets", f"{checkpoint}/_progress"
     counts = _bucket_counts(stream_table(spark, source, USER_BEHAVIOR, max_files_per_trigger), disorder)
 

@@ -74,3 +74,10 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def ensure_utc(spark: SparkSession) -> None:
+    """Render times in UTC: the jobs that print times or name folders by hour
+    state them in UTC whatever zone the session started with."""
+    if spark.conf.get("spark.sql.session.timeZone", "UTC") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

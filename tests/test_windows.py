@@ -82,7 +82,6 @@ def test_distinct_viewers_within_bound(spark, sf001):
 def test_arrival_order_drops_late_views(spark):
     # Ascending-time log made up for the test; the last row arrives after its windows fired.
     rows = [(1, 10, 1, "pv", 0), (2, 20, 1, "pv", 4000), (3, 10, 1, "pv", 100)]
-    path = None
     df = spark.createDataFrame(rows, USER_BEHAVIOR)
     ordered = df.select("*", F.lit("f").alias("_file"),
                         F.monotonically_increasing_id().alias("_row"))
@@ -92,7 +91,6 @@ def test_arrival_order_drops_late_views(spark):
     # at or before 4000 had fired when it arrived, so none keep it.
     assert counts[(_utc(300), 10)] == 1
     assert all(v == 1 for (end, item), v in counts.items() if item == 10)
-    assert path is None
 
 
 def test_report_time_is_utc_whatever_the_session_zone(spark, sf001):

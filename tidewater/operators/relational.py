@@ -25,8 +25,22 @@ def drop_copies(df: DataFrame) -> DataFrame:
 
 
 def left_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Left outer equi-join: every left row, once per matching right row."""
-    return left.join(right, list(on), "left")
+    """Left outer equi-join: every left row, once per matching right row, or once
+    with NULL right columns when none matches.
+
+    Written as an inner join plus the left rows without a match, so that
+    adaptive skew handling can split a key holding a large share of either
+    side (a left outer join only lets it split the left side). The anti join
+    needs only the distinct right keys. NULL keys never match.
+    """
+    on = list(on)
+    right_only = [c for c in right.columns if c not in on]
+    matched = left.join(right, on, "inner")
+    keys = right.select(*on).dropna().distinct()
+    alone = left.join(keys, on, "left_anti").select(
+        *left.columns, *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in right_only])
+    return matched.select(*on, *[c for c in left.columns if c not in on], *right_only).unionByName(
+        alone.select(*on, *[c for c in left.columns if c not in on], *right_only))
 
 
 def count_by(df: DataFrame, keys: Sequence[str | Column], out: str = "count") -> DataFrame:

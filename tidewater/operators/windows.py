@@ -65,11 +65,6 @@ def millis_to_timestamps(df: DataFrame, cols: Sequence[str] = ("window_start", "
     return df.withColumns({c: F.timestamp_millis(c) for c in cols})
 
 
-def tumbling(ts: Column | str, size: str) -> Column:
-    """Spark's tumbling window struct ``<start, end>`` over a timestamp column."""
-    return F.window(ts, size)
-
-
 def flatten_window(df: DataFrame, window_col: str = "window") -> DataFrame:
     """Replace a window struct by ``window_start`` and ``window_end`` columns, first."""
     rest = [c for c in df.columns if c != window_col]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidewater.operators.relational import left_join
 from tidewater.schemas import ENROLMENTS, STUDENTS
 from tidewater.session import fresh_dir
 from tidewater.sinks.files import write_delimited
@@ -13,15 +14,9 @@ from tidewater.sources.tables import read_table
 def students_with_courses(students: DataFrame, enrolments: DataFrame) -> DataFrame:
     """Left outer join of students to enrolments on ``s_no``: ``s_no, s_name, c_no``.
 
-    Written as an inner join plus the students without any enrolment, so that
-    a student holding a large share of the enrolments can be split across
-    tasks by adaptive skew handling, which a left outer join only allows on
-    its left side. The anti join needs only the distinct enrolled ``s_no``.
+    A student with many enrolments is split across tasks (see ``left_join``).
     """
-    matched = enrolments.join(students, "s_no", "inner").select("s_no", "s_name", "c_no")
-    enrolled = enrolments.select("s_no").where("s_no IS NOT NULL").distinct()
-    alone = students.join(enrolled, "s_no", "left_anti").selectExpr("s_no", "s_name", "CAST(NULL AS STRING) AS c_no")
-    return matched.unionByName(alone)
+    return left_join(students, enrolments, ["s_no"]).select("s_no", "s_name", "c_no")
 
 
 def student_course_left_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,15 +34,6 @@ def start(stream: DataFrame, checkpoint: str, *, mode: str = "append",
     return w.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def run_available(stream: DataFrame, checkpoint: str, **kwargs) -> StreamingQuery:
-    """Process everything that has landed, then stop; raises if a batch failed."""
-    q = start(stream, checkpoint, trigger={"availableNow": True}, **kwargs)
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise RuntimeError(f"streaming query failed: {q.exception()}")
-    return q
-
-
 def open_window_state(spark: SparkSession, checkpoint: str) -> DataFrame:
     """Windows a stateful aggregation still holds, flattened to key and value columns.
 

@@ -193,3 +193,13 @@ def test_tally_stream_averages_and_quarantine(spark, landing):
     assert {r.word: r["count"] for r in got.collect()} == {"nihao": 2, "lisi": 1, "x,y": 5, "b": -1, "c": 7}
     bad = read_batches(spark, str(landing / "run" / "quarantine")).collect()
     assert [r.value for r in bad] == ["no comma here"]
+
+
+def test_event_time_sums_stream_equals_batch_when_nothing_is_late(spark, sf001, landing):
+    src = str(landing / "news")
+    land_in_pieces(f"{sf001}/news_messages.parquet", src, 3)
+    out, ck = str(landing / "sums"), str(landing / "ck")
+    clickstream.start_event_time_sums(spark, src, out, ck, allowed_lateness="30 days").awaitTermination()
+    clickstream.drain_event_time_sums(spark, ck, out)
+    streamed = read_batches(spark, out).drop("batch_id")
+    assert rows(streamed) == rows(clickstream.news_event_tumbling_time_sums(spark, sf001))

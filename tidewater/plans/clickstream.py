@@ -25,7 +25,7 @@ from tidewater.session import ensure_utc, fresh_dir
 from tidewater.sinks.batches import batch_writer, fan_out, latest_per_key, read_batches, write_batch
 from tidewater.sinks.files import delimited_batch_writer, read_delimited_batches
 from tidewater.sources.tables import read_table, stream_table, table_path
-from tidewater.streaming.runner import start
+from tidewater.streaming.runner import open_window_state, start
 from tidewater.streaming.snapshots import read_snapshot, snapshot_writer
 
 MESSAGE_KEY = ["offset"]
@@ -186,6 +186,42 @@ def news_event_tumbling_time_sums(spark: SparkSession, data_dir: str) -> DataFra
 # ---------------------------------------------------------------- streams
 
 
+def start_event_time_sums(spark: SparkSession, source: str, out: str, checkpoint: str,
+                          allowed_lateness: str = "10 seconds", trigger: dict | None = None) -> StreamingQuery:
+    """Per event and 20-second event-time window, count and sum of event times, as a stream.
+
+    Each window is emitted once, when the watermark (greatest event time minus
+    ``allowed_lateness``) passes its end; rows arriving later than that are
+    dropped by the watermark. ``drain_event_time_sums`` emits what is still
+    open when a bounded input ends.
+    """
+    # One watermark, on event time: copies share offset and event time, so
+    # deduplicating on both keeps the dedup state inside the lateness allowance.
+    events = decode_news(stream_table(spark, source, NEWS_MESSAGES)).rows
+    kept = events.where(F.col("userid").isNotNull() & (F.col("epoch_ms") != MISSING_TIME))
+    sums = (kept.withColumn("ts", F.timestamp_millis("epoch_ms")).withWatermark("ts", allowed_lateness)
+            .dropDuplicates(["offset", "ts"])
+            .groupBy(F.window("ts", f"{TIME_SUM_WINDOW_MS // 1000} seconds"), "event")
+            .agg(F.count(F.lit(1)).alias("event_count"), F.sum("epoch_ms").alias("time_sum")))
+    return start(sums, checkpoint, batch_writer=batch_writer(out, _flat_time_sums), trigger=trigger)
+
+
+def _flat_time_sums(sums: DataFrame) -> DataFrame:
+    return sums.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+                       "event", F.col("event_count").cast("long"), F.col("time_sum").cast("long"))
+
+
+def drain_event_time_sums(spark: SparkSession, checkpoint: str, out: str) -> None:
+    """Emit the windows still open when a bounded input has ended."""
+    state = open_window_state(spark, checkpoint)
+    counts = [c for c in state.columns if c not in ("window", "event")]
+    # The aggregation buffer holds the count, then the sum.
+    remaining = state.select("window", "event", F.col(counts[0]).alias("event_count"),
+                             F.col(counts[1]).alias("time_sum"))
+    meta = spark.read.format("state-metadata").load(checkpoint)
+    write_batch(_flat_time_sums(remaining), out, int(meta.agg(F.max("maxBatchId")).first()[0]) + 1)
+
+
 def start_clean_export(spark: SparkSession, source: str, csv_out: str, forward_out: str,
                        checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Write valid clicks as headerless CSV and forward the same rows to a second output."""

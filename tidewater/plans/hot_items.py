@@ -133,8 +133,8 @@ def views_kept_in_arrival_order(ordered: DataFrame, chunk_rows: int = CHUNK_ROWS
                   .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_open") > 0))
     exploded = per_bucket.select(
         "item_id", "_n",
-        F.explode(F.transform(F.sequence(F.lit(0), F.col("_open") - 1),
-                              lambda k: F.col("_bucket") - k * SLIDE_SECONDS)).alias("window_start"))
+        F.explode(F.sequence(F.col("_bucket") - (F.col("_open") - 1) * SLIDE_SECONDS, F.col("_bucket"),
+                             F.lit(SLIDE_SECONDS).cast("long"))).alias("window_start"))
     counts = exploded.groupBy("window_start", "item_id").agg(F.sum("_n").alias("view_count"))
     return seconds_to_timestamps(counts.select(
         "window_start", (F.col("window_start") + WINDOW_SECONDS).alias("window_end"), "item_id", "view_count"))

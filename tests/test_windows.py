@@ -100,3 +100,33 @@ def test_report_time_is_utc_whatever_the_session_zone(spark, sf001):
         assert first.report.splitlines()[1] == "time: 2025-11-24 00:05:00"
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_arrival_order_drops_match_sequential_simulation(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    rng = random.Random(5)
+    files, t = [], 10_000
+    for f in range(3):
+        rows = []
+        for _ in range(150):
+            t += rng.randint(0, 400)
+            late = rng.random() < 0.15
+            rows.append((rng.randint(1, 9), rng.choice([1, 2, 3, 3, 3]), 1,
+                         rng.choice(["pv", "pv", "pv", "buy"]), t - (rng.randint(0, 5000) if late else 0)))
+        files.append(rows)
+        table = pa.table({name: [r[i] for r in rows] for i, name in enumerate(USER_BEHAVIOR.fieldNames())})
+        pq.write_table(table, str(tmp_path / f"part-{f}.parquet"))
+    ordered = hot_items.arrival_order(spark.read.schema(USER_BEHAVIOR).parquet(str(tmp_path)))
+    got = Counter({(r.window_end, r.item_id): r.view_count
+                   for r in hot_items.views_kept_in_arrival_order(ordered, chunk_rows=40).collect()})
+    want, latest = Counter(), None
+    for rows in files:
+        for _, item, _, behavior, ts in rows:
+            if behavior == "pv":
+                first_end = (ts // 300) * 300 + 300
+                for end in range(first_end, first_end + 3600, 300):
+                    if latest is None or end > latest:
+                        want[(_utc(end), item)] += 1
+            latest = ts if latest is None else max(latest, ts)
+    assert got == want

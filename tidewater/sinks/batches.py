@@ -1,8 +1,9 @@
 """Exactly-once outputs for ``foreachBatch``, without deleting anything.
 
 Each micro-batch appends its rows into its own attempt folder,
-``<root>/[<partition columns>/]batch_id=<n>/attempt=<id>``, and then appends
-a commit row ``(batch_id, attempt)`` to ``<root>/_commits``. Readers keep only
+``<root>/[<partition columns>/]batch_id=<n>/attempt=<id>``, and then records
+the attempt in ``<root>/_commits/batch_id=<n>``, so checking one batch is a
+lookup of one folder however long the stream has run. Readers keep only
 committed attempts, so a batch that failed half-way is invisible, and a
 replayed batch that was already committed is skipped. Files are only ever
 added: no writer removes or overwrites a folder.
@@ -18,11 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-_COMMITS = StructType([StructField("batch_id", LongType()), StructField("attempt", StringType())])
+_ATTEMPT = StructType([StructField("attempt", StringType())])
+_COMMITS = StructType([StructField("attempt", StringType()), StructField("batch_id", LongType())])
 
 
 def committed(spark: SparkSession, root: str) -> DataFrame | None:
-    """``(batch_id, attempt)`` of the committed batches under ``root``."""
+    """``(attempt, batch_id)`` of the committed batches under ``root``."""
     try:
         return spark.read.schema(_COMMITS).parquet(f"{root.rstrip('/')}/_commits")
     except AnalysisException:
@@ -30,8 +32,11 @@ def committed(spark: SparkSession, root: str) -> DataFrame | None:
 
 
 def is_committed(spark: SparkSession, root: str, batch_id: int) -> bool:
-    commits = committed(spark, root)
-    return commits is not None and not commits.where(F.col("batch_id") == batch_id).isEmpty()
+    try:
+        marker = spark.read.schema(_ATTEMPT).parquet(f"{root.rstrip('/')}/_commits/batch_id={batch_id}")
+    except AnalysisException:
+        return False
+    return not marker.isEmpty()
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet",
@@ -48,8 +53,8 @@ def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet",
     (df.withColumn("batch_id", F.lit(batch_id).cast("long")).withColumn("attempt", F.lit(attempt))
      .write.mode("append").format(fmt).options(**(options or {}))
      .partitionBy(*partition_by, "batch_id", "attempt").save(root))
-    (spark.createDataFrame([(batch_id, attempt)], _COMMITS)
-     .write.mode("append").parquet(f"{root.rstrip('/')}/_commits"))
+    (spark.createDataFrame([(attempt,)], _ATTEMPT)
+     .write.mode("append").parquet(f"{root.rstrip('/')}/_commits/batch_id={batch_id}"))
 
 
 def batch_writer(root: str, transform: Callable[[DataFrame], DataFrame] | None = None,

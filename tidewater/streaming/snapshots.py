@@ -21,11 +21,19 @@ from pyspark.sql import functions as F
 
 def _commits(spark: SparkSession, root: str) -> DataFrame | None:
     try:
-        return spark.read.schema("version long, path string").parquet(f"{root}/_commits")
+        return spark.read.schema("path string, version long").parquet(f"{root}/_commits")
     except AnalysisException:
         return None
 
 
+def _is_committed(spark: SparkSession, root: str, version: int) -> bool:
+    try:
+        marker = spark.read.schema("path string").parquet(f"{root}/_commits/version={version}")
+    except AnalysisException:
+        return False
+    return not marker.isEmpty()
+
+
 def latest_commit(spark: SparkSession, root: str, before: int | None = None) -> tuple[int, str] | None:
     """(version, folder) of the newest committed snapshot, optionally older than ``before``."""
     commits = _commits(spark, root)
@@ -58,14 +66,13 @@ def snapshot_writer(root: str, merge: Callable[[DataFrame | None, DataFrame], Da
     """A ``foreachBatch`` function publishing ``merge(previous, batch)`` per batch."""
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        commits = _commits(spark, root)
-        if commits is not None and not commits.where(F.col("version") == batch_id).isEmpty():
+        if _is_committed(spark, root, batch_id):
             return
         previous = read_snapshot(spark, root, None, before=batch_id)
         if previous is None:
             previous = initial()
         folder = f"{root}/version={batch_id}/attempt={uuid.uuid4().hex}"
         merge(previous, batch).write.mode("errorifexists").parquet(folder)
-        (spark.range(1).select(F.lit(batch_id).cast("long").alias("version"), F.lit(folder).alias("path"))
-         .write.mode("append").parquet(f"{root}/_commits"))
+        (spark.range(1).select(F.lit(folder).alias("path"))
+         .write.mode("append").parquet(f"{root}/_commits/version={batch_id}"))
     return write

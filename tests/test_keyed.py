@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 from tidewater.operators.keyed import keyed_insert, latest_by_key, partial_upsert
 from tidewater.schemas import USER_INFO
 
+# Users and changes made up for the test.
 USERS = [("001", "Jack", 18), ("002", "Rose", 20), ("003", "Cris", 22), ("004", "Lily", 19),
          ("005", "Lucy", 21), ("006", "Json", 24)]
 CHANGES = [(1, "001", None, 19), (2, "007", "Ann", None), (3, "007", None, 30), (4, "002", "Rosa", None)]

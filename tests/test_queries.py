@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, run by DuckDB over the same tables."""
+"""Each job against a DuckDB statement of its result over the same tables."""
 
 import os
 
@@ -62,7 +62,7 @@ def tables(request, data_root):
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
-def test_job_matches_reference_sql(spark, tables, job, sql):
+def test_job_matches_sql_statement(spark, tables, job, sql):
     folder, con = tables
     assert_same_rows(job(spark, folder), con, sql)
 

@@ -5,6 +5,7 @@ from tidewater.plans.enrolments import students_with_courses
 
 
 def test_integer_average_truncates_toward_zero(spark):
+    # Word/count rows made up for the test.
     rows = [("nihao", 1), ("lisi", 1), ("zhansan", 1), ("nihao", 3), ("a", 1), ("a", 2), ("b", -1), ("b", -2),
             ("c", -3), ("c", 1), ("n", None), ("Kalo", 2), ("kalo", 4), ("big", 2_000_000_000),
             ("big", 2_000_000_000), ("big", 2_000_000_000)]
@@ -15,6 +16,7 @@ def test_integer_average_truncates_toward_zero(spark):
 
 
 def test_left_join_fixture(spark):
+    # Students and enrolments made up for the test.
     students = spark.createDataFrame([("s001", "zhansan"), ("s002", "zhaosi"), ("s003", "wangwu"),
                                       ("s004", "liliu"), ("s005", "solo"), ("s006 ", None)],
                                      "s_no string, s_name string")

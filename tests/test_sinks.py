@@ -10,6 +10,7 @@ from tidewater.schemas import USER_BEHAVIOR
 
 
 def test_csv_round_trip_keeps_spaces_quotes_and_nulls(spark, scratch):
+    # Student rows made up for the test.
     rows = [("s1", " lead", "c1"), ("s2", "trail ", None), ("s3", 'say "hi", then', "c,2"), ("s4", "", "c3"),
             ("s5", None, "c4"), ("s6", "Ünïcode", "c5")]
     df = spark.createDataFrame(rows, "s_no string, s_name string, c_no string")

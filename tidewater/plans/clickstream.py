@@ -262,7 +262,7 @@ def news_raw_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(NEWS_MESSAGES).parquet(f"{run}/landed")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result statements
 # DuckDB statements over the table ``news_messages`` stating what the jobs return.
 
 _EVENTS_SQL = """

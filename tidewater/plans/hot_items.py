@@ -277,7 +277,7 @@ def hot_items_stream_top3(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_batches(spark, f"{run}/ranking").drop("batch_id")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result statements
 # DuckDB statements over the table ``user_behavior`` stating what the batch jobs return.
 
 ITEM_WINDOW_VIEW_COUNTS_SQL = """

@@ -112,7 +112,7 @@ def timed_word_running_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_per_key(read_batches(spark, f"{run}/updates"), ["word"])
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result statements
 # DuckDB statements over the table ``timed_lines`` stating what the jobs return.
 
 _PARSED_SQL = """

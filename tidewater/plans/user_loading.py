@@ -187,7 +187,7 @@ def start_jdbc_load(spark: SparkSession, source: str, url: str, table: str, prop
     return start(changes, checkpoint, batch_writer=write, trigger={"processingTime": interval})
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result statements
 # DuckDB statements over ``user_info`` and ``user_changes`` stating what the jobs return.
 
 _CONFORMED_SQL = """

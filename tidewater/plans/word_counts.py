@@ -180,7 +180,7 @@ def start_count_window_stream(spark: SparkSession, source: str, out: str, state:
     return start(lines, checkpoint, batch_writer=write, trigger=trigger)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result statements
 # DuckDB statements over the table ``text_lines`` stating what the jobs return.
 
 _WORDS_SQL = """

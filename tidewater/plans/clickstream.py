@@ -148,6 +148,8 @@ def start_stats_changelog_stream(spark: SparkSession, source: str, changes_out:
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
+            if batch.isEmpty():
+                return
             before = read_snapshot(batch.sparkSession, state, before=batch_id)
             changes = stats_changelog(batch, carry=("ingest_ts",), initial=before)
             changes.persist()

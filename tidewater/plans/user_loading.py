@@ -143,6 +143,8 @@ def start_keyed_insert_stream(spark: SparkSession, source: str, initial: DataFra
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
+            if batch.isEmpty():
+                return
             spark_ = batch.sparkSession
             previous = read_snapshot(spark_, snapshots, None, before=batch_id)
             previous = initial if previous is None else previous

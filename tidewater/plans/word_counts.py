@@ -168,6 +168,8 @@ def start_count_window_stream(spark: SparkSession, source: str, out: str, state:
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
+            if batch.isEmpty():
+                return
             occ = token_occurrences(batch).withColumn("one", F.lit(1))
             previous = read_snapshot(batch.sparkSession, state, before=batch_id)
             windows, new_state = count_window_continue(

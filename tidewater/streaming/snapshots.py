@@ -63,10 +63,11 @@ def read_snapshot(spark: SparkSession, root: str, initial: DataFrame | None = No
 def snapshot_writer(root: str, merge: Callable[[DataFrame | None, DataFrame], DataFrame],
                     initial: Callable[[], DataFrame | None] = lambda: None
                     ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function publishing ``merge(previous, batch)`` per batch."""
+    """A ``foreachBatch`` function publishing ``merge(previous, batch)`` per non-empty batch."""
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if _is_committed(spark, root, batch_id):
+        # An empty batch changes nothing; readers keep the previous version.
+        if batch.isEmpty() or _is_committed(spark, root, batch_id):
             return
         previous = read_snapshot(spark, root, None, before=batch_id)
         if previous is None:

@@ -227,6 +227,8 @@ def start_hot_items_stream(spark: SparkSession, source: str, out: str, checkpoin
         spark_ = batch.sparkSession
         flat = _flat_buckets(batch).persist()
         try:
+            if flat.isEmpty():
+                return
             write_batch(flat, buckets_table, batch_id, partition_by=("day",))
             after = _emitted_upto(spark_, progress, batch_id)
             newest = flat.agg(F.max("bucket")).first()[0]

@@ -57,7 +57,7 @@ def _fingerprints(width: int):
 
 
 def _quarter_bits(prints: np.ndarray) -> np.ndarray:
-    return np.stack([np.bitwise_count(prints & np.uint64(q)) for q in QUARTERS], axis=1).astype(np.int16)
+    return np.stack([np.bitwise_count(prints & np.uint64(q)) for q in QUARTERS]).astype(np.int8)
 
 
 def _joined(root: np.ndarray, u: np.ndarray, v: np.ndarray) -> np.ndarray:
@@ -78,19 +78,21 @@ def close_pairs_forest(left: np.ndarray, right: np.ndarray, radius: int) -> tupl
     Every pair is compared, except where the set bits of some quarters differ
     by more than ``radius`` already. Of the links found, a forest is returned:
     each fingerprint with the first of its group, so dense groups stay small.
+    A tile may be compared with itself: equal fingerprints need no link.
     """
-    left = left[np.lexsort(_quarter_bits(left).T)]
+    left = left[np.lexsort(_quarter_bits(left)[::-1])]
     bits, rows = _quarter_bits(right), _quarter_bits(left)
     nodes, root = np.concatenate([left, right]), np.arange(len(left) + len(right))
     for at in range(0, len(left), ROWS_AT_ONCE):
-        some = rows[at:at + ROWS_AT_ONCE]
-        gap = np.maximum(some.min(axis=0) - bits, 0) + np.maximum(bits - some.max(axis=0), 0)
-        near = np.flatnonzero(gap.sum(axis=1) <= radius)
+        some = rows[:, at:at + ROWS_AT_ONCE]
+        near = np.flatnonzero(sum(np.maximum(np.maximum(low - b, b - high), 0)
+                                  for low, high, b in zip(some.min(axis=1), some.max(axis=1), bits)) <= radius)
         partners = right[near]
         for row in range(at, min(at + ROWS_AT_ONCE, len(left)) if len(near) else at, ROWS_IN_CACHE):
-            differ = np.bitwise_count(left[row:row + ROWS_IN_CACHE, None] ^ partners)
-            if differ.min() <= radius:
-                i, j = np.nonzero(differ <= radius)
+            # Less one: a fingerprint and itself wrap round to 255 bits.
+            further = np.bitwise_count(left[row:row + ROWS_IN_CACHE, None] ^ partners) - np.uint8(1)
+            if further.min() < radius:
+                i, j = np.nonzero(further < radius)
                 root = _joined(root, i + row, near[j] + len(left))
     linked = np.flatnonzero(nodes[root] != nodes)
     return nodes[linked], nodes[root[linked]]

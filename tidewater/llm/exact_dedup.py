@@ -107,6 +107,26 @@ def exact_groups(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         (F.col("line") == F.col("last.line")).alias("kept"), "text_sha256")
 
 
+def without_copies(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``docs`` with one row left of each group of equal texts; the columns stay as they are.
+
+    The rows to drop are named by id and text digest. That list holds no
+    texts, and Spark broadcasts it only while it is small.
+    """
+    groups = stored(exact_groups(docs, id_col, text_col).select(
+        F.struct(F.col(id_col).alias("id"), "text_sha256").alias("key"), "kept"), "exact-groups")
+    stay, go = groups.where("kept").select("key"), groups.where("NOT kept").select("key").distinct()
+    digest = F.sha2(F.coalesce(F.col(text_col), F.lit("")).cast("binary"), 256)
+    rows = docs.select(F.struct("*").alias("row"), F.struct(F.col(id_col).alias("id"), digest.alias("text_sha256")).alias("key"))
+    left = rows.join(stored(go.join(stay, "key", "left_anti"), "dropped-copies"), "key", "left_anti")
+    # A kept row may itself be repeated, id and all.
+    repeated = stored(go.join(stay, "key", "left_semi"), "repeated-rows")
+    if not repeated.isEmpty():
+        once = left.join(repeated, "key", "left_semi").groupBy("key").agg(F.first("row").alias("row"))
+        left = left.join(repeated, "key", "left_anti").select("key", "row").unionByName(once)
+    return left.select("row.*")
+
+
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact copies among all documents; the copy with the greatest ``doc_id`` stays."""
     return exact_groups(documents(spark, data_dir), "doc_id", "text")

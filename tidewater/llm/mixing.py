@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.tables import documents, stored
@@ -10,7 +10,7 @@ from tidewater.llm.tables import documents, stored
 WORD = r"[^\x20\x09-\x0D]+"
 MAX_COPIES = 3
 NEWTON_STEPS = 40
-TOLERANCE = 1e-6
+TOLERANCE = 1e-4
 ROUNDING_BINS = 4096
 
 
@@ -94,61 +94,75 @@ def balance(sizes: DataFrame, targets: DataFrame, max_copies: int = MAX_COPIES)
     return state.select("source", "source_size", "target", "mean", "tilt")
 
 
-def mix(docs: DataFrame, id_col: str = "doc_id", max_copies: int = MAX_COPIES) -> DataFrame:
-    """Copies of each row of ``docs`` (``id_col, source, size``) that mix the sources to their targets.
+def _rounded(size: Column, id_: Column, plan: str, max_copies: int) -> tuple[Column, Column]:
+    """Copies a document has for certain, and its place (0 to 1) in line for one more.
 
-    Adds ``source_size``, ``target`` and ``copies`` (0 to ``max_copies``). A
-    rate's whole part is taken outright. Its fraction is settled per source:
-    documents stand in an order drawn from a hash of their id, weighted by
-    the fraction, and the first ones get a further copy until the target is
-    reached. The order is binned, so that point comes from a small
-    histogram and not from a sort. Reruns give the same copies. Sizes of zero
-    or null take one copy and no tokens; a source of empty documents has
-    target 0. An empty table gives an empty result.
+    A hash of the id draws the place. A document whose rate has fraction p
+    stands before the middle with probability p.
     """
-    docs = docs.select(id_col, "source", "size")
-    tilts = balance(docs, source_targets(docs, max_copies), max_copies).withColumnRenamed("source", "of")
-    draw = (F.pmod(F.xxhash64(F.col(id_col)), F.lit(1 << 40)) + 0.5) / float(1 << 40)
-    rate = _rate(F.col("size"), F.col("tilt"), F.col("mean"), max_copies)
-    whole = F.least(F.floor(F.col("rate") + 1e-9), F.lit(max_copies)).cast("long")
-    part = F.greatest(F.col("rate") - F.col("whole"), F.lit(0.0))
-    # A document of fraction p comes before the point 1/2 with probability p.
-    place = F.when(F.col("whole") >= max_copies, 1.0) \
-        .when(F.col("draw") < F.col("part"), F.col("draw") / F.col("part") / 2) \
-        .otherwise(0.5 + (F.col("draw") - F.col("part")) / (1 - F.col("part")) / 2)
-    rated = docs.join(tilts, docs.source.eqNullSafe(tilts.of)) \
-        .withColumns({"rate": F.when(F.col("size") > 0, rate).otherwise(1.0), "draw": draw}) \
-        .withColumn("whole", whole).withColumn("part", part) \
-        .withColumn("bin", F.least(F.floor(place * ROUNDING_BINS), F.lit(ROUNDING_BINS - 1)).cast("int")) \
-        .drop("of", "mean", "tilt", "rate", "draw", "part")
-    rated = stored(rated, "rates")
-    bins = rated.groupBy("source", "target", "bin").agg(
-        F.sum(F.when(F.col("whole") < max_copies, F.col("size")).otherwise(0)).alias("more"),
-        F.sum(F.col("whole") * F.col("size")).alias("taken"))
+    draw = (F.pmod(F.xxhash64(id_), F.lit(1 << 40)) + 0.5) / float(1 << 40)
+    rate = F.when(size > 0, _rate(size, F.col(f"{plan}.tilt"), F.col(f"{plan}.mean"), max_copies)).otherwise(1.0)
+    whole = F.least(F.floor(rate + 1e-9), F.lit(max_copies)).cast("long")
+    part = F.greatest(rate - whole, F.lit(0.0))
+    place = F.when((whole >= max_copies) | (size == 0), 1.0).when(draw < part, draw / part / 2) \
+        .otherwise(0.5 + (draw - part) / (1 - part) / 2)
+    return whole, F.least(F.floor(place * ROUNDING_BINS), F.lit(ROUNDING_BINS - 1)).cast("int")
+
+
+def mixing_plan(sizes: DataFrame, id_col: str, max_copies: int = MAX_COPIES) -> DataFrame:
+    """What each source's documents need to know to settle their copies; one row per source.
+
+    ``sizes`` has ``id_col, source, size``. A rate's whole part is taken outright. Its
+    fraction is settled by the place in line: the first ones of a source get a
+    further copy until its target is reached. The line is binned, so that point
+    (``last_bin``) comes from a small histogram and not from a sort.
+    """
+    tilts = balance(sizes, source_targets(sizes, max_copies), max_copies)
+    joined = sizes.join(tilts.select(F.struct("*").alias("plan")), F.col("source").eqNullSafe(F.col("plan.source")))
+    whole, place = _rounded(F.col("size"), F.col(id_col), "plan", max_copies)
+    bins = joined.select("source", F.col("plan.target").alias("target"), "size", whole.alias("whole"), place.alias("bin")) \
+        .groupBy("source", "target", "bin").agg(
+            F.sum(F.when(F.col("whole") < max_copies, F.col("size")).otherwise(0)).alias("more"),
+            F.sum(F.col("whole") * F.col("size")).alias("taken"))
     per_source = Window.partitionBy("source")
     upto = per_source.orderBy("bin").rowsBetween(Window.unboundedPreceding, 0)
-    reached = F.sum("taken").over(per_source) + F.sum("more").over(upto) - F.col("target")
-    missed = bins.withColumn("off", reached).withColumn("before", F.abs(F.col("off") - F.col("more")))
-    # The last bin to get a copy is the one that ends nearest the target; -1 for none.
-    ends = missed.groupBy("source").agg(
+    off = F.sum("taken").over(per_source) + F.sum("more").over(upto) - F.col("target")
+    ends = bins.withColumn("off", off).groupBy("source").agg(
         F.min(F.struct(F.abs("off").alias("off"), "bin")).alias("best"),
-        F.min_by("before", "bin").alias("none_off"))
+        F.min_by(F.abs(F.col("off") - F.col("more")), "bin").alias("none_off"))
+    # The last bin to get a copy is the one that ends nearest the target; -1 for none.
     last = ends.select(F.col("source").alias("of"), F.when(F.col("none_off") <= F.col("best.off"), -1)
                        .otherwise(F.col("best.bin")).alias("last_bin"))
-    more = ((F.col("bin") <= F.col("last_bin")) & (F.col("whole") < max_copies)).cast("long")
-    return rated.join(last, rated.source.eqNullSafe(last.of)) \
-        .withColumn("copies", F.col("whole") + F.when(F.col("size") > 0, more).otherwise(0)) \
-        .drop("of", "last_bin", "bin", "whole")
+    return stored(tilts.join(last, tilts.source.eqNullSafe(last.of)).drop("of"), "mixing-plan")
+
+
+def mix(docs: DataFrame, id_col: str, source_col: str, size: Column, max_copies: int = MAX_COPIES) -> DataFrame:
+    """Copies of each document that mix the sources to their targets.
+
+    Returns ``row`` (the input row as a struct), ``size``, ``source_size``,
+    ``target`` and ``copies`` (0 to ``max_copies``). Documents meet only the
+    small plan of their source, so texts don't move. Reruns give the same
+    copies, and repeated rows get the same number each. Documents without
+    tokens take one copy; a source of such documents has target 0. A null
+    source is a source of its own. An empty table gives an empty result.
+    """
+    sizes = stored(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), size.alias("size")), "sizes")
+    plan = mixing_plan(sizes, "id", max_copies).select(F.struct("*").alias("plan"))
+    whole, place = _rounded(F.col("size"), F.col("id"), "plan", max_copies)
+    more = (place <= F.col("plan.last_bin")) & (whole < max_copies) & (F.col("size") > 0)
+    return docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(source_col).alias("source"),
+                       size.alias("size")) \
+        .join(plan, F.col("source").eqNullSafe(F.col("plan.source"))) \
+        .select("row", "size", "plan.source_size", "plan.target", (whole + more.cast("long")).alias("copies"))
 
 
-def word_sizes(docs: DataFrame) -> DataFrame:
-    """``doc_id, source, size``: the words of each whole text, 0 for null."""
-    return docs.select("doc_id", "source", F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD))
-                       .cast("long").alias("size"))
+def word_count(text: Column) -> Column:
+    """Words of a whole text between ASCII white space; 0 for null."""
+    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(WORD)).cast("long")
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that the target mix takes from every document."""
-    sizes = stored(word_sizes(documents(spark, data_dir)), "word-sizes")
-    return mix(sizes).select("doc_id", "size", "source_size", "target",
-                             (F.col("copies") * F.col("size")).alias("taken"), "copies")
+    sizes = stored(documents(spark, data_dir).select("doc_id", "source", word_count(F.col("text")).alias("words")), "word-sizes")
+    return mix(sizes, "doc_id", "source", F.col("words")).select(
+        "row.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")

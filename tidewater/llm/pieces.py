@@ -15,6 +15,7 @@ import re
 from array import array
 from functools import cached_property
 from itertools import chain
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 # A space starts a unit with the spaces before it; no piece has one further on.
 UNITS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-UNITS_REMEMBERED = 1 << 19
+UNITS_REMEMBERED = 1 << 20
 PAIR_BITS = 21
 LONG_UNIT = 64
 SIEVE_BITS = 20
@@ -60,11 +61,9 @@ class PieceModel:
         return cls([m.id_to_piece(i) for i in ids], [m.get_score(i) for i in ids],
                    [m.piece_to_id(f"<0x{b:02X}>") for b in range(256)], [not s for s in special])
 
-    def __getstate__(self) -> tuple:
-        return self.pieces, self.scores, self.byte_ids, self.plain
-
-    def __setstate__(self, state: tuple) -> None:
-        self.__init__(*state)
+    def __reduce__(self) -> tuple:
+        state = self.pieces, self.scores, self.byte_ids, self.plain
+        return _in_this_process, (crc32(repr(state).encode()), *state)
 
     @cached_property
     def ids(self) -> dict[str, int]:
@@ -230,6 +229,18 @@ class PieceModel:
         return b"".join(map(self.surface.__getitem__, ids)).decode("utf-8", "replace").removeprefix(" ")
 
 
+_models: dict[int, PieceModel] = {}
+
+
+def _in_this_process(digest: int, *state: list) -> PieceModel:
+    """The process's own copy of a model, which keeps what earlier tasks have solved."""
+    model = _models.get(digest)
+    if model is None or (model.pieces, model.scores) != state[:2]:
+        _models.clear()
+        model = _models[digest] = PieceModel(*state)
+    return model
+
+
 def _in_parts(texts: pa.Array):
     """Slices of some megabytes, so that the units of a batch needn't all be held at once."""
     at, held = 0, 0

@@ -166,6 +166,19 @@ def near_duplicate_groups(docs: DataFrame, id_col: str, text_col: str, width: in
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def without_near_duplicates(docs: DataFrame, id_col: str, text_col: str, width: int = SHINGLE_WORDS,
+                            max_bits: int = MAX_BITS) -> DataFrame:
+    """``docs`` with one row left of each group of near-duplicates: the one with the smallest id.
+
+    Where an id is repeated, a digest of the text tells its rows apart.
+    """
+    key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("digest"))
+    rows = docs.select(F.struct("*").alias("row"), key.alias("key"), F.col(text_col).alias("text"))
+    groups = near_duplicate_groups(rows, "key", "text", width, max_bits)
+    dropped = stored(groups.where("key != component_id").select("key").distinct(), "dropped-near-duplicates")
+    return rows.join(dropped, "key", "left_anti").select("row.*")
+
+
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents: four-word shingles, four bits."""
     return near_duplicate_groups(documents(spark, data_dir), "doc_id", "text")

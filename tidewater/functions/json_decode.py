@@ -19,7 +19,13 @@ from pyspark.sql import types as T
 from tidewater.schemas import EXPOSURE_FIELDS
 
 _CORRUPT = "_corrupt"
-_OPTS = {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"}
+_OPTS = {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE",
+         "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _is_one_value(text: Column) -> Column:
+    """True for exactly one JSON value: the reader by itself ignores what follows the first."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2, F.lit(False))
 
 
 def _text_fields(*names: str) -> T.StructType:
@@ -43,7 +49,7 @@ def with_exposure_fields(df: DataFrame, value: str = "value", out: str = "_d",
     experiment_name.
     """
     parsed = df.withColumn("_json", F.from_json(F.col(value), _text_fields(*EXPOSURE_FIELDS), _OPTS))
-    ok = F.col("_json").isNotNull() & F.col(f"_json.{_CORRUPT}").isNull()
+    ok = F.col("_json").isNotNull() & F.col(f"_json.{_CORRUPT}").isNull() & _is_one_value(F.col(value))
     reason = F.when(~ok | F.col(value).isNull(), F.lit("unparseable"))
     if strict:
         for name in EXPOSURE_FIELDS:
@@ -76,7 +82,7 @@ def with_news_event(df: DataFrame, value: str = "value", out: str = "_d") -> Dat
     time_text = F.col("_content.time")
     time_ms = F.when(time_text.rlike(r"^-?[0-9]+$"), time_text.try_cast("bigint"))
     error = (F.when(F.col(value).isNull(), F.lit("null value"))
-             .when(~is_object("_outer"), F.lit("unparseable"))
+             .when(~is_object("_outer") | ~_is_one_value(F.col(value)), F.lit("unparseable"))
              .when(F.col("_outer.content").isNull(), F.lit("no content"))
              .when(~is_object("_content"), F.lit("content is not an object"))
              .when(F.col("_content.event").isNull(), F.lit("no event"))
@@ -92,23 +98,31 @@ def _compact_json_udf():
     """Build the UDF from nested functions so it is shipped to executors by
     value and does not need this package installed there."""
     def compact(values: pd.Series) -> pd.Series:
-        def drop_nulls(node):
+        class Number(str):
+            """A number's own text, so that no digit changes."""
+
+        def refuse(name):
+            raise ValueError(name)
+
+        def render(node):
             if isinstance(node, dict):
-                return {k: drop_nulls(v) for k, v in node.items() if v is not None}
+                return "{" + ",".join(f"{render(k)}:{render(v)}" for k, v in node.items() if v is not None) + "}"
             if isinstance(node, list):
-                return [drop_nulls(v) for v in node]
-            return node
+                return "[" + ",".join(map(render, node)) + "]"
+            if isinstance(node, Number):
+                return str(node)
+            text = json.dumps(node, ensure_ascii=False)
+            # Half of a surrogate pair has no UTF-8 form and stays an escape.
+            return text if text.isascii() or not any("\ud800" <= c <= "\udfff" for c in text) else json.dumps(node)
 
         def one(text):
             if text is None:
                 return None
             try:
-                node = json.loads(text)
-            except ValueError:
-                return None
-            if not isinstance(node, dict):
+                node = json.loads(text, parse_int=Number, parse_float=Number, parse_constant=refuse)
+                return render(node) if isinstance(node, dict) else None
+            except (ValueError, RecursionError):
                 return None
-            return json.dumps(drop_nulls(node), ensure_ascii=False, separators=(",", ":"))
 
         return values.map(one)
 

@@ -5,11 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Ticks a second; timestamps hold microseconds in 64 bits.
+_TICKS = {"s": 1, "ms": 1000, "us": 1_000_000}
 _UNITS = {"s": F.timestamp_seconds, "ms": F.timestamp_millis, "us": F.timestamp_micros}
 
 
 def event_time(epoch: Column | str, unit: str = "s") -> Column:
-    """UTC timestamp from epoch seconds ('s'), milliseconds ('ms') or microseconds ('us')."""
+    """UTC timestamp from epoch seconds ('s'), milliseconds ('ms') or microseconds ('us').
+
+    NULL for times beyond what a timestamp can hold.
+    """
     if unit not in _UNITS:
         raise ValueError(f"unit must be one of {sorted(_UNITS)}, not {unit!r}")
-    return _UNITS[unit](F.col(epoch) if isinstance(epoch, str) else epoch)
+    ticks, last = F.col(epoch) if isinstance(epoch, str) else epoch, ((1 << 63) - 1) // 1_000_000 * _TICKS[unit]
+    return F.when(ticks.between(-last, last), _UNITS[unit](ticks))

@@ -27,7 +27,7 @@ def space_tokens(line: Column | str) -> Column:
     Tabs are not separators.
     """
     c = F.col(line) if isinstance(line, str) else line
-    trimmed = F.regexp_replace(c, " +$", "")
+    trimmed = F.regexp_replace(c, r" +\z", "")
     return (F.when(c == F.lit(""), F.array(F.lit("")))
             .when(trimmed == F.lit(""), F.array().cast("array<string>"))
             .otherwise(F.split(trimmed, " ", -1)))

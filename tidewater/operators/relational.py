@@ -8,6 +8,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+# How long a stream remembers a message; a copy that arrives later counts again.
+REDELIVERY_HORIZON = "7 days"
+
+
+def drop_redelivered(messages: DataFrame, key: list[str], horizon: str = REDELIVERY_HORIZON) -> DataFrame:
+    """Each message of a stream once, by ``key``, in whatever order partitions catch up.
+
+    The horizon runs on the clock of this job, not on the messages' own times,
+    so a message that comes far behind the newest one is still kept.
+    """
+    return (messages.withColumn("_seen_at", F.current_timestamp()).withWatermark("_seen_at", horizon)
+            .dropDuplicatesWithinWatermark(key).drop("_seen_at"))
+
+
 def filter_equals(df: DataFrame, column: str, value) -> DataFrame:
     """Rows whose ``column`` equals ``value`` exactly; NULL never matches."""
     return df.where(F.col(column) == F.lit(value))

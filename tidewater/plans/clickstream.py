@@ -16,10 +16,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.functions.json_decode import with_news_event
 from tidewater.functions.text import join_fields
-from tidewater.operators.relational import count_non_null, drop_copies, max_and_count, split_on_error
+from tidewater.operators.relational import count_non_null, drop_copies, drop_redelivered, max_and_count, split_on_error
 from tidewater.operators.sequence import CHUNK_ROWS, retract_changelog
 from tidewater.operators.windows import bucket_start, millis_to_timestamps
-from tidewater.plans.ab_views import ARRIVAL_DISORDER, start_raw_landing
+from tidewater.plans.ab_views import start_raw_landing
 from tidewater.schemas import NEWS_MESSAGES
 from tidewater.session import ensure_utc, fresh_dir
 from tidewater.sinks.batches import batch_writer, fan_out, latest_per_key, read_batches, write_batch
@@ -54,11 +54,10 @@ def decoded_events(messages: DataFrame) -> DataFrame:
     """One decoded event per message: ``offset, ingest_ts, userid, event, epoch_ms``.
 
     In batch, copies are dropped after decoding, on the narrow decoded rows; a
-    stream drops them first, keeping dedup state only for the arrival disorder.
+    stream drops them first, remembering messages for a week.
     """
     if messages.isStreaming:
-        messages = messages.withWatermark("ingest_ts", ARRIVAL_DISORDER).dropDuplicates(MESSAGE_KEY + ["ingest_ts"])
-        return decode_news(messages).rows
+        return decode_news(drop_redelivered(messages, MESSAGE_KEY)).rows
     return drop_copies(decode_news(messages).rows)
 
 

@@ -45,8 +45,8 @@ def parse_tally_lines(lines: DataFrame) -> Parsed:
     quarantine.
     """
     has_comma = F.col("value").contains(",")
-    word = F.regexp_extract("value", r"^(.*),[^,]*$", 1)
-    count_text = F.regexp_extract("value", r",([^,]*)$", 1)
+    word = F.regexp_extract("value", r"(?s)\A(.*),[^,]*\z", 1)
+    count_text = F.regexp_extract("value", r",([^,]*)\z", 1)
     rows = lines.where(has_comma).select(word.alias("word"),
                                          convert(count_text, T.IntegerType()).alias("count"))
     quarantine = lines.where(~has_comma).select("value", F.lit("no comma").alias("reason"))

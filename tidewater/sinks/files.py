@@ -13,11 +13,11 @@ from tidewater.sinks.batches import read_batches, write_batch
 # CSV options that keep every field as it is: no trimming, quoting only where
 # needed, NULL as an empty field and '' as a quoted empty field.
 _CSV_OPTIONS = {"header": "false", "ignoreLeadingWhiteSpace": "false",
-                "ignoreTrailingWhiteSpace": "false"}
+                "ignoreTrailingWhiteSpace": "false", "escape": '"'}
 _CSV_WRITE_OPTIONS = {**_CSV_OPTIONS, "quoteAll": "false", "nullValue": "", "emptyValue": '""'}
 # On reading, an unquoted empty field is reported as this marker and then read
 # as NULL, while a quoted empty field stays ''.
-_CSV_READ_OPTIONS = {**_CSV_OPTIONS, "nullValue": "\u0000", "emptyValue": ""}
+_CSV_READ_OPTIONS = {**_CSV_OPTIONS, "nullValue": "\u0000", "emptyValue": "", "multiLine": "true"}
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexists") -> None:

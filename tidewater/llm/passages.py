@@ -41,6 +41,16 @@ def _joined(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
     return left * np.uint64(pow(_BASE, size, 1 << 64)) + right
 
 
+def _anchor_hashes(data: np.ndarray) -> np.ndarray:
+    """Mixed hash of every substring of ``ANCHOR`` bytes."""
+    h, size = data.astype(np.uint64) + np.uint64(1), 1
+    while size < ANCHOR:
+        h, size = _joined(h[:-size], h[size:], size), size * 2
+    h = h * _MIX_A
+    h = (h ^ h >> np.uint64(29)) * _MIX_B
+    return h ^ h >> np.uint64(32)
+
+
 def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
     """``pick`` (minimum or maximum) of every ``width`` neighbours."""
     covered = 1
@@ -58,12 +68,7 @@ def stretches(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     if len(data) < LENGTH:
         none = np.empty(0, np.int32)
         return none.astype(np.int64), none, none, none.astype(bool)
-    h, size = data.astype(np.uint64) + np.uint64(1), 1
-    while size < ANCHOR:
-        h, size = _joined(h[:-size], h[size:], size), size * 2
-    h = h * _MIX_A
-    h = (h ^ h >> np.uint64(29)) * _MIX_B
-    h ^= h >> np.uint64(32)
+    h = _anchor_hashes(data)
     width = LENGTH - ANCHOR + 1
     least = _sliding(h, width, np.minimum)
     first = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
@@ -156,29 +161,86 @@ def later_strings(pieces: list[tuple[int, int, bytes]]) -> list[list[tuple[int,
     return spans
 
 
-def _order_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows come sorted by hash. Those of one hash stay together in one suffix array."""
+def _common(a: bytes, b: bytes) -> int:
+    """Length of the common start of two byte strings."""
+    size = min(len(a), len(b))
+    differ = int.from_bytes(a[:size]) ^ int.from_bytes(b[:size])
+    return size - (differ.bit_length() + 7) // 8
+
 
-    def solved(rows: list[tuple]) -> pa.RecordBatch:
-        spans = [[{"start": a, "end": b} for a, b in s] for s in later_strings([r[2:5] for r in rows])]
-        return pa.RecordBatch.from_arrays(
-            [pa.array([r[k] for r in rows], pa.int64()) for k in (0, 1)]
-            + [pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))], ["hash", "content", "late"])
+def _reach(sides: list[bytes]) -> list[int]:
+    """How far each string agrees with any other of the list."""
+    order, far = sorted(range(len(sides)), key=sides.__getitem__), [0] * len(sides)
+    for a, b in zip(order, order[1:]):
+        same = _common(sides[a], sides[b])
+        far[a], far[b] = max(far[a], same), max(far[b], same)
+    return far
 
-    rows, group, held = [], [], 0
+
+def shared_parts(texts: list[bytes]) -> list[tuple[int, int]]:
+    """The part of each text around the group's anchor that can agree with another text.
+
+    Beyond the longest agreement to the left and to the right of the anchor a
+    text stands alone, so no repeated string reaches there.
+    """
+    at = int(_anchor_hashes(np.frombuffer(texts[0], np.uint8)).argmin())
+    anchors = [t.find(texts[0][at:at + ANCHOR]) for t in texts]
+    if min(anchors) < 0:
+        return [(0, len(t)) for t in texts]
+    left = _reach([t[:k][::-1] for t, k in zip(texts, anchors)])
+    right = _reach([t[k:] for t, k in zip(texts, anchors)])
+    return [(k - a, k + b) for k, a, b in zip(anchors, left, right)]
+
+
+def _order_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows come sorted by hash. Those of one hash stay together in one suffix array."""
+    # Rows already settled, with their spans; pieces still to be ordered, with where each was cut from.
+    settled: list[tuple[int, int, list]] = []
+    pieces: list[tuple[int, int, bytes]] = []
+    cut_from: list[tuple[int, int, int]] = []
+
+    def add(group: list[tuple]) -> None:
+        if any(r[5] for r in group):
+            parts = [(0, len(r[4])) for r in group]
+        elif len(group) > 1:
+            parts = shared_parts([r[4] for r in group])
+        else:
+            return
+        firsts: dict[bytes, tuple] = {}
+        for row, (a, b) in sorted(zip(group, parts), key=lambda x: (x[0][2], x[0][3] + x[1][0])):
+            if b - a >= LENGTH:
+                text = row[4][a:b]
+                if text in firsts:
+                    settled.append((row[0], row[1], [(a, b)]))
+                else:
+                    firsts[text] = row, a
+        if len(firsts) > 1 or any(r[5] for r in group):
+            for text, (row, a) in firsts.items():
+                pieces.append((row[2], row[3] + a, text))
+                cut_from.append((row[0], row[1], a))
+
+    def solved() -> pa.RecordBatch:
+        found = later_strings(pieces) if pieces else []
+        rows = settled + [(h, c, [(a + cut, b + cut) for a, b in s]) for (h, c, cut), s in zip(cut_from, found)]
+        spans = pa.array([[{"start": a, "end": b} for a, b in r[2]] for r in rows],
+                         pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))
+        for done in (settled, pieces, cut_from):
+            done.clear()
+        return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], pa.int64()) for k in (0, 1)] + [spans],
+                                          ["hash", "content", "late"])
+
+    group: list[tuple] = []
     for batch in batches:
         for row in zip(*(batch.column(c).to_pylist() for c in ("hash", "content", "id", "start", "piece", "twice"))):
             if group and group[0][0] != row[0]:
-                if len(group) > 1 or group[0][5]:
-                    rows += group
-                    held += sum(len(r[4]) for r in group)
+                add(group)
                 group = []
-                if held > SUFFIX_TEXT:
-                    yield solved(rows)
-                    rows, held = [], 0
+                if len(pieces) * LENGTH > SUFFIX_TEXT or len(settled) > SUFFIX_TEXT:
+                    yield solved()
             group.append(row)
-    if rows or group:
-        yield solved(rows + group)
+    if group:
+        add(group)
+    yield solved()
 
 
 @arrow_udf(StructType([StructField("n_removed", LongType()), StructField("n_spans", LongType()), StructField("kept", BinaryType())]))

@@ -3,10 +3,10 @@ from pyspark.sql import functions as F
 from tidewater.operators.keyed import keyed_insert, latest_by_key, partial_upsert
 from tidewater.schemas import USER_INFO
 
-# Users and changes made up for the test.
-USERS = [("001", "Jack", 18), ("002", "Rose", 20), ("003", "Cris", 22), ("004", "Lily", 19),
-         ("005", "Lucy", 21), ("006", "Json", 24)]
-CHANGES = [(1, "001", None, 19), (2, "007", "Ann", None), (3, "007", None, 30), (4, "002", "Rosa", None)]
+# Members of a sailing club and changes to them, made up for the test: one complete, one
+# without a name, one without an age, and a key whose leading zeros matter.
+USERS = [("0410", "Maren Holt", 57), ("410", "Idris", 33), ("77", None, 8), ("9000000001", "Quy", None)]
+CHANGES = [(10, "0410", None, 58), (11, "5", "Teodora", None), (12, "5", None, 41), (13, "77", "Pim", None)]
 
 
 def _frames(spark):
@@ -18,23 +18,23 @@ def _frames(spark):
 def test_keyed_insert_first_write_wins(spark):
     target, changes = _frames(spark)
     got = {r.userid: (r.name, r.age) for r in keyed_insert(target, changes, ["userid"], "seq").collect()}
-    assert got["001"] == ("Jack", 18) and got["002"] == ("Rose", 20) and got["007"] == ("Ann", None)
-    assert len(got) == 7
+    assert got == {"0410": ("Maren Holt", 57), "410": ("Idris", 33), "77": (None, 8), "9000000001": ("Quy", None),
+                   "5": ("Teodora", None)}
 
 
 def test_partial_upsert_keeps_unsupplied_fields(spark):
     target, changes = _frames(spark)
     got = {r.userid: (r.name, r.age) for r in partial_upsert(target, changes, ["userid"], "seq").collect()}
-    assert got["001"] == ("Jack", 19) and got["002"] == ("Rosa", 20) and got["007"] == ("Ann", 30)
-    assert got["003"] == ("Cris", 22) and len(got) == 7
+    assert got == {"0410": ("Maren Holt", 58), "410": ("Idris", 33), "77": ("Pim", 8), "9000000001": ("Quy", None),
+                   "5": ("Teodora", 41)}
 
 
 def test_upsert_in_pieces_equals_at_once_and_replays_change_nothing(spark):
     target, changes = _frames(spark)
     once = partial_upsert(target, changes, ["userid"], "seq")
-    step = partial_upsert(target, changes.where("seq <= 2"), ["userid"], "seq")
-    step = partial_upsert(step, changes.where("seq > 2"), ["userid"], "seq")
-    replay = partial_upsert(once, changes.where("seq = 3"), ["userid"], "seq")
+    step = partial_upsert(target, changes.where("seq <= 11"), ["userid"], "seq")
+    step = partial_upsert(step, changes.where("seq > 11"), ["userid"], "seq")
+    replay = partial_upsert(once, changes.where("seq = 12"), ["userid"], "seq")
     assert sorted(once.collect()) == sorted(step.collect()) == sorted(replay.collect())
     again = keyed_insert(keyed_insert(target, changes, ["userid"], "seq"), changes, ["userid"], "seq")
     assert sorted(again.collect()) == sorted(keyed_insert(target, changes, ["userid"], "seq").collect())

@@ -29,8 +29,6 @@ from tidewater.llm.tables import documents
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
-# A space starts a unit with the spaces before it; no piece has one further on.
-UNITS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 UNITS_REMEMBERED = 1 << 20
 PAIR_BITS = 21
 LONG_UNIT = 64
@@ -108,38 +106,78 @@ class PieceModel:
     def rank(self) -> dict[str, float]:
         return {p: self.scores[i] for p, i in self.ids.items()}
 
-    def merge(self, text: str) -> list[str]:
-        """Join the best-scored pair of neighbours, the first of equals, until none is a piece."""
-        parts, rank, none = list(text), self.rank.get, -np.inf
-        while len(parts) > 1:
-            values = [rank(a + b, none) for a, b in zip(parts, parts[1:])]
-            best = max(values)
-            if best == none:
-                break
-            k = values.index(best)
-            parts[k:k + 2] = [parts[k] + parts[k + 1]]
-        return parts
+    @cached_property
+    def halves(self) -> tuple[np.ndarray, np.ndarray]:
+        """The two pieces that merging joins last to give each piece; a single character is its own halves."""
+        left = np.arange(len(self.pieces))
+        right = left.copy()
+        rank, none = self.rank.get, -np.inf
+        for piece, i in self.ids.items():
+            parts = list(piece)
+            while len(parts) > 2:
+                values = [rank(a + b, none) for a, b in zip(parts, parts[1:])]
+                k = values.index(max(values))
+                parts[k:k + 2] = [parts[k] + parts[k + 1]]
+            if len(parts) == 2:
+                left[i], right[i] = self.ids[parts[0]], self.ids[parts[1]]
+        return left, right
+
+    @cached_property
+    def traits(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Of each piece: its hash, what a hash is multiplied by to append it, and the score of its last merge."""
+        hashes = np.zeros(len(self.pieces), np.uint64)
+        hashes[self.keys[1]] = self.keys[0]
+        powers = np.array([pow(_BASE, len(p), 1 << 64) for p in self.pieces], np.uint64)
+        return hashes, powers, np.where(self.halves[0] == np.arange(len(self.pieces)), np.inf, self.values)
+
+    @cached_property
+    def values(self) -> np.ndarray:
+        return np.array(self.scores)
 
     @cached_property
     def judged(self) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of pieces judged before, each in the slot of its hash, and the verdicts."""
         return np.full(1 << PAIR_BITS, -1, np.int64), np.zeros(1 << PAIR_BITS, bool)
 
+    def _stay_apart(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """Whether merging the joint text of two pieces gives these two again.
+
+        Undoes the merges on both sides of the border, latest first. At each
+        step, the pieces that touch there would have been joined if their joint
+        piece scores higher than the merges that took them up; of equal scores,
+        the merge further left comes first.
+        """
+        (left, right), (hashes, powers, merged), (keys, ids) = self.halves, self.traits, self.keys
+        apart, at = np.ones(len(x), bool), np.arange(len(x))
+        taken_x, taken_y = np.full(len(x), -np.inf), np.full(len(x), -np.inf)
+        while len(at):
+            joint = hashes[x] * powers[y] + hashes[y]
+            value = np.full(len(at), -np.inf)
+            maybe = np.flatnonzero(self.sieve[joint * _SPREAD >> np.uint64(64 - SIEVE_BITS)])
+            slot = np.minimum(np.searchsorted(keys, joint[maybe]), len(keys) - 1)
+            hit = keys[slot] == joint[maybe]
+            value[maybe[hit]] = self.values[ids[slot[hit]]]
+            crossed = (value > taken_x) & (value >= taken_y)
+            apart[at[crossed]] = False
+            of_x, of_y = merged[x], merged[y]
+            undo_x = of_x < of_y
+            more = ~crossed & (np.minimum(of_x, of_y) < np.inf)
+            taken_x, taken_y = np.where(undo_x, of_x, taken_x)[more], np.where(undo_x, taken_y, of_y)[more]
+            x, y, at = np.where(undo_x, right[x], x)[more], np.where(undo_x, y, left[y])[more], at[more]
+        return apart
+
     def _may_follow(self, before: np.ndarray, piece: np.ndarray) -> np.ndarray:
-        """Whether the encoding of two pieces' joint text is those two; anything may follow an unknown character."""
+        """Whether a piece may stand after another one; any may follow an unknown character."""
         size = len(self.pieces)
         pairs, (judged, verdicts) = before * size + piece, self.judged
         slots = (pairs.astype(np.uint64) * _SPREAD >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
-        fits = np.where(judged[slots] == pairs, verdicts[slots], before == size)
+        fits = verdicts[slots] | (before == size)
         ask = np.flatnonzero((judged[slots] != pairs) & (before < size))
-        new, first, which = np.unique(pairs[ask], return_index=True, return_inverse=True)
-        found = np.zeros(len(new), bool)
-        for k, pair in enumerate(new.tolist()):
-            a, b = self.pieces[pair // size], self.pieces[pair % size]
-            found[k] = a[-1] + b[0] not in self.neighbours or self.merge(a + b) == [a, b]
-        fits[ask] = found[which]
-        slot, last = np.unique(slots[ask[first]], return_index=True)
-        judged[slot], verdicts[slot] = new[last], found[last]
+        fits[ask] = self._stay_apart(before[ask], piece[ask])
+        # Of pairs that share a slot, one stays, with its own verdict.
+        judged[slots[ask]] = pairs[ask]
+        own = ask[judged[slots[ask]] == pairs[ask]]
+        verdicts[slots[own]] = fits[own]
         return fits
 
     def _matches(self, chars: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -166,34 +204,65 @@ class PieceModel:
         """Piece ids of units of one length, as 32-bit integers."""
         length, size = len(units[0]), len(self.pieces)
         chars = np.frombuffer("".join(units).encode("utf-32-le"), np.uint32).reshape(-1, length)
-        scores = np.array(self.scores)
         # last: piece that ends at a position; size stands for none or an unknown character.
         last = np.full((len(units), length + 1), size, np.int64)
         total, step = np.zeros((len(units), length + 1)), np.ones((len(units), length + 1), np.int64)
         for end, (unit, span, piece) in enumerate(self._matches(chars), 1):
             fits = self._may_follow(last[unit, end - span], piece)
             unit, span, piece = unit[fits], span[fits], piece[fits]
-            value = total[unit, end - span] + scores[piece]
+            value = total[unit, end - span] + self.values[piece]
             # Written in rising order of value, so that the greatest stays.
             order = np.argsort(value)
             unit = unit[order]
             total[:, end] = total[:, end - 1]
             total[unit, end], step[unit, end], last[unit, end] = value[order], span[order], piece[order]
-        found = []
-        for unit, ends, steps in zip(units, last.tolist(), step.tolist()):
-            out, at = [], length
-            while at:
-                if ends[at] < size:
-                    out.append(ends[at])
-                else:
-                    out += [self.byte_ids[b] for b in reversed(unit[at - 1].encode())]
-                at -= steps[at]
-            found.append(array("i", reversed(out)).tobytes())
+        # All units walk back together; a row's ids fill up from the right.
+        ids, start = np.zeros((len(units), length), np.int32), np.full(len(units), length)
+        row, at = np.arange(len(units)), np.full(len(units), length)
+        while len(row):
+            start[row] -= 1
+            ids[row, start[row]] = last[row, at]
+            at = at - step[row, at]
+            row, at = row[at > 0], at[at > 0]
+        unknown = (ids == size).any(axis=1)
+        found = [line[4 * k:] for line, k in zip(map(bytes, ids), start.tolist())]
+        for k in np.flatnonzero(unknown).tolist():
+            found[k] = self._with_bytes(units[k], ids[k, start[k]:].tolist())
         return found
 
+    def _with_bytes(self, unit: str, ids: list[int]) -> bytes:
+        """Ids of a unit in which the UTF-8 bytes of unknown characters stand for them."""
+        out, at = array("i"), 0
+        for i in ids:
+            known = i < len(self.pieces)
+            out.extend([i] if known else [self.byte_ids[b] for b in unit[at].encode()])
+            at += len(self.pieces[i]) if known else 1
+        return out.tobytes()
+
+    @cached_property
+    def unit(self) -> re.Pattern:
+        """Stretches that no piece crosses: spaces, then characters that occur together in pieces, or a single other one.
+
+        No piece has a space after another character.
+        """
+        group = {c: c for pair in self.neighbours for c in pair if SPACE not in pair}
+
+        def head(c: str) -> str:
+            while group[c] != c:
+                group[c] = c = group[group[c]]
+            return c
+
+        for a, b in (pair for pair in self.neighbours if SPACE not in pair):
+            group[head(a)] = head(b)
+        members: dict[str, list[str]] = {}
+        for c in sorted(group):
+            members.setdefault(head(c), []).append(re.escape(c))
+        runs = "|".join(f"[{''.join(m)}]+" for m in sorted(members.values(), key=len, reverse=True))
+        return re.compile(f"{SPACE}*(?:{runs}|[^{SPACE}])|{SPACE}+")
+
     def _units(self, text: str) -> list[str]:
         """Stretches of a text that no piece crosses."""
-        units = UNITS.findall(SPACE + text.replace(" ", SPACE)) if text else []
+        units = self.unit.findall(SPACE + text.replace(" ", SPACE)) if text else []
         if len(text) > LONG_UNIT and max(map(len, units)) > LONG_UNIT:
             units = list(chain.from_iterable(self._cut(u) if len(u) > LONG_UNIT else [u] for u in units))
         return units
@@ -257,7 +326,9 @@ def encode(text: Column, model: PieceModel) -> Column:
 
     @arrow_udf(ArrayType(IntegerType()))
     def ids(texts: pa.Array) -> pa.Array:
-        return pa.array(list(chain.from_iterable(map(model.encode, _in_parts(texts)))), pa.list_(pa.int32()))
+        found = list(chain.from_iterable(map(model.encode, _in_parts(texts))))
+        ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+        return pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *found]))
 
     return ids(F.coalesce(text, F.lit("")))
 

@@ -32,3 +32,9 @@ def test_no_python_in_batch_jobs(spark, sf001):
 def test_copies_are_dropped_by_hash_aggregation(spark, sf001):
     plan = plan_of(clickstream.parse_news_events(spark, sf001))
     assert "SortAggregate" not in plan and "HashAggregate" in plan
+
+
+def test_count_window_numbers_rows_once(spark, sf001):
+    initial = plan_of(word_counts.count_window_word_sum(spark, sf001)).split("== Initial Plan ==")[-1]
+    # Running numbers take three shuffles and the window sums one more.
+    assert initial.count("Exchange hashpartitioning") <= 5

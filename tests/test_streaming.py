@@ -203,3 +203,22 @@ def test_event_time_sums_stream_equals_batch_when_nothing_is_late(spark, sf001,
     clickstream.drain_event_time_sums(spark, ck, out)
     streamed = read_batches(spark, out).drop("batch_id")
     assert rows(streamed) == rows(clickstream.news_event_tumbling_time_sums(spark, sf001))
+
+
+def test_experiment_append_stream_sends_each_message_once(spark, sf001, landing, monkeypatch):
+    src, sent = str(landing / "exposures"), str(landing / "sent")
+    paths = land_in_pieces(f"{sf001}/ab_exposures.parquet", src, 2)
+    pq.write_table(pq.read_table(paths[0]), os.path.join(src, "redelivered.parquet"))
+    # No database here: the rows to be appended go to files.
+    monkeypatch.setattr(ab_views, "append_table", lambda df, *_, **__: df.write.mode("append").parquet(sent))
+    ab_views.start_experiment_append(spark, src, "jdbc:none", "experiment", {}, str(landing / "ck"),
+                                     trigger={"availableNow": True}, max_files_per_trigger=1).awaitTermination()
+    assert rows(spark.read.parquet(sent)) == rows(ab_views.experiment_jdbc_append(spark, sf001))
+
+
+def test_upsert_stream_reports_bad_cells(spark, sf001, landing):
+    src, report = str(landing / "changes"), str(landing / "report")
+    land_in_pieces(f"{sf001}/user_changes.parquet", src, 1)
+    user_loading.start_upsert_stream(spark, src, user_loading.read_users(spark, sf001), str(landing / "snaps"),
+                                     str(landing / "ck"), report=report).awaitTermination()
+    assert rows(read_batches(spark, report).drop("batch_id")) == rows(user_loading.loader_coercion_report(spark, sf001))

@@ -50,12 +50,13 @@ def _merge(kind: str, within: Column, earlier: Column) -> Column:
 
 def prefix_aggregates(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
                       chunk: Column, aggs: dict[str, tuple[str, Column | str]],
-                      inclusive: bool = False) -> DataFrame:
+                      inclusive: bool = False, null_keys: bool = True) -> DataFrame:
     """Add, per row, aggregates over the earlier rows of its key in ``order``.
 
     ``aggs`` maps an output column to ``(kind, column)`` with kind one of
     count, sum, max, min. With ``inclusive`` the row itself is included.
-    A count over no rows is 0; other aggregates over no rows are NULL.
+    A count over no rows is 0; other aggregates over no rows are NULL. Where no
+    key is NULL, ``null_keys=False`` saves a shuffle of all rows.
     """
     keys = list(keys)
     order = [_col(c) for c in order]
@@ -73,7 +74,7 @@ def prefix_aggregates(df: DataFrame, keys: Sequence[str], order: Sequence[Column
         for out, (kind, _) in aggs.items()])
     e = earlier.alias("_e")
     cond = reduce(lambda a, b: a & b,
-                  [d[k].eqNullSafe(e[k]) for k in keys] + [d["_chunk"] == e["_chunk"]])
+                  [d[k].eqNullSafe(e[k]) if null_keys else d[k] == e[k] for k in keys] + [d["_chunk"] == e["_chunk"]])
     joined = d.join(e, cond, "left").select(
         d["*"], *[e[f"_e_{out}"] for out in aggs])
     merged = joined.withColumns({out: _merge(kind, F.col(f"_w_{out}"), F.col(f"_e_{out}"))
@@ -83,8 +84,22 @@ def prefix_aggregates(df: DataFrame, keys: Sequence[str], order: Sequence[Column
 
 def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], chunk: Column,
                   out: str = "running_count") -> DataFrame:
-    """Number each row within its key, 1, 2, 3, ... in ``order``."""
-    return prefix_aggregates(df, keys, order, chunk, {out: ("count", F.lit(1))}, inclusive=True)
+    """Number each row within its key, 1, 2, 3, ... in ``order``. Keys must not be NULL."""
+    return prefix_aggregates(df, keys, order, chunk, {out: ("count", F.lit(1))}, inclusive=True, null_keys=False)
+
+
+def _window_sums(numbered: DataFrame, key: str, size: int, slide: int) -> DataFrame:
+    """Sum of ``_value`` in each window that ends at a row marked ``_new``.
+
+    Every row goes to the windows that cover it. They are summed before the
+    shuffle, so a hot key sends little more than one row per window.
+    """
+    occurrence = F.col("occurrence")
+    spread = numbered.select(key, "occurrence", "_value", "_new",
+                             F.explode(F.sequence(occurrence, occurrence + (size - 1))).alias("_end"))
+    sums = spread.where(F.col("_end") % slide == 0).groupBy(key, "_end").agg(
+        F.sum("_value").cast("long").alias("window_sum"), F.max(F.col("_new") & (occurrence == F.col("_end"))).alias("_fires"))
+    return sums.where("_fires").select(key, F.col("_end").alias("occurrence"), "window_sum")
 
 
 def count_window_sum(df: DataFrame, key: str, value: Column | str, order: Sequence[Column | str],
@@ -93,19 +108,11 @@ def count_window_sum(df: DataFrame, key: str, value: Column | str, order: Sequen
 
     Number each key's rows from 1 in ``order``; at every occurrence ``k`` that
     is a multiple of ``slide``, emit the sum of ``value`` over occurrences
-    ``k-size+1`` to ``k`` that exist. The window sum is a difference of two
-    running sums, so no row ever needs its neighbours in the same task.
-    Returns ``key``, ``occurrence`` and ``window_sum``.
+    ``k-size+1`` to ``k`` that exist. No row needs its neighbours in the same
+    task. Keys must not be NULL. Returns ``key``, ``occurrence`` and ``window_sum``.
     """
-    occ = prefix_aggregates(df, [key], order, chunk,
-                            {"occurrence": ("count", F.lit(1)), "_s": ("sum", _col(value))},
-                            inclusive=True).select(key, "occurrence", "_s")
-    fired = occ.where(F.col("occurrence") % slide == 0)
-    before = occ.select(F.col(key), (F.col("occurrence") + size).alias("occurrence"),
-                        F.col("_s").alias("_s_before"))
-    return (fired.join(before, [key, "occurrence"], "left")
-            .select(key, "occurrence",
-                    (F.col("_s") - F.coalesce(F.col("_s_before"), F.lit(0))).cast("long").alias("window_sum")))
+    numbered = running_count(df.withColumns({"_value": _col(value), "_new": F.lit(True)}), [key], order, chunk, "occurrence")
+    return _window_sums(numbered, key, size, slide)
 
 
 def retract_changelog(df: DataFrame, keys: Sequence[str], seq: str, chunk: Column,
@@ -176,12 +183,7 @@ def count_window_continue(rows: DataFrame, key: str, value: Column | str, order:
             key, F.col("_t.occurrence").alias("occurrence"), F.col("_t.value").alias("value"),
             F.lit(False).alias("_new"))
         values = new.unionByName(old)
-    sums = prefix_aggregates(values, [key], ["occurrence"], F.floor(F.col("occurrence") / CHUNK_ROWS),
-                             {"_s": ("sum", "value")}, inclusive=True)
-    fired = sums.where(F.col("_new") & (F.col("occurrence") % slide == 0))
-    before = sums.select(key, (F.col("occurrence") + size).alias("occurrence"), F.col("_s").alias("_s_before"))
-    windows = fired.join(before, [key, "occurrence"], "left").select(
-        key, "occurrence", (F.col("_s") - F.coalesce("_s_before", F.lit(0))).cast("long").alias("window_sum"))
+    windows = _window_sums(values.withColumnRenamed("value", "_value"), key, size, slide)
     seen = values.groupBy(key).agg(F.max("occurrence").alias("seen"))
     tail = (values.join(seen, key).where(F.col("occurrence") > F.col("seen") - (size - 1))
             .groupBy(key, "seen").agg(F.sort_array(F.collect_list(F.struct("occurrence", "value"))).alias("tail")))

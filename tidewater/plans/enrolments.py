@@ -20,11 +20,17 @@ def students_with_courses(students: DataFrame, enrolments: DataFrame) -> DataFra
 
 
 def student_course_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every student with each of their courses (NULL when none), also written as CSV."""
+    """Every student with each of their courses (NULL when none), also written as CSV.
+
+    The join runs once, into Parquet; the CSV files and the result come from there.
+    """
+    run = fresh_dir(spark, "student-courses")
     joined = students_with_courses(read_table(spark, data_dir, "students", STUDENTS),
                                    read_table(spark, data_dir, "enrolments", ENROLMENTS))
-    write_delimited(joined, f"{fresh_dir(spark, 'student-courses')}/csv", ",")
-    return joined
+    joined.write.parquet(f"{run}/rows")
+    rows = spark.read.schema(joined.schema).parquet(f"{run}/rows")
+    write_delimited(rows, f"{run}/csv", ",")
+    return rows
 
 
 STUDENT_COURSE_LEFT_JOIN_SQL = """

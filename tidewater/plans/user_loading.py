@@ -9,6 +9,8 @@ publishes a complete snapshot per micro-batch.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,9 +18,9 @@ from pyspark.sql.types import StructType
 
 from tidewater.functions.coerce import conform, record_map
 from tidewater.operators.keyed import keyed_insert, partial_upsert
-from tidewater.operators.relational import drop_copies
+from tidewater.operators.relational import drop_copies, drop_redelivered
 from tidewater.schemas import USER_CHANGES, USER_INFO
-from tidewater.sinks.batches import write_batch
+from tidewater.sinks.batches import batch_writer, fan_out, write_batch
 from tidewater.sinks.jdbc import append_table, target_schema
 from tidewater.session import fresh_dir
 from tidewater.sources.tables import read_table, stream_table, table_path
@@ -77,16 +79,40 @@ def loader_coercion_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return coercion_report(conformed(read_changes(spark, data_dir)))
 
 
+def insert_report(changes: DataFrame, users: DataFrame) -> DataFrame:
+    """One row: inserts rejected because the key existed, in ``users`` or in an earlier change, and bad cells."""
+    per_key = changes.groupBy(*KEY).agg(F.count("*").alias("n"), F.sum(F.size("bad_columns")).alias("bad"))
+    inserted = F.when(F.col("stored").isNull(), 1).otherwise(0)
+    return per_key.join(users.select(*KEY, F.lit(True).alias("stored")), KEY, "left").agg(
+        F.coalesce(F.sum(F.col("n") - inserted), F.lit(0)).alias("rejected_inserts"),
+        F.coalesce(F.sum("bad"), F.lit(0)).alias("bad_cells"))
+
+
+def apply_changes(users: DataFrame, changes: DataFrame, merge: Callable[..., DataFrame],
+                  report: DataFrame, folder: str) -> DataFrame:
+    """Merge conformed changes into ``users``; write ``report`` and the table under ``folder`` and return the table."""
+    report.write.parquet(f"{folder}/report")
+    merged = merge(users, changes.drop("bad_columns"), KEY, ORDER)
+    merged.write.parquet(f"{folder}/users")
+    return users.sparkSession.read.schema(merged.schema).parquet(f"{folder}/users")
+
+
 def user_keyed_insert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The user table after inserting all changes, where an existing key rejects the insert."""
-    changes = conformed(read_changes(spark, data_dir)).drop("bad_columns")
-    return keyed_insert(read_users(spark, data_dir), changes, KEY, ORDER)
+    """The user table after inserting all changes, where an existing key rejects the insert.
+
+    Rejected inserts and bad cells are written beside it.
+    """
+    users, changes = read_users(spark, data_dir), conformed(read_changes(spark, data_dir))
+    return apply_changes(users, changes, keyed_insert, insert_report(changes, users), fresh_dir(spark, "user-inserts"))
 
 
 def user_partial_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The user table after partial upserts: supplied, convertible fields replace stored ones."""
-    changes = conformed(read_changes(spark, data_dir)).drop("bad_columns")
-    return partial_upsert(read_users(spark, data_dir), changes, KEY, ORDER)
+    """The user table after partial upserts: supplied, convertible fields replace stored ones.
+
+    The bad cells of each column are written beside it.
+    """
+    users, changes = read_users(spark, data_dir), conformed(read_changes(spark, data_dir))
+    return apply_changes(users, changes, partial_upsert, coercion_report(changes), fresh_dir(spark, "user-upserts"))
 
 
 def user_jdbc_load_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,11 +131,12 @@ def user_jdbc_load_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def start_upsert_stream(spark: SparkSession, source: str, initial: DataFrame, snapshots: str,
                         checkpoint: str, trigger: dict | None = None,
-                        max_files_per_trigger: int | None = None) -> StreamingQuery:
+                        max_files_per_trigger: int | None = None, report: str | None = None) -> StreamingQuery:
     """Apply landing change files to the user table, publishing a snapshot per batch.
 
     Changes must land in ``seq`` order across micro-batches; within a batch
-    the order comes from ``seq``.
+    the order comes from ``seq``. With ``report``, each batch's bad cells per
+    column are written there.
     """
     changes = stream_table(spark, source, USER_CHANGES, max_files_per_trigger)
 
@@ -117,8 +144,10 @@ def start_upsert_stream(spark: SparkSession, source: str, initial: DataFrame, sn
         rows = conformed(batch).drop("bad_columns")
         return partial_upsert(previous, rows, KEY, ORDER)
 
-    return start(changes, checkpoint, batch_writer=snapshot_writer(snapshots, merge, lambda: initial),
-                 trigger=trigger)
+    writers = [snapshot_writer(snapshots, merge, lambda: initial)]
+    if report:
+        writers.append(batch_writer(report, lambda batch: coercion_report(conformed(drop_copies(batch)))))
+    return start(changes, checkpoint, batch_writer=fan_out(*writers), trigger=trigger)
 
 
 def user_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,11 +180,7 @@ def start_keyed_insert_stream(spark: SparkSession, source: str, initial: DataFra
             rows = conformed(drop_copies(batch))
             rows.persist()
             inserted = keyed_insert(previous, rows.drop("bad_columns"), KEY, ORDER)
-            new_keys = rows.select(*KEY).distinct().join(previous.select(*KEY), KEY, "left_anti").count()
-            stats = rows.agg(F.count(F.lit(1)).alias("changes"),
-                             F.coalesce(F.sum(F.size("bad_columns")), F.lit(0)).alias("bad_cells"))
-            write_batch(stats.select((F.col("changes") - F.lit(new_keys)).alias("rejected_inserts"), "bad_cells"),
-                        report, batch_id)
+            write_batch(insert_report(rows, previous), report, batch_id)
             snapshot_writer(snapshots, lambda prev, b: inserted)(batch, batch_id)
             rows.unpersist()
         finally:
@@ -170,12 +195,12 @@ def start_jdbc_load(spark: SparkSession, source: str, url: str, table: str, prop
     """Load landing changes into a database table whose columns are read from the database.
 
     Rows go out at most every ``interval`` and in JDBC batches of at most
-    ``batch_size`` rows; each micro-batch is written completely or fails.
+    ``batch_size`` rows; redelivered changes are dropped.
     Cells are fitted with the defaults policy, and each batch's bad-cell counts
     per column are written under ``report``.
     """
     target = target_schema(spark, url, table, properties)
-    changes = stream_table(spark, source, USER_CHANGES)
+    changes = drop_redelivered(stream_table(spark, source, USER_CHANGES), [ORDER])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = conformed(batch, target, "defaults")

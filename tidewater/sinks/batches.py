@@ -27,14 +27,18 @@ def committed(spark: SparkSession, root: str) -> DataFrame | None:
     """``(attempt, batch_id)`` of the committed batches under ``root``."""
     try:
         return spark.read.schema(_COMMITS).parquet(f"{root.rstrip('/')}/_commits")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
 def is_committed(spark: SparkSession, root: str, batch_id: int) -> bool:
     try:
         marker = spark.read.schema(_ATTEMPT).parquet(f"{root.rstrip('/')}/_commits/batch_id={batch_id}")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False
     return not marker.isEmpty()
 
@@ -105,7 +109,7 @@ def read_batches(spark: SparkSession, root: str, schema: StructType | None = Non
             raise FileNotFoundError(f"no rows under {root}; pass a schema to read it as empty")
         return empty
     kept = data.withColumn("batch_id", F.col("batch_id").cast("long")).join(
-        F.broadcast(commits.dropDuplicates(["batch_id", "attempt"])), ["batch_id", "attempt"], "left_semi")
+        commits.dropDuplicates(["batch_id", "attempt"]), ["batch_id", "attempt"], "left_semi")
     return kept.drop("attempt")
 
 

@@ -1,8 +1,9 @@
 """Relational tables over JDBC.
 
-Addresses and credentials are always parameters. Each write sends one
-micro-batch (or one batch DataFrame) completely or fails it; appends are at
-least once when a failed micro-batch is replayed.
+Addresses and credentials are always parameters. Spark commits each partition
+in a transaction of its own, so a failed write can leave some partitions behind,
+and replaying it appends their rows again. ``in_one_transaction`` avoids that
+for micro-batches that one connection can carry.
 """
 
 from __future__ import annotations
@@ -22,6 +23,11 @@ def target_schema(spark: SparkSession, url: str, table: str, properties: dict[st
 
 
 def append_table(df: DataFrame, url: str, table: str, properties: dict[str, str],
-                 batch_size: int = 50_000) -> None:
-    """Append all rows of ``df`` to ``table``, sent in batches of ``batch_size`` rows."""
+                 batch_size: int = 50_000, in_one_transaction: bool = False) -> None:
+    """Append all rows of ``df`` to ``table``, sent in batches of ``batch_size`` rows.
+
+    With ``in_one_transaction`` one task sends them all, and they arrive together or not at all.
+    """
+    if in_one_transaction:
+        df = df.repartition(1)
     df.write.option("batchsize", str(batch_size)).jdbc(url, table, mode="append", properties=properties)

@@ -3,10 +3,11 @@
 Plain files have no ``MERGE``, so each micro-batch writes a whole new version
 of the table into a fresh folder ``<root>/version=<batch id>/attempt=<id>``
 and then records that folder in ``<root>/_commits``. Readers take the newest
-committed version and never see a partial one. A replayed batch rebuilds its
-version is skipped; one that failed before committing writes a new attempt
-folder, so no file a reader may be scanning is ever rewritten or removed. Rewriting the table per batch suits tables that fit a cluster's scan
-budget per trigger; a larger target needs a store with native upserts.
+committed version and never see a partial one. A replayed batch that was
+committed is skipped; one that failed before committing writes a new attempt
+folder, so no file a reader may be scanning is ever rewritten or removed.
+Rewriting the table per batch suits tables that fit a cluster's scan budget per
+trigger; a larger target needs a store with native upserts.
 """
 
 from __future__ import annotations
@@ -22,14 +23,18 @@ from pyspark.sql import functions as F
 def _commits(spark: SparkSession, root: str) -> DataFrame | None:
     try:
         return spark.read.schema("path string, version long").parquet(f"{root}/_commits")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
 def _is_committed(spark: SparkSession, root: str, version: int) -> bool:
     try:
         marker = spark.read.schema("path string").parquet(f"{root}/_commits/version={version}")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False
     return not marker.isEmpty()
 

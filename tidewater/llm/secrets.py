@@ -22,6 +22,7 @@ OPAQUE = KINDS.index("opaque")
 # A key of no known form must at least mix letters and digits.
 LIVE_LOOKING = r"[0-9].*[A-Za-z]|[A-Za-z].*[0-9]"
 MAX_OWNERS = 1
+MAX_REPOSITORIES = 1
 
 SPANS = "array<struct<start:int,kind:int,end:int,value:bigint>>"
 
@@ -54,26 +55,41 @@ def _matches(text: Column, kind: int) -> Column:
     return F.when(text.rlike(pattern), F.aggregate(pieces, start, step)["spans"]).otherwise(none)
 
 
+def _holders(places: DataFrame, by: str) -> DataFrame:
+    """How many different ``by`` hold each value, every text counted once: ``value, holders``.
+
+    A text that several hold is put down to the one with most texts of that
+    value, so whoever has all of them counts as the only holder.
+    """
+    held = places.select("value", "digest", F.coalesce(by, F.lit("")).alias("holder")).distinct()
+    reach = held.groupBy("value", "holder").agg(F.count("*").alias("n"))
+    homes = held.join(reach, ["value", "holder"]).groupBy("value", "digest").agg(
+        F.max(F.struct("n", "holder"))["holder"].alias("holder"))
+    return homes.groupBy("value").agg(F.count_distinct("holder").alias("holders"))
+
+
 def ownership(candidates: DataFrame) -> DataFrame:
     """Distinct repositories and owners of each value: ``value, repositories, owners``.
 
+    Copies of one text (equal ``digest``) are one place, whoever holds them.
     Repeats within a repository are combined before the shuffle, so a value
-    copied everywhere costs one row per repository and task.
+    copied everywhere costs one row per text, repository and task.
     """
-    places = candidates.groupBy("value", "repository", "owner").agg(F.count("*").alias("n"))
-    return places.groupBy("value").agg(F.count_distinct(F.coalesce("repository", F.lit(""))).alias("repositories"),
-                                       F.count_distinct(F.coalesce("owner", F.lit(""))).alias("owners"))
+    places = stored(candidates.select("value", "digest", "repository", "owner").distinct(), "secret-places")
+    return _holders(places, "repository").withColumnRenamed("holders", "repositories") \
+        .join(_holders(places, "owner").withColumnRenamed("holders", "owners"), "value")
 
 
 def scan_secrets(docs: DataFrame, text_col: str, repository: Column, owner: Column,
-                 keep: list[str], max_owners: int = MAX_OWNERS) -> DataFrame:
-    """Credentials in every text, told apart by how many owners hold the same value.
+                 keep: list[str], max_owners: int = MAX_OWNERS, max_repositories: int = MAX_REPOSITORIES) -> DataFrame:
+    """Credentials in every text, told apart by how widely the same value is held.
 
     Returns one row per input row: the columns ``keep``, ``base`` (spans of
-    the named patterns) and ``spans`` (those and the opaque keys that no more
-    than ``max_owners`` owners hold), as arrays of ``start, kind, end, value,
-    live`` in order of position. ``live`` is false for values held by more
-    owners: such values are examples copied from place to place. Positions
+    the named patterns) and ``spans`` (those and the live opaque keys), as
+    arrays of ``start, kind, end, value, live`` in order of position. ``live``
+    is false for values in more than ``max_repositories`` repositories and of
+    more than ``max_owners`` owners: such values are examples copied from place
+    to place. Copies of one text count as one place for both. Positions
     count code points; ends are exclusive. An opaque key within a named match
     isn't reported again. Null and empty texts give empty arrays, a null
     repository or owner counts as one of its own, repeated rows are scanned
@@ -81,13 +97,14 @@ def scan_secrets(docs: DataFrame, text_col: str, repository: Column, owner: Colu
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     base = F.concat(*[_matches(text, k) for k in range(OPAQUE)])
-    found = stored(docs.select(*keep, repository.alias("repository"), owner.alias("owner"), base.alias("named"),
-                               _matches(text, OPAQUE).alias("opaque"))
+    found = stored(docs.select(*keep, repository.alias("repository"), owner.alias("owner"), F.xxhash64(text).alias("digest"),
+                               base.alias("named"), _matches(text, OPAQUE).alias("opaque"))
                    .withColumn("scan_row", F.monotonically_increasing_id()), "secret-spans")
     apart = F.filter("opaque", lambda o: ~F.exists(
         "named", lambda b: (b["start"] < o["end"]) & (o["start"] < b["end"])))
-    hits = found.select("scan_row", "repository", "owner", F.inline(F.concat("named", apart)))
-    owned = ownership(hits).select("value", (F.col("owners") <= max_owners).alias("live"))
+    hits = found.select("scan_row", "digest", "repository", "owner", F.inline(F.concat("named", apart)))
+    few = (F.col("owners") <= max_owners) | (F.col("repositories") <= max_repositories)
+    owned = ownership(hits).select("value", few.alias("live"))
     judged = hits.join(owned, "value").where((F.col("kind") != OPAQUE) | F.col("live")) \
         .groupBy("scan_row").agg(F.array_sort(F.collect_list(F.struct("start", "kind", "end", "value", "live"))).alias("all"))
     spans = F.coalesce("all", F.array().cast("array<struct<start:int,kind:int,end:int,value:bigint,live:boolean>>"))

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tidewater.operators.windows import flatten_window
 from tidewater.plans import ab_views, clickstream, hot_items, user_loading, word_counts
 from tidewater.schemas import TEXT_LINES
 from tidewater.sinks.batches import latest_per_key, read_batches
@@ -109,6 +110,27 @@ def test_arrival_windows_emit_each_window_once(spark, sf001, landing):
     assert rows(got.drop("batch_id")) == rows(want)
 
 
+@pytest.mark.parametrize("allowance, complete", [("1 second", False), ("30 days", True)])
+def test_arrival_windows_over_batches_out_of_order(spark, sf001, landing, allowance, complete):
+    src, out, ck = str(landing / "lines"), str(landing / "out"), str(landing / "ck")
+    paths = land_in_pieces(f"{sf001}/text_lines.parquet", src, 4)
+    for landed, i in enumerate([1, 0, 2, 3]):
+        os.utime(paths[i], (1_700_000_000 + landed, 1_700_000_000 + landed))
+    word_counts.start_arrival_window_counts(spark, src, "spaces", "10 seconds", out, ck, allowance=allowance,
+                                            max_files_per_trigger=1).awaitTermination()
+    word_counts.drain_window_counts(spark, ck, out)
+    got = read_batches(spark, out).drop("batch_id")
+    assert got.groupBy("window_start", "word").count().where("count > 1").count() == 0
+    late = read_batches(spark, f"{out}-late", TEXT_LINES).drop("batch_id")
+    assert (late.count() == 0) == complete
+    # What was counted and what was reported late make up the whole input.
+    missed = flatten_window(word_counts.arrival_window_counts(late, word_counts.space_tokens("value"), "10 seconds"))
+    both = got.unionByName(missed).groupBy("window_start", "window_end", "word").agg(F.sum("count"))
+    lines = spark.read.schema(TEXT_LINES).parquet(src)
+    assert rows(both) == rows(flatten_window(
+        word_counts.arrival_window_counts(lines, word_counts.space_tokens("value"), "10 seconds")))
+
+
 def test_raw_landing_restart_neither_loses_nor_duplicates(spark, sf001, landing):
     staging = land_in_pieces(f"{sf001}/ab_exposures.parquet", str(landing / "staging"), 2)
     src = str(landing / "topic")

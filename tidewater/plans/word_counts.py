@@ -21,8 +21,8 @@ from tidewater.sinks.batches import batch_writer, fan_out, latest_per_key, read_
 from tidewater.sinks.files import tuple_line, write_lines
 from tidewater.sources.files import read_lines
 from tidewater.sources.tables import read_table, stream_table, table_path
-from tidewater.streaming.runner import open_window_state, start
-from tidewater.streaming.snapshots import read_snapshot, snapshot_writer
+from tidewater.streaming.runner import start
+from tidewater.streaming.snapshots import latest_version, read_snapshot, snapshot_writer
 
 # How far the arrival clock may run behind the newest line before a window closes.
 ARRIVAL_DISORDER = "1 second"
@@ -89,33 +89,70 @@ def count_window_word_sum(spark: SparkSession, data_dir: str) -> DataFrame:
 def arrival_window_counts(lines: DataFrame, tokens: Column, size: str) -> DataFrame:
     """Token counts per tumbling window of the arrival clock ``ingest_ts``."""
     words = lines.select("ingest_ts", F.explode(tokens).alias("word"))
-    if lines.isStreaming:
-        words = words.withWatermark("ingest_ts", ARRIVAL_DISORDER)
     return words.groupBy(F.window("ingest_ts", size), "word").agg(F.count(F.lit(1)).alias("count"))
 
 
 # ---------------------------------------------------------------- streams
 
 
+def _open_windows(checkpoint: str) -> str:
+    """Where a stream keeps the counts of windows still open, and up to when windows are closed."""
+    return f"{checkpoint.rstrip('/')}/open-windows"
+
+
 def start_arrival_window_counts(spark: SparkSession, source: str, tokenizer: str, size: str, out: str,
-                                checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+                                checkpoint: str, trigger: dict | None = None, allowance: str = ARRIVAL_DISORDER,
+                                late_out: str | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Count tokens of landing lines per arrival window, emitting each window once it closes.
 
-    ``tokenizer`` is 'words' or 'spaces'.
+    ``tokenizer`` is 'words' or 'spaces'. A window closes when a line has
+    arrived that is newer than its end by ``allowance``. Lines of later
+    micro-batches whose window is closed aren't counted; they are written whole
+    to ``late_out`` (by default next to ``out``, with ``-late`` added).
     """
-    lines = stream_table(spark, source, TEXT_LINES)
+    late_out = late_out or f"{out.rstrip('/')}-late"
+    state = _open_windows(checkpoint)
     tokens = word_tokens("value") if tokenizer == "words" else space_tokens("value")
-    counts = arrival_window_counts(lines, tokens, size)
-    return start(counts, checkpoint, batch_writer=batch_writer(out, flatten_window), trigger=trigger)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            newest = batch.agg((F.max("ingest_ts") - F.lit(allowance).cast("interval")).alias("t")) \
+                .select(F.unix_micros("t")).first()[0]
+            if newest is None:
+                return
+            previous = read_snapshot(batch.sparkSession, state, before=batch_id)
+            closed = None if previous is None else previous.agg(F.max("closed")).first()[0]
+            now_closed = newest if closed is None else max(newest, closed)
+            counts = arrival_window_counts(batch, tokens, size)
+            if closed is not None:
+                end = F.unix_micros(F.window("ingest_ts", size)["end"])
+                placed = batch.withColumn("window_end", end)
+                write_batch(placed.where(F.col("window_end") <= closed).drop("window_end"), late_out, batch_id)
+                counts = counts.where(F.unix_micros("window.end") > closed).unionByName(
+                    previous.where("window IS NOT NULL").drop("closed")).groupBy("window", "word").agg(F.sum("count").alias("count"))
+            counts.persist()
+            try:
+                over = F.unix_micros("window.end") <= now_closed
+                write_batch(flatten_window(counts.where(over)), out, batch_id)
+                # One row without a window keeps the time.
+                clock = batch.sparkSession.range(1).select(F.lit(now_closed).cast("long").alias("closed"))
+                still_open = counts.where(~over).unionByName(clock, allowMissingColumns=True)
+                snapshot_writer(state, lambda prev, b: still_open)(batch, batch_id)
+            finally:
+                counts.unpersist()
+        finally:
+            batch.unpersist()
+
+    return start(stream_table(spark, source, TEXT_LINES, max_files_per_trigger), checkpoint, batch_writer=write, trigger=trigger)
 
 
 def drain_window_counts(spark: SparkSession, checkpoint: str, out: str) -> None:
     """Emit the windows still open when the input has ended."""
-    state = open_window_state(spark, checkpoint)
-    value = [c for c in state.columns if c not in ("window", "word")][0]
-    remaining = state.select("window", "word", F.col(value).cast("long").alias("count"))
-    meta = spark.read.format("state-metadata").load(checkpoint)
-    write_batch(flatten_window(remaining), out, int(meta.agg(F.max("maxBatchId")).first()[0]) + 1)
+    state = _open_windows(checkpoint)
+    remaining = read_snapshot(spark, state)
+    if remaining is not None:
+        write_batch(flatten_window(remaining.where("window IS NOT NULL").drop("closed")), out, latest_version(spark, state) + 1)
 
 
 def _replay_windows(spark: SparkSession, data_dir: str, tokenizer: str, size: str, name: str) -> DataFrame:

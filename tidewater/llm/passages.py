@@ -21,7 +21,7 @@ from pyspark.sql.types import (ArrayType, BinaryType, BooleanType, IntegerType,
                                StructType)
 
 from tidewater.llm.suffixes import suffix_array
-from tidewater.llm.tables import documents, stored
+from tidewater.llm.tables import documents, has_row_keys, stored, with_row_keys
 
 LENGTH = 100
 ANCHOR = 32
@@ -293,17 +293,14 @@ def without_repeats(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     Strings are judged on the input, and matches never run from one text into
     the next. ``kept`` holds the remaining bytes, ``n_spans`` counts the
     unbroken runs removed. Null counts as empty and a null id as the smallest.
-    Where an id is repeated, its smallest text counts and one row is returned.
-    An empty table gives an empty result.
+    Every input row gives one row; those that share an id count in the order
+    they are read. An empty table gives an empty result.
     """
-    smallest = -(1 << 63)
-    texts = docs.select(F.coalesce(F.col(id_col), F.lit(smallest)).alias("id"),
-                        F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
-    if not texts.groupBy("id").agg(F.count("*").alias("n")).where("n > 1").isEmpty():
-        texts = stored(texts.groupBy("id").agg(F.min("text").alias("text")), "texts-by-id")
+    texts = docs.select(F.col(id_col).alias("given_id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
+    texts = texts.withColumn("id", F.col("given_id")) if has_row_keys(texts, "given_id") else with_row_keys(texts, "given_id", "id")
     spans = stored(repeated_spans(texts), "repeated-spans")
     return texts.join(spans, "id", "left").withColumn("cut", _cut("text", "spans")).select(
-        F.nullif(F.col("id"), F.lit(smallest)).alias(id_col), F.octet_length("text").cast("long").alias("n_bytes"), "cut.*")
+        F.col("given_id").alias(id_col), F.octet_length("text").cast("long").alias("n_bytes"), "cut.*")
 
 
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,3 +48,19 @@ def in_total_order(df: DataFrame, order: list[str], size: str | None = None) ->
     if size:
         out = out.withColumn("size_before", F.col("total_before") + F.col("running") - F.col(size))
     return out.drop("range_id", "position", "running", "rows_before", "total_before")
+
+
+def has_row_keys(df: DataFrame, id_col: str) -> bool:
+    """Whether ``id_col`` tells all rows apart: no id is null or repeated."""
+    return df.groupBy(id_col).agg(F.count("*").alias("n")).where((F.col("n") > 1) | F.col(id_col).isNull()).isEmpty()
+
+
+def with_row_keys(df: DataFrame, id_col: str, key: str) -> DataFrame:
+    """Add ``key``, a number of each row's own in the order of ``id_col``.
+
+    Null ids come first. Rows that share an id follow each other in the order they are read.
+    """
+    rows = stored(df.withColumn("read_row", F.monotonically_increasing_id()), "rows-read")
+    order = in_total_order(rows.select(id_col, "read_row"), [id_col, "read_row"]).select(
+        "read_row", F.col("row_index").cast("long").alias(key))
+    return stored(rows.join(order, "read_row").drop("read_row"), "rows-with-keys")

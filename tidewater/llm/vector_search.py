@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.tables import stored
+from tidewater.llm.tables import has_row_keys, stored, with_row_keys
 
 TREE_ROWS = 8192
 PAGE_ROWS = 96
@@ -173,11 +173,19 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int) -> DataFram
 
     ``vectors`` has ``id`` and ``vector`` (whole numbers); rows where
     ``is_query`` holds are searched for among all rows but their own. Ties go to
-    the smaller id. Where an id is repeated, its smallest vector counts.
+    the smaller id, a null id being the smallest. Rows that share an id are
+    searched for and found each for themselves, ties in the order they are read.
     Shorter vectors are taken to end in zeros. An empty table gives an empty
     result.
     """
-    points = stored(vectors.groupBy("id").agg(F.min("vector").alias("vector")), "vectors")
+    if not has_row_keys(vectors, "id"):
+        rows = with_row_keys(vectors.withColumn("asked", F.coalesce(is_query, F.lit(False))), "id", "row_key")
+        found = top_inner_products(rows.select(F.col("row_key").alias("id"), "vector", "asked"), F.col("asked"), k)
+        names = rows.select(F.col("id").alias("name"), "row_key")
+        return found.join(names.withColumnsRenamed({"name": "query_name", "row_key": "query_id"}), "query_id") \
+            .join(names.withColumnRenamed("row_key", "id"), "id") \
+            .select(F.col("query_name").alias("query_id"), "rank", F.col("name").alias("id"), "score")
+    points = stored(vectors, "vectors")
     trees = max(1, ceil(points.count() / TREE_ROWS))
     forest = stored(points.groupBy(F.pmod(F.xxhash64("id"), F.lit(trees)).alias("tree"))
                     .applyInArrow(_tree_of, TREE), "metric-trees")

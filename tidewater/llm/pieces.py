@@ -23,13 +23,13 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
-from pyspark.sql.types import ArrayType, IntegerType, StringType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructField, StructType
 
 from tidewater.llm.tables import documents
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
-UNITS_REMEMBERED = 1 << 20
+UNITS_REMEMBERED = 1 << 18
 PAIR_BITS = 21
 LONG_UNIT = 64
 SIEVE_BITS = 20
@@ -322,25 +322,23 @@ def _in_parts(texts: pa.Array):
 
 
 def encode(text: Column, model: PieceModel) -> Column:
-    """Piece ids of each text; null counts as empty and has none."""
+    """Piece ids of each text, and whether decoding them gives the text back: ``struct<ids, exact>``.
 
-    @arrow_udf(ArrayType(IntegerType()))
-    def ids(texts: pa.Array) -> pa.Array:
-        found = list(chain.from_iterable(map(model.encode, _in_parts(texts))))
-        ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-        return pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *found]))
-
-    return ids(F.coalesce(text, F.lit("")))
-
-
-def decode(ids: Column, model: PieceModel) -> Column:
-    """Text of each list of piece ids."""
+    Both come from one function, so that a text is encoded once. Null counts as empty and has no ids.
+    """
 
-    @arrow_udf(StringType())
-    def text(lists: pa.Array) -> pa.Array:
-        return pa.array([model.decode(x.values.to_pylist()) for x in lists], pa.string())
+    @arrow_udf(StructType([StructField("ids", ArrayType(IntegerType())), StructField("exact", BooleanType())]))
+    def checked(texts: pa.Array) -> pa.Array:
+        found, exact = [], []
+        for part in _in_parts(texts):
+            ids = model.encode(part)
+            found += ids
+            exact += [model.decode(i.tolist()) == t for i, t in zip(ids, part)]
+        ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+        lists = pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *found]))
+        return pa.StructArray.from_arrays([lists, pa.array(exact, pa.bool_())], ["ids", "exact"])
 
-    return text(ids)
+    return checked(F.coalesce(text, F.lit("")))
 
 
 def default_model(path: str | None = None) -> PieceModel:
@@ -356,9 +354,8 @@ def encoded(docs: DataFrame, id_col: str, text_col: str, model: PieceModel) -> D
     space. Null and empty texts have no ids; an empty table gives an empty
     result.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    out = docs.select(F.col(id_col), text.alias("text")).withColumn("ids", encode(F.col("text"), model))
-    return out.select(id_col, "ids", F.size("ids").alias("n_ids"), (decode(F.col("ids"), model) == F.col("text")).alias("exact"))
+    out = docs.select(F.col(id_col), encode(F.col(text_col), model).alias("found"))
+    return out.select(id_col, "found.ids", F.size("found.ids").alias("n_ids"), "found.exact")
 
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ TRAINING_ROWS = 16384
 EPOCHS = 3
 # Step size, its smoothing, and the L1 and L2 penalties.
 ALPHA, BETA, L1, L2 = 3.0, 1.0, 5.0, 0.0
-WORDS_REMEMBERED = 1 << 20
+WORDS_REMEMBERED = 1 << 16
 # Odd 64-bit constants, one for each place in a feature.
 _WORD, _FIRST, _SECOND, _SKIP_FIRST, _SKIP_SECOND = (
     np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidewater.llm.tables import documents, stored
@@ -23,6 +23,8 @@ OPAQUE = KINDS.index("opaque")
 LIVE_LOOKING = r"[0-9].*[A-Za-z]|[A-Za-z].*[0-9]"
 MAX_OWNERS = 1
 MAX_REPOSITORIES = 1
+# Matches of one text whose positions are worked out together.
+BLOCK = 256
 
 SPANS = "array<struct<start:int,kind:int,end:int,value:bigint>>"
 
@@ -31,7 +33,9 @@ def _matches(text: Column, kind: int) -> Column:
     """Spans of the leftmost, non-overlapping matches whose value is long enough.
 
     ``split`` gives the text between matches and ``regexp_extract_all`` the
-    matches; running lengths turn both into positions, in code points.
+    matches; running lengths turn both into positions, in code points. Lengths
+    run within blocks of matches and then over the blocks: an array that grows
+    is copied at every step, so one as long as all matches would cost their square.
     """
     _, pattern, group, least = PATTERNS[kind]
     none = F.array().cast(SPANS)
@@ -40,19 +44,51 @@ def _matches(text: Column, kind: int) -> Column:
     pieces = F.arrays_zip(whole.alias("whole"), value.alias("value"),
                           F.slice(F.split(text, pattern, -1), 1, F.size(whole)).alias("gap"))
 
-    def step(seen: Column, piece: Column) -> Column:
-        begin = seen["at"] + F.length(piece["gap"])
-        end = begin + F.length(piece["whole"])
+    def judged(piece: Column) -> Column:
         keep = F.length(piece["value"]) >= least
         if kind == OPAQUE:
             keep = keep & piece["value"].rlike(LIVE_LOOKING)
-        span = F.array(F.struct(begin.alias("start"), F.lit(kind).alias("kind"), end.alias("end"),
-                                F.xxhash64(piece["value"]).alias("value"))).cast(SPANS)
-        return F.struct(end.alias("at"), F.when(keep, F.concat(seen["spans"], span))
+        return F.struct(F.length(piece["gap"]).alias("gap"), F.length(piece["whole"]).alias("length"), keep.alias("keep"),
+                        F.xxhash64(piece["value"]).alias("value"))
+
+    def step(seen: Column, piece: Column) -> Column:
+        begin = seen["at"] + piece["gap"]
+        end = begin + piece["length"]
+        span = F.array(F.struct(begin.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), piece["value"])).cast(SPANS)
+        return F.struct(end.alias("at"), F.when(piece["keep"], F.concat(seen["spans"], span))
                         .otherwise(seen["spans"]).alias("spans"))
 
+    def shifted(span: Column, by: Column) -> Column:
+        return F.struct((span["start"] + by).alias("start"), span["kind"], (span["end"] + by).alias("end"), span["value"])
+
+    def chain(seen: Column, block: Column) -> Column:
+        moved = F.array(F.transform(block["spans"], lambda s: shifted(s, seen["at"]))).cast(f"array<{SPANS}>")
+        return F.struct((seen["at"] + block["at"]).alias("at"), F.concat(seen["spans"], moved).alias("spans"))
+
     start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    return F.when(text.rlike(pattern), F.aggregate(pieces, start, step)["spans"]).otherwise(none)
+    # One array of narrow pieces, evaluated once, is cut into blocks.
+    blocks = F.transform(F.array(F.transform(pieces, judged)), lambda all_: F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(all_) - 1) / BLOCK).cast("int")),
+        lambda k: F.aggregate(F.slice(all_, k * BLOCK + 1, F.lit(BLOCK)), start, step)))[0]
+    spans = F.aggregate(blocks, F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPANS}>").alias("spans")), chain)["spans"]
+    return F.when(text.rlike(pattern), F.flatten(spans)).otherwise(none)
+
+
+def _apart_from_named(hits: DataFrame) -> DataFrame:
+    """``hits`` without the opaque keys that touch a named match of their text.
+
+    A named match that starts no later touches a key if it ends after the key's
+    start, a later one if it starts before the key's end. Both are running
+    extremes over a text's matches in order.
+    """
+    def so_far(order: Column) -> WindowSpec:
+        return Window.partitionBy("scan_row").orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+
+    named = F.col("kind") != OPAQUE
+    reach = F.max(F.when(named, F.col("end"))).over(so_far(F.asc("start")))
+    ahead = F.min(F.when(named, F.col("start"))).over(so_far(F.desc("start")))
+    touched = F.coalesce(reach > F.col("start"), F.lit(False)) | F.coalesce(ahead < F.col("end"), F.lit(False))
+    return hits.withColumn("touched", touched).where(named | ~F.col("touched")).drop("touched")
 
 
 def _holders(places: DataFrame, by: str) -> DataFrame:
@@ -97,19 +133,17 @@ def scan_secrets(docs: DataFrame, text_col: str, repository: Column, owner: Colu
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     base = F.concat(*[_matches(text, k) for k in range(OPAQUE)])
-    found = stored(docs.select(*keep, repository.alias("repository"), owner.alias("owner"), F.xxhash64(text).alias("digest"),
-                               base.alias("named"), _matches(text, OPAQUE).alias("opaque"))
+    found = stored(docs.select(F.struct(*keep).alias("row"), repository.alias("repository"), owner.alias("owner"),
+                               F.xxhash64(text).alias("digest"), F.concat(base, _matches(text, OPAQUE)).alias("found"))
                    .withColumn("scan_row", F.monotonically_increasing_id()), "secret-spans")
-    apart = F.filter("opaque", lambda o: ~F.exists(
-        "named", lambda b: (b["start"] < o["end"]) & (o["start"] < b["end"])))
-    hits = found.select("scan_row", "digest", "repository", "owner", F.inline(F.concat("named", apart)))
+    hits = stored(_apart_from_named(found.select("scan_row", "digest", "repository", "owner", F.inline("found"))), "secret-hits")
     few = (F.col("owners") <= max_owners) | (F.col("repositories") <= max_repositories)
     owned = ownership(hits).select("value", few.alias("live"))
     judged = hits.join(owned, "value").where((F.col("kind") != OPAQUE) | F.col("live")) \
         .groupBy("scan_row").agg(F.array_sort(F.collect_list(F.struct("start", "kind", "end", "value", "live"))).alias("all"))
     spans = F.coalesce("all", F.array().cast("array<struct<start:int,kind:int,end:int,value:bigint,live:boolean>>"))
     return found.join(judged, "scan_row", "left").select(
-        *keep, F.filter(spans, lambda s: s["kind"] != OPAQUE).alias("base"), spans.alias("spans"))
+        "row.*", F.filter(spans, lambda s: s["kind"] != OPAQUE).alias("base"), spans.alias("spans"))
 
 
 def _listed(spans: Column) -> Column:

@@ -100,8 +100,9 @@ def exact_groups(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         "id", F.transform(_chunks(F.col("text")), lambda c: _identifier(c, seed)).alias("recipe"),
         F.sha2(F.col("text").cast("binary"), 256).alias("text_sha256"),
         F.monotonically_increasing_id().alias("line")), "chunk-recipes")
-    groups = listed.groupBy("recipe").agg(F.max(F.struct("id", "line")).alias("last"),
-                                          F.count("*").alias("group_size"))
+    # Read from files, so that adaptive execution may split the join of a text with very many copies.
+    groups = stored(listed.groupBy("recipe").agg(F.max(F.struct("id", "line")).alias("last"),
+                                                 F.count("*").alias("group_size")), "recipe-groups")
     return listed.join(groups, "recipe").select(
         F.col("id").alias(id_col), F.col("last.id").alias("keep_id"), "group_size",
         (F.col("line") == F.col("last.line")).alias("kept"), "text_sha256")

@@ -161,7 +161,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str, text_col: str, width: in
     roots = connected_components(close_links(distinct.select("print"), max_bits)).withColumnRenamed("u", "print")
     grouped = distinct.join(roots, "print", "left").withColumn("root", F.coalesce("root", "print"))
     component = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    answers = grouped.join(component, "root").select("print", "component_id")
+    # Read from files, so that adaptive execution may split the join of a very common fingerprint.
+    answers = stored(grouped.join(component, "root").select("print", "component_id"), "fingerprint-groups")
     return marked.join(answers, "print").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 

@@ -24,7 +24,7 @@ from tidewater.llm.tables import documents, stored
 TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 TOP = 20
-PART_ROWS = 16384
+PART_ROWS = 8192
 QUERY_BLOCK = 256
 # Places read from every list before the bound is worked out for the first time; doubled each time.
 FIRST_DEPTH = 16

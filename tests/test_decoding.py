@@ -98,6 +98,18 @@ def test_news_events(spark):
                        12: "content is not an object", 13: "time is not an integer"}
 
 
+def test_news_events_with_more_than_one_nested_value(spark):
+    # Messages made up for the test: text after the object inside a JSON string, and a time with a line break.
+    good = '{"event":"E","time":5,"properties":{}}'
+    props = '{"event":"E","properties":"{}{}"}'
+    values = [json.dumps({"content": c}) for c in (good, good + " trailing", good + good, props, good.replace("5", '"5\\n"'))]
+    df = spark.createDataFrame(list(enumerate(values)), "offset long, value string")
+    rows, bad = split_on_error(with_news_event(df), "_d", ["offset"], ["epoch_ms"], ["offset"])
+    assert [tuple(r) for r in rows.collect()] == [(0, 5)]
+    assert {r.offset: r.reason for r in bad.collect()} == {
+        1: "content is not an object", 2: "content is not an object", 3: "properties is not an object", 4: "time is not an integer"}
+
+
 def test_timed_lines(spark):
     # Socket lines made up for the test, with the malformed shapes the feed produces.
     lines = [(1, "1000 kalo"), (2, "2000  two"), (3, "3000"), (4, ""), (5, "t1763 word"),

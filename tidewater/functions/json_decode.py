@@ -76,18 +76,18 @@ def with_news_event(df: DataFrame, value: str = "value", out: str = "_d") -> Dat
                                                   _text_fields("time", "event", "properties"), _OPTS))
               .withColumn("_props", F.from_json(F.col("_content.properties"), _text_fields("userId"), _OPTS)))
 
-    def is_object(c: str) -> Column:
-        return F.col(c).isNotNull() & F.col(f"{c}.{_CORRUPT}").isNull()
+    def is_object(c: str, text: str) -> Column:
+        return F.col(c).isNotNull() & F.col(f"{c}.{_CORRUPT}").isNull() & _is_one_value(F.col(text))
 
     time_text = F.col("_content.time")
-    time_ms = F.when(time_text.rlike(r"^-?[0-9]+$"), time_text.try_cast("bigint"))
+    time_ms = F.when(time_text.rlike(r"\A-?[0-9]+\z"), time_text.try_cast("bigint"))
     error = (F.when(F.col(value).isNull(), F.lit("null value"))
-             .when(~is_object("_outer") | ~_is_one_value(F.col(value)), F.lit("unparseable"))
+             .when(~is_object("_outer", value), F.lit("unparseable"))
              .when(F.col("_outer.content").isNull(), F.lit("no content"))
-             .when(~is_object("_content"), F.lit("content is not an object"))
+             .when(~is_object("_content", "_outer.content"), F.lit("content is not an object"))
              .when(F.col("_content.event").isNull(), F.lit("no event"))
              .when(F.col("_content.properties").isNull(), F.lit("no properties"))
-             .when(~is_object("_props"), F.lit("properties is not an object"))
+             .when(~is_object("_props", "_content.properties"), F.lit("properties is not an object"))
              .when(time_text.isNotNull() & time_ms.isNull(), F.lit("time is not an integer")))
     decoded = F.struct(F.col("_props.userId").alias("userid"), F.col("_content.event").alias("event"),
                        F.coalesce(time_ms, F.lit(1).cast("bigint")).alias("epoch_ms"), error.alias("error"))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same_rows, duck
-from tidewater.plans import (ab_views, clickstream, enrolments, hot_items, tallies, timed_words,
+from tidewater.plans import (ab_views, clickstream, enrolments, hot_items, item_journeys, tallies, timed_words,
                              user_loading, word_counts)
 
 CASES = [
@@ -52,6 +52,13 @@ CASES = [
     (word_counts.arrival_window_word_count, word_counts.ARRIVAL_WINDOW_WORD_COUNT_SQL),
     (word_counts.count_window_word_sum, word_counts.COUNT_WINDOW_WORD_SUM_SQL),
     (word_counts.arrival_second_word_count, word_counts.ARRIVAL_SECOND_WORD_COUNT_SQL),
+    (hot_items.hot_items_ascending_stream, hot_items.HOT_ITEMS_ASCENDING_STREAM_SQL),
+    (user_loading.user_version_history, user_loading.USER_VERSION_HISTORY_SQL),
+    (clickstream.clickstream_user_sessions, clickstream.CLICKSTREAM_USER_SESSIONS_SQL),
+    (clickstream.clickstream_hourly_archive, clickstream.CLICKSTREAM_HOURLY_ARCHIVE_SQL),
+    (item_journeys.viewed_next_items, item_journeys.VIEWED_NEXT_ITEMS_SQL),
+    (item_journeys.item_purchase_conversion, item_journeys.ITEM_PURCHASE_CONVERSION_SQL),
+    (ab_views.experiment_layer_collisions, ab_views.EXPERIMENT_LAYER_COLLISIONS_SQL),
 ]
 
 

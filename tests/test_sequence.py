@@ -91,3 +91,21 @@ def test_late_lines_against_sequential_watermark(spark):
         want = latest is not None and end <= latest - 10_000 + 1
         assert got[line_id] == want, line_id
         latest = ms if latest is None else max(latest, ms)
+
+
+def test_short_chunks_change_nothing(spark, sf001):
+    """Sessions, next views and histories that cross many chunks equal the statements over whole tables."""
+    from tests.oracle import assert_same_rows, duck
+    from tidewater.operators.sequence import gap_sessions, successor_pairs, value_history
+    con = duck(sf001)
+    events = spark.createDataFrame([(u, t) for u in "ab" for t in (0, 5, 5, 15, 26, 27, 90, 101)], "u string, t long")
+    sessions = gap_sessions(events, "u", "t", 10, F.floor(F.col("t") / 7))
+    assert sorted(map(tuple, sessions.where("u = 'a'").collect())) == [("a", 0, 15, 4), ("a", 26, 27, 2), ("a", 90, 90, 1), ("a", 101, 101, 1)]
+    views = spark.read.parquet(f"{sf001}/user_behavior.parquet").where("behavior = 'pv'")
+    pairs = successor_pairs(views, "user_id", "epoch_s", "item_id", F.floor(F.col("epoch_s") / 100))
+    assert_same_rows(pairs, con, """SELECT * FROM (SELECT item_id, lead(item_id) OVER (PARTITION BY user_id ORDER BY epoch_s, item_id) AS n
+                                    FROM user_behavior WHERE behavior = 'pv') WHERE n IS NOT NULL""")
+    changes = spark.createDataFrame([("a", None, "x", None), ("a", 1, "x", None), ("a", 2, None, 3), ("a", 3, "y", 3), ("b", 9, None, None)],
+                                    "k string, s long, name string, age int")
+    history = value_history(changes, "k", "s", ["name", "age"], F.floor(F.col("s") / 2))
+    assert {tuple(r) for r in history.collect()} == {("a", None, "x", None), ("a", 2, "x", 3), ("a", 3, "y", 3), ("b", 9, None, None)}

@@ -12,7 +12,8 @@ from tidewater.operators.windows import flatten_window
 from tidewater.plans import ab_views, clickstream, hot_items, user_loading, word_counts
 from tidewater.schemas import TEXT_LINES
 from tidewater.sinks.batches import latest_per_key, read_batches
-from tidewater.streaming.snapshots import read_snapshot
+from tidewater.streaming.snapshots import latest_commit, read_snapshot, snapshot_writer
+from tests.oracle import assert_same_rows, duck
 
 
 def land_in_pieces(src_file, folder, pieces):
@@ -244,3 +245,56 @@ def test_upsert_stream_reports_bad_cells(spark, sf001, landing):
     user_loading.start_upsert_stream(spark, src, user_loading.read_users(spark, sf001), str(landing / "snaps"),
                                      str(landing / "ck"), report=report).awaitTermination()
     assert rows(read_batches(spark, report).drop("batch_id")) == rows(user_loading.loader_coercion_report(spark, sf001))
+
+
+def test_ascending_hot_items_whatever_the_batches(spark, sf001, landing):
+    """Cut in order of arrival, with a stop in between, the feed gives the rows of the statement."""
+    table = pq.read_table(f"{sf001}/behavior_feed.parquet").sort_by([("ingest_ts", "ascending"), ("arrival_id", "ascending")])
+    pq.write_table(table, str(landing / "feed.parquet"))
+    parts = land_in_pieces(str(landing / "feed.parquet"), str(landing / "staging"), 5)
+    src, out, state, ck = (str(landing / name) for name in ("src", "ranking", "state", "ck"))
+    os.makedirs(src)
+    for some in (parts[:3], parts[3:]):
+        for p in some:
+            os.rename(p, os.path.join(src, os.path.basename(p)))
+        hot_items.start_ascending_hot_items(spark, src, out, state, ck, max_files_per_trigger=1).awaitTermination()
+    hot_items.drain_ascending_hot_items(spark, state, out)
+    assert_same_rows(read_batches(spark, out).drop("batch_id"), duck(sf001), hot_items.HOT_ITEMS_ASCENDING_STREAM_SQL)
+
+
+def test_hourly_archive_across_restart_and_session_zone(spark, sf001, landing):
+    parts = land_in_pieces(f"{sf001}/news_messages.parquet", str(landing / "staging"), 3)
+    src, events, bad, ck = (str(landing / name) for name in ("src", "events", "bad", "ck"))
+    os.makedirs(src)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        for some in (parts[:2], parts[2:]):
+            for p in some:
+                os.rename(p, os.path.join(src, os.path.basename(p)))
+            clickstream.start_hourly_archive(spark, src, events, bad, ck, max_files_per_trigger=1).awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    archived = read_batches(spark, events).select(F.col("bucket").cast("string"), "offset", *clickstream.EVENT_COLUMNS)
+    assert_same_rows(archived, duck(sf001), clickstream.CLICKSTREAM_HOURLY_ARCHIVE_SQL)
+    reasons = rows(clickstream.news_quarantine(spark, sf001).select("offset", "reason"))
+    assert rows(read_batches(spark, bad).select("offset", "reason")) == reasons and reasons
+
+
+def test_keyed_table_rewrites_touched_parts_only(spark, landing):
+    root = str(landing / "table")
+    users = spark.range(100).select(F.col("id").cast("string").alias("userid"), F.lit(0).alias("n"))
+
+    def merge(previous, batch):
+        return previous.join(batch.select("userid"), "userid", "left_anti").unionByName(batch)
+
+    write = snapshot_writer(root, merge, lambda: users, ["userid"], 8)
+    one = spark.createDataFrame([("7", 1)], "userid string, n int")
+    write(one, 0)
+    first = latest_commit(spark, root)[1]
+    write(one.withColumn("n", F.lit(2)), 70)
+    write(one.withColumn("n", F.lit(3)), 70)
+    version, second = latest_commit(spark, root, before=200)
+    assert version == 70 and len(first) == 8 and sum(first[p] != second[p] for p in first) == 1
+    assert latest_commit(spark, root, before=70)[0] == 0 and latest_commit(spark, root, before=0) is None
+    assert rows(read_snapshot(spark, root)) == Counter({(str(k), 2 if k == 7 else 0): 1 for k in range(100)})

@@ -188,3 +188,47 @@ def count_window_continue(rows: DataFrame, key: str, value: Column | str, order:
     tail = (values.join(seen, key).where(F.col("occurrence") > F.col("seen") - (size - 1))
             .groupBy(key, "seen").agg(F.sort_array(F.collect_list(F.struct("occurrence", "value"))).alias("tail")))
     return windows, tail.select(key, "seen", "tail")
+
+
+def gap_sessions(df: DataFrame, key: str, time: str, gap: int, chunk: Column, count_col: str = "event_count") -> DataFrame:
+    """Sessions of each key: a row more than ``gap`` after the one before it opens a new one.
+
+    Returns ``key``, ``start`` and ``end`` (times of the first and last row) and
+    ``count_col``. Rows may come in any order. A key with very many rows is cut
+    into chunks of time; a session may run across any number of them. Keys must
+    not be NULL.
+    """
+    moments = df.groupBy(key, time).agg(F.count(F.lit(1)).alias("_n"))
+    before = prefix_aggregates(moments, [key], [time], chunk, {"_before": ("max", time)}, null_keys=False)
+    opens = F.when(F.col("_before").isNull() | (F.col(time) - F.col("_before") > gap), 1).otherwise(0)
+    numbered = prefix_aggregates(before.withColumn("_opens", opens), [key], [time], chunk, {"_session": ("sum", "_opens")},
+                                 inclusive=True, null_keys=False)
+    return numbered.groupBy(key, "_session").agg(
+        F.min(time).alias("start"), F.max(time).alias("end"), F.sum("_n").alias(count_col)).drop("_session")
+
+
+def successor_pairs(df: DataFrame, key: str, time: str, item: str, chunk: Column) -> DataFrame:
+    """Each row's ``item`` with that of the very next row of its key: columns ``item`` and ``next_item``.
+
+    Rows follow each other by ``time``, then ``item``. The last row of a key gives no
+    pair. The row before is the greatest earlier one, so chunks of a busy key
+    need no neighbours in the same task. Keys must not be NULL.
+    """
+    p = prefix_aggregates(df, [key], [time, item], chunk, {"_last": ("max", F.struct(time, item))}, null_keys=False)
+    return p.where(F.col("_last").isNotNull()).select(F.col(f"_last.{item}").alias("item"), F.col(item).alias("next_item"))
+
+
+def value_history(df: DataFrame, key: str, order: str, values: Sequence[str], chunk: Column) -> DataFrame:
+    """Rows that change the state of their key, with the state after them.
+
+    A row supplies the values that aren't NULL; the others stay as they were. Its
+    key's first row always counts as a change. Returns ``key``, ``order`` and the
+    ``values`` in force from that row on. A NULL ``order`` comes first. Keys must
+    not be NULL.
+    """
+    supplied = {f"_b_{v}": ("max", F.when(F.col(v).isNotNull(), F.struct(F.col(order).alias("o"), F.col(v).alias("v"))))
+                for v in values}
+    p = prefix_aggregates(df, [key], [order], chunk, {**supplied, "_earlier": ("count", F.lit(1))}, null_keys=False)
+    after = {v: F.coalesce(F.col(v), F.col(f"_b_{v}.v")) for v in values}
+    changed = reduce(lambda a, b: a | b, [~after[v].eqNullSafe(F.col(f"_b_{v}.v")) for v in values])
+    return p.where((F.col("_earlier") == 0) | changed).select(key, order, *[after[v].alias(v) for v in values])

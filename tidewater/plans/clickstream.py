@@ -16,11 +16,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.functions.json_decode import with_news_event
 from tidewater.functions.text import join_fields
+from tidewater.functions.time import hour_bucket
 from tidewater.operators.relational import count_non_null, drop_copies, drop_redelivered, max_and_count, split_on_error
-from tidewater.operators.sequence import CHUNK_ROWS, retract_changelog
+from tidewater.operators.sequence import CHUNK_ROWS, gap_sessions, retract_changelog
 from tidewater.operators.windows import bucket_start, millis_to_timestamps
 from tidewater.plans.ab_views import start_raw_landing
-from tidewater.schemas import NEWS_MESSAGES
+from tidewater.schemas import ARCHIVED_EVENTS, NEWS_MESSAGES
 from tidewater.session import ensure_utc, fresh_dir
 from tidewater.sinks.batches import batch_writer, fan_out, latest_per_key, read_batches, write_batch
 from tidewater.sinks.files import delimited_batch_writer, read_delimited_batches
@@ -34,6 +35,8 @@ CLICK = "AppClick"
 MISSING_TIME = 1
 # Tumbling event-time windows of the per-event time sums, in milliseconds.
 TIME_SUM_WINDOW_MS = 20_000
+# Clock by whose hours events are archived.
+ARCHIVE_ZONE = "+05:00"
 
 Decoded = namedtuple("Decoded", ["rows", "quarantine"])
 EVENT_COLUMNS = ["userid", "event", "epoch_ms"]
@@ -81,6 +84,21 @@ def valid_clicks(events: DataFrame) -> DataFrame:
     return with_user(events).where((F.col("epoch_ms") != MISSING_TIME) & (F.col("event") == CLICK))
 
 
+# ---------------------------------------------------------------- sessions
+
+# A user's visit ends when nothing comes for longer than this.
+SESSION_GAP_MS = 1_800_000
+# Time that one task looks at for one user.
+SESSION_CHUNK_MS = 6 * 3_600_000
+
+
+def clickstream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's visits, with their first and last event time and number of events."""
+    events = with_user(decoded_events(read_news(spark, data_dir))).where(F.col("epoch_ms") != MISSING_TIME)
+    sessions = gap_sessions(events, "userid", "epoch_ms", SESSION_GAP_MS, F.floor(F.col("epoch_ms") / SESSION_CHUNK_MS))
+    return sessions.select("userid", F.col("start").alias("start_ms"), F.col("end").alias("end_ms"), "event_count")
+
+
 # ---------------------------------------------------------------- batch statistics
 
 
@@ -117,11 +135,6 @@ def stat_lines(changes: DataFrame) -> DataFrame:
                           join_fields("max_userid", "event", "event_count").alias("line"), "seq", "is_add")
 
 
-def hourly_stat_lines(events: DataFrame) -> DataFrame:
-    """Each statistics change as a text line with the arrival hour of its message."""
-    return stat_lines(stats_changelog(events, carry=("ingest_ts",)))
-
-
 def start_stats_changelog_stream(spark: SparkSession, source: str, changes_out: str, lines_out: str,
                                  state: str, checkpoint: str, trigger: dict | None = None,
                                  max_files_per_trigger: int | None = None) -> StreamingQuery:
@@ -240,6 +253,33 @@ def clickstream_clean_export(spark: SparkSession, data_dir: str) -> DataFrame:
         *EVENT_COLUMNS)
 
 
+def start_hourly_archive(spark: SparkSession, source: str, archive: str, quarantine: str, checkpoint: str,
+                         zone: str = ARCHIVE_ZONE, trigger: dict | None = None,
+                         max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Archive decoded events as Parquet, one folder per arrival hour on the clock of ``zone``.
+
+    Messages that do not decode go to ``quarantine``. Every batch is written once
+    to each (see ``sinks.batches``), so a restart neither loses nor repeats any.
+    """
+    messages = drop_redelivered(stream_table(spark, source, NEWS_MESSAGES, max_files_per_trigger), MESSAGE_KEY)
+
+    def archived(batch: DataFrame, batch_id: int) -> None:
+        rows = decode_news(batch).rows.select(hour_bucket("ingest_ts", zone).alias("bucket"), "offset", "ingest_ts", *EVENT_COLUMNS)
+        # Neighbouring hours share a task, and a large hour is spread over several.
+        write_batch(rows.repartitionByRange("bucket", "offset"), archive, batch_id, partition_by=("bucket",))
+
+    return start(messages, checkpoint, trigger=trigger,
+                 batch_writer=fan_out(archived, batch_writer(quarantine, lambda batch: decode_news(batch).quarantine)))
+
+
+def clickstream_hourly_archive(spark: SparkSession, data_dir: str, zone: str = ARCHIVE_ZONE) -> DataFrame:
+    """Every decodable clickstream message, archived by its arrival hour on the clock of ``zone``."""
+    run = fresh_dir(spark, "clickstream-archive")
+    start_hourly_archive(spark, table_path(data_dir, "news_messages"), f"{run}/events", f"{run}/quarantine", f"{run}/checkpoint",
+                         zone).awaitTermination()
+    return read_batches(spark, f"{run}/events", ARCHIVED_EVENTS).select("bucket", "offset", *EVENT_COLUMNS)
+
+
 def start_event_stats(spark: SparkSession, source: str, out: str, checkpoint: str,
                       trigger: dict | None = None) -> StreamingQuery:
     """Keep the per-event statistics current; each batch logs the events it changed."""
@@ -292,6 +332,18 @@ PARSE_NEWS_EVENTS_SQL = _EVENTS_SQL + """
 SELECT "offset", userid, event, epoch_ms FROM e
 """
 
+CLICKSTREAM_USER_SESSIONS_SQL = _EVENTS_SQL + """,
+     k AS (SELECT userid, epoch_ms, "offset" FROM e WHERE userid <> 'null' AND epoch_ms <> 1),
+     g AS (SELECT *, coalesce(epoch_ms - lag(epoch_ms) OVER (PARTITION BY userid ORDER BY epoch_ms, "offset") > 1800000, true) AS opens
+           FROM k),
+     s AS (SELECT *, sum(opens::INT) OVER (PARTITION BY userid ORDER BY epoch_ms, "offset") AS session FROM g)
+SELECT userid, min(epoch_ms) AS start_ms, max(epoch_ms) AS end_ms, count(*) AS event_count FROM s GROUP BY userid, session
+"""
+
+CLICKSTREAM_HOURLY_ARCHIVE_SQL = _EVENTS_SQL + """
+SELECT strftime(ingest_ts::TIMESTAMP + INTERVAL 5 HOUR, '%Y-%m-%d--%H') AS bucket, "offset", userid, event, epoch_ms FROM e
+"""
+
 EVENT_USER_COUNT_NON_NULL_SQL = _EVENTS_SQL + """
 SELECT event, count(userid) AS user_count FROM e GROUP BY event
 """

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType, TimestampType
 
 from tidewater.functions.time import event_time
 from tidewater.operators.ranking import leaderboard_report, top_n_per_group
@@ -19,17 +19,20 @@ from tidewater.operators.relational import filter_equals
 from tidewater.operators.sequence import CHUNK_ROWS, watermark_before
 from tidewater.operators.windows import (bucket_start, covering_windows, seconds_to_timestamps,
                                          sliding_window_counts)
-from tidewater.schemas import USER_BEHAVIOR
+from tidewater.schemas import BEHAVIOR_FEED, USER_BEHAVIOR
 from tidewater.session import ensure_utc, fresh_dir
-from tidewater.sinks.batches import committed, read_batches, write_batch
+from tidewater.sinks.batches import read_batches, write_batch
 from tidewater.sources.files import read_typed_csv
 from tidewater.sources.tables import read_table, stream_table, table_path
-from tidewater.streaming.runner import open_window_state
+from tidewater.streaming.runner import open_window_state, start
+from tidewater.streaming.snapshots import latest_version, read_snapshot, snapshot_writer
 
 VIEW = "pv"
 WINDOW_SECONDS = 3600
 SLIDE_SECONDS = 300
 TOP_N = 3
+RANKING = StructType([StructField("window_end", TimestampType()), StructField("rank", IntegerType()),
+                      StructField("item_id", LongType()), StructField("view_count", LongType())])
 # Rows may arrive this much behind rows with later event time.
 DISORDER = "2 hours"
 
@@ -119,7 +122,16 @@ def views_kept_in_arrival_order(ordered: DataFrame, chunk_rows: int = CHUNK_ROWS
     in the others. ``ordered`` needs the ``_file`` and ``_row`` arrival columns.
     """
     chunk = F.struct(F.col("_file"), F.floor(F.col("_row") / chunk_rows))
-    marked = watermark_before(ordered, ["_file", "_row"], chunk, "epoch_s", 0, "_latest_before")
+    counts = _open_window_counts(watermark_before(ordered, ["_file", "_row"], chunk, "epoch_s", 0, "_latest_before"))
+    return seconds_to_timestamps(counts.select(
+        "window_start", (F.col("window_start") + WINDOW_SECONDS).alias("window_end"), "item_id", "view_count"))
+
+
+def _open_window_counts(marked: DataFrame) -> DataFrame:
+    """``window_start, item_id, view_count`` over the windows still open when each view arrived.
+
+    ``_latest_before`` is the greatest event time of all rows that arrived earlier.
+    """
     views = page_views(marked).select("item_id", "epoch_s", "_latest_before",
                                       bucket_start("epoch_s", SLIDE_SECONDS).alias("_bucket"))
     per_row = WINDOW_SECONDS // SLIDE_SECONDS
@@ -135,9 +147,7 @@ def views_kept_in_arrival_order(ordered: DataFrame, chunk_rows: int = CHUNK_ROWS
         "item_id", "_n",
         F.explode(F.sequence(F.col("_bucket") - (F.col("_open") - 1) * SLIDE_SECONDS, F.col("_bucket"),
                              F.lit(SLIDE_SECONDS).cast("long"))).alias("window_start"))
-    counts = exploded.groupBy("window_start", "item_id").agg(F.sum("_n").alias("view_count"))
-    return seconds_to_timestamps(counts.select(
-        "window_start", (F.col("window_start") + WINDOW_SECONDS).alias("window_end"), "item_id", "view_count"))
+    return exploded.groupBy("window_start", "item_id").agg(F.sum("_n").alias("view_count"))
 
 
 def hot_items_arrival_order_drops(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,11 +170,11 @@ def ingest_behavior_csv(spark: SparkSession, csv_path: str, out_path: str) -> Da
 #
 # The stream keeps state per (item, five-minute bucket), not per (item, window):
 # twelve times less state than sliding windows. A bucket's count leaves the
-# aggregation once, when the watermark passes the bucket's end, and is appended
-# to a bucket table partitioned by day. A window is final once the watermark
-# passes its end; each micro-batch ranks the windows whose end lies between
-# the greatest bucket end emitted before it and the greatest emitted now, from
-# the buckets of their hour. So every window is ranked once, from final counts.
+# aggregation once, when the watermark passes the bucket's end. A window is final
+# once the watermark passes its end; each micro-batch ranks the windows whose end
+# lies between the greatest bucket end emitted before it and the greatest emitted
+# now. The buckets that later windows still need, about an hour's, are published
+# beside the checkpoint, so a batch reads as much after a year as after a day.
 
 
 def _bucket_counts(stream: DataFrame, disorder: str) -> DataFrame:
@@ -174,95 +184,63 @@ def _bucket_counts(stream: DataFrame, disorder: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n")))
 
 
-def _flat_buckets(counts: DataFrame) -> DataFrame:
-    start = F.unix_seconds(F.col("window.start"))
-    return counts.select(start.alias("bucket"), "item_id", F.col("n").cast("long").alias("n"),
-                         F.to_date(F.col("window.start")).alias("day"))
+def _recent_buckets(before: DataFrame | None, counts: DataFrame) -> DataFrame:
+    """Buckets that windows ending after the last ranked one need: ``bucket, item_id, n, after, upto``.
 
-
-def _windows_ending_in(buckets: DataFrame, after: int | None, upto: int) -> DataFrame:
-    """Ranked windows with end in (after, upto], from bucket counts covering them."""
-    per_window = (buckets.select("item_id", "n", F.explode(covering_windows("bucket", WINDOW_SECONDS,
-                                                                            SLIDE_SECONDS)).alias("window_start"))
+    ``after`` is the end of the last window ranked by earlier batches, ``upto`` that
+    of the last one which this batch makes final.
+    """
+    new = counts.select(F.unix_seconds(F.col("window.start")).alias("bucket"), "item_id", F.col("n").cast("long").alias("n"))
+    newest = new.agg((F.max("bucket") + SLIDE_SECONDS).alias("newest"))
+    if before is None:
+        return new.crossJoin(newest.select(F.lit(None).cast("long").alias("after"), F.col("newest").alias("upto")))
+    last = before.agg(F.max("upto").alias("after"))
+    kept = before.where(F.col("bucket") > F.col("upto") - WINDOW_SECONDS).select("bucket", "item_id", "n")
+    return new.unionByName(kept).crossJoin(last.crossJoin(newest).select("after", F.greatest("after", "newest").alias("upto")))
+
+
+def _windows_made_final(buckets: DataFrame) -> DataFrame:
+    """Ranked windows that end after ``after`` and no later than ``upto``."""
+    per_window = (buckets.select("item_id", "n", "after", "upto", F.explode(covering_windows("bucket", WINDOW_SECONDS,
+                                                                                             SLIDE_SECONDS)).alias("window_start"))
                   .withColumn("window_end", F.col("window_start") + WINDOW_SECONDS)
-                  .where(F.col("window_end") <= upto))
-    if after is not None:
-        per_window = per_window.where(F.col("window_end") > after)
+                  .where((F.col("window_end") <= F.col("upto")) & (F.col("after").isNull() | (F.col("window_end") > F.col("after")))))
     counts = per_window.groupBy("window_end", "item_id").agg(F.sum("n").alias("view_count"))
     return rank_items(counts.withColumn("window_end", F.timestamp_seconds("window_end")))
 
 
-def _emitted_upto(spark: SparkSession, progress: str, before: int) -> int | None:
-    done = read_batches(spark, progress, StructType([StructField("upto", LongType())]))
-    return done.where(F.col("batch_id") < before).agg(F.max("upto")).first()[0]
-
-
-def _recent_buckets(spark: SparkSession, table: str, since: int | None) -> DataFrame:
-    """Bucket counts from ``since`` on (all when None); day partitions prune older folders."""
-    if committed(spark, table) is None:
-        return spark.createDataFrame([], "bucket long, item_id long, n long")
-    buckets = read_batches(spark, table)
-    if since is not None:
-        day = F.to_date(F.timestamp_seconds(F.lit(since)))
-        buckets = buckets.where((F.col("day") >= day) & (F.col("bucket") >= since))
-    return buckets.select("bucket", "item_id", "n")
-
-
 def start_hot_items_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
                            disorder: str = DISORDER, trigger: dict | None = None,
                            max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Rank hot items continuously from behaviour files landing in ``source``.
 
     Rows may arrive up to ``disorder`` behind later event times (the
-    watermark is the greatest event time minus ``disorder``; with
-    "1 millisecond" this is the ascending-time assumption). Rankings are
-    written per batch under ``out``; bucket counts and progress live beside the
+    watermark is the greatest event time minus ``disorder``). Rankings are
+    written per batch under ``out``; recent bucket counts live beside the
     checkpoint. Every output is written once per batch (see ``sinks.batches``).
     """
-    ensure_utc(spark)
-    buckets_table, progress = f"{checkpoint}/_buckets", f"{checkpoint}/_progress"
     counts = _bucket_counts(stream_table(spark, source, USER_BEHAVIOR, max_files_per_trigger), disorder)
+    state = f"{checkpoint}/_buckets"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark_ = batch.sparkSession
-        flat = _flat_buckets(batch).persist()
-        try:
-            if flat.isEmpty():
-                return
-            write_batch(flat, buckets_table, batch_id, partition_by=("day",))
-            after = _emitted_upto(spark_, progress, batch_id)
-            newest = flat.agg(F.max("bucket")).first()[0]
-            upto = after
-            if newest is not None:
-                upto = newest + SLIDE_SECONDS if after is None else max(after, newest + SLIDE_SECONDS)
-            if upto is not None and upto != after:
-                since = after - WINDOW_SECONDS if after is not None else None
-                write_batch(_windows_ending_in(_recent_buckets(spark_, buckets_table, since), after, upto),
-                            out, batch_id)
-            write_batch(spark_.range(1).select(F.lit(upto).cast("long").alias("upto")), progress, batch_id)
-        finally:
-            flat.unpersist()
-
-    w = counts.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
-    return w.trigger(**(trigger or {"availableNow": True})).start()
+        snapshot_writer(state, _recent_buckets)(batch, batch_id)
+        if latest_version(batch.sparkSession, state, before=batch_id + 1) == batch_id:
+            write_batch(_windows_made_final(read_snapshot(batch.sparkSession, state, before=batch_id + 1)), out, batch_id)
+
+    return start(counts, checkpoint, batch_writer=write, trigger=trigger)
 
 
 def drain_hot_items(spark: SparkSession, checkpoint: str, out: str) -> None:
     """Rank the windows not yet ranked when a bounded input has ended.
 
     These are the windows ending after the last ranked one; their buckets are
-    the emitted ones plus those the aggregation still holds open.
+    the published ones plus those the aggregation still holds open.
     """
-    buckets_table, progress = f"{checkpoint}/_buckets", f"{checkpoint}/_progress"
-    next_batch = _drain_batch_id(spark, checkpoint)
-    after = _emitted_upto(spark, progress, next_batch)
-    state = open_window_state(spark, checkpoint)
-    count_col = [c for c in state.columns if c not in ("window", "item_id")][0]
-    open_buckets = state.select(F.unix_seconds(F.col("window.start")).alias("bucket"), "item_id",
-                                F.col(count_col).cast("long").alias("n"))
-    since = (after - WINDOW_SECONDS) if after is not None else None
-    remaining = _recent_buckets(spark, buckets_table, since).unionByName(open_buckets)
-    write_batch(_windows_ending_in(remaining, after, 1 << 62), out, next_batch)
+    held = open_window_state(spark, checkpoint)
+    count_col = [c for c in held.columns if c not in ("window", "item_id")][0]
+    counts = held.select("window", "item_id", F.col(count_col).alias("n"))
+    remaining = _recent_buckets(read_snapshot(spark, f"{checkpoint}/_buckets"), counts).withColumn("upto", F.lit(1 << 62))
+    write_batch(_windows_made_final(remaining), out, _drain_batch_id(spark, checkpoint))
 
 
 def _drain_batch_id(spark: SparkSession, checkpoint: str) -> int:
@@ -279,6 +257,83 @@ def hot_items_stream_top3(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_batches(spark, f"{run}/ranking").drop("batch_id")
 
 
+# ---------------------------------------------------------------- ascending time
+#
+# Here the clock is the greatest event time so far and moves with every record,
+# not once per micro-batch. A micro-batch works out the clock before each of its
+# rows in arrival order, starting from where the last batch left it, and adds
+# its views to the windows open at that moment. Counts of open windows and the
+# clock are published together, as one version per batch.
+
+# Arrival time that one task looks at when it works out the clock.
+ARRIVAL_CHUNK_SECONDS = 60
+
+
+def _advance(batch: DataFrame, before: DataFrame | None) -> DataFrame:
+    """Window counts and the clock after a batch: ``window_start, item_id, view_count, clock``.
+
+    The row without a window carries the clock alone.
+    """
+    chunk = F.floor(F.unix_seconds("ingest_ts") / ARRIVAL_CHUNK_SECONDS)
+    marked = watermark_before(batch, ["ingest_ts", "arrival_id"], chunk, "epoch_s", 0, "_latest_before")
+    clocks = batch.agg(F.max("epoch_s").alias("clock"))
+    if before is not None:
+        last = before.agg(F.max("clock").alias("clock"))
+        marked = marked.crossJoin(last).withColumn("_latest_before", F.greatest("_latest_before", "clock")).drop("clock")
+        clocks = clocks.unionByName(last).agg(F.max("clock").alias("clock"))
+    counts = _open_window_counts(marked)
+    if before is not None:
+        # Windows that the last batch closed have been ranked.
+        counts = counts.unionByName(before.where(F.col("window_start") + WINDOW_SECONDS > F.col("clock")).drop("clock")) \
+            .groupBy("window_start", "item_id").agg(F.sum("view_count").alias("view_count"))
+    nothing = F.lit(None).cast("long")
+    return counts.crossJoin(clocks).unionByName(clocks.select(
+        nothing.alias("window_start"), nothing.alias("item_id"), nothing.alias("view_count"), "clock"))
+
+
+def _ranked_windows(state: DataFrame, closed: bool) -> DataFrame:
+    """Rankings of the windows that the clock has closed, or of those still open."""
+    end = F.col("window_start") + WINDOW_SECONDS
+    return rank_items(state.where((end <= F.col("clock")) == closed).select(
+        F.timestamp_seconds(end).alias("window_end"), "item_id", "view_count"))
+
+
+def start_ascending_hot_items(spark: SparkSession, source: str, out: str, state: str, checkpoint: str,
+                              trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Rank hot items live on the assumption that event times never fall.
+
+    A window closes as soon as any row at or after its end arrives; a view that
+    comes later is left out of that window only. Each ranking is written once,
+    in the batch that closed its window. Files must land in order of arrival; how
+    they are cut into batches makes no difference.
+    """
+    feed = stream_table(spark, source, BEHAVIOR_FEED, max_files_per_trigger)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        snapshot_writer(state, lambda before, rows: _advance(rows, before))(batch, batch_id)
+        # A batch without rows publishes nothing, and its predecessor's windows have been ranked.
+        if latest_version(batch.sparkSession, state, before=batch_id + 1) == batch_id:
+            write_batch(_ranked_windows(read_snapshot(batch.sparkSession, state, before=batch_id + 1), True), out, batch_id)
+
+    return start(feed, checkpoint, batch_writer=write, trigger=trigger)
+
+
+def drain_ascending_hot_items(spark: SparkSession, state: str, out: str) -> None:
+    """Rank the windows still open when a bounded feed has ended."""
+    last = latest_version(spark, state)
+    if last is not None:
+        write_batch(_ranked_windows(read_snapshot(spark, state), False), out, last + 1)
+
+
+def hot_items_ascending_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranking of a live job that takes event times to be ascending, over the whole behaviour feed."""
+    run = fresh_dir(spark, "hot-items-ascending")
+    start_ascending_hot_items(spark, table_path(data_dir, "behavior_feed"), f"{run}/ranking", f"{run}/state",
+                              f"{run}/checkpoint").awaitTermination()
+    drain_ascending_hot_items(spark, f"{run}/state", f"{run}/ranking")
+    return read_batches(spark, f"{run}/ranking", RANKING).drop("batch_id")
+
+
 # ---------------------------------------------------------------- result statements
 # DuckDB statements over the table ``user_behavior`` stating what the batch jobs return.
 
@@ -303,6 +358,19 @@ SELECT make_timestamp((ws + 3600) * 1000000) AS window_end,
 FROM c QUALIFY rank <= 3
 """
 
+# Over the table ``behavior_feed``.
+HOT_ITEMS_ASCENDING_STREAM_SQL = """
+WITH f AS (SELECT *, max(epoch_s) OVER (ORDER BY ingest_ts, arrival_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS clock
+           FROM behavior_feed),
+     v AS (SELECT item_id, clock, CAST(floor(epoch_s / 300.0) AS BIGINT) * 300 AS b FROM f WHERE behavior = 'pv'),
+     w AS (SELECT item_id, clock, b - k * 300 AS ws FROM v, range(0, 12) t(k)),
+     c AS (SELECT ws, item_id, count(*) AS view_count FROM w WHERE clock IS NULL OR clock < ws + 3600 GROUP BY ws, item_id)
+SELECT make_timestamp((ws + 3600) * 1000000) AS window_end,
+       CAST(row_number() OVER (PARTITION BY ws ORDER BY view_count DESC, item_id) AS INTEGER) AS rank,
+       item_id, view_count
+FROM c QUALIFY rank <= 3
+"""
+
 HOT_ITEMS_REPORT_SQL = """
 WITH v AS (SELECT item_id, CAST(floor(epoch_s / 300.0) AS BIGINT) * 300 AS b
            FROM user_behavior WHERE behavior = 'pv'),

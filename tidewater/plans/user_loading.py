@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from tidewater.functions.coerce import conform, record_map
 from tidewater.operators.keyed import keyed_insert, partial_upsert
 from tidewater.operators.relational import drop_copies, drop_redelivered
+from tidewater.operators.sequence import CHUNK_ROWS, running_count, value_history
 from tidewater.schemas import USER_CHANGES, USER_INFO
 from tidewater.sinks.batches import batch_writer, fan_out, write_batch
 from tidewater.sinks.jdbc import append_table, target_schema
@@ -30,6 +31,8 @@ from tidewater.streaming.snapshots import read_snapshot, snapshot_writer
 KEY = ["userid"]
 ORDER = "seq"
 CELLS = ["userid", "name", "age"]
+# Parts of the streamed user table. A batch rewrites those that its users fall into.
+TABLE_PARTS = 32
 
 
 def read_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,6 +118,26 @@ def user_partial_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_changes(users, changes, partial_upsert, coercion_report(changes), fresh_dir(spark, "user-upserts"))
 
 
+def user_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state of each user under partial upserts, with the changes that began and ended it.
+
+    The stored row is a user's first version. A change begins another one only if
+    name or age differ afterwards. The versions are written as a table of their own.
+    """
+    changes = conformed(read_changes(spark, data_dir)).select(ORDER, *CELLS)
+    stored = read_users(spark, data_dir).select(F.lit(None).cast("long").alias(ORDER), *CELLS)
+    chunk = F.floor(F.col(ORDER) / CHUNK_ROWS)
+    versions = running_count(value_history(changes.unionByName(stored), "userid", ORDER, ["name", "age"], chunk),
+                             KEY, [ORDER], chunk, "version")
+    folder = fresh_dir(spark, "user-versions")
+    versions.write.parquet(f"{folder}/versions")
+    versions = spark.read.schema(versions.schema).parquet(f"{folder}/versions")
+    # A version ends where the next one begins; numbers find it without sorting a busy user's history.
+    following = versions.select("userid", (F.col("version") - 1).alias("version"), F.col(ORDER).alias("to_seq"))
+    return versions.join(following, ["userid", "version"], "left").select(
+        "userid", F.col("version").cast("int").alias("version"), "name", "age", F.col(ORDER).alias("from_seq"), "to_seq")
+
+
 def user_jdbc_load_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows a defaults-policy load appends, with the target's columns taken from the target.
 
@@ -131,7 +154,8 @@ def user_jdbc_load_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def start_upsert_stream(spark: SparkSession, source: str, initial: DataFrame, snapshots: str,
                         checkpoint: str, trigger: dict | None = None,
-                        max_files_per_trigger: int | None = None, report: str | None = None) -> StreamingQuery:
+                        max_files_per_trigger: int | None = None, report: str | None = None,
+                        parts: int = TABLE_PARTS) -> StreamingQuery:
     """Apply landing change files to the user table, publishing a snapshot per batch.
 
     Changes must land in ``seq`` order across micro-batches; within a batch
@@ -144,7 +168,7 @@ def start_upsert_stream(spark: SparkSession, source: str, initial: DataFrame, sn
         rows = conformed(batch).drop("bad_columns")
         return partial_upsert(previous, rows, KEY, ORDER)
 
-    writers = [snapshot_writer(snapshots, merge, lambda: initial)]
+    writers = [snapshot_writer(snapshots, merge, lambda: initial, KEY, parts)]
     if report:
         writers.append(batch_writer(report, lambda batch: coercion_report(conformed(drop_copies(batch)))))
     return start(changes, checkpoint, batch_writer=fan_out(*writers), trigger=trigger)
@@ -160,7 +184,7 @@ def user_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def start_keyed_insert_stream(spark: SparkSession, source: str, initial: DataFrame, snapshots: str, report: str,
                               checkpoint: str, trigger: dict | None = None,
-                              max_files_per_trigger: int | None = None) -> StreamingQuery:
+                              max_files_per_trigger: int | None = None, parts: int = TABLE_PARTS) -> StreamingQuery:
     """Insert landing changes into the user table, first write wins, a snapshot per batch.
 
     Each batch also writes a one-row report under ``report``: inserts
@@ -174,14 +198,13 @@ def start_keyed_insert_stream(spark: SparkSession, source: str, initial: DataFra
         try:
             if batch.isEmpty():
                 return
-            spark_ = batch.sparkSession
-            previous = read_snapshot(spark_, snapshots, None, before=batch_id)
-            previous = initial if previous is None else previous
-            rows = conformed(drop_copies(batch))
-            rows.persist()
-            inserted = keyed_insert(previous, rows.drop("bad_columns"), KEY, ORDER)
-            write_batch(insert_report(rows, previous), report, batch_id)
-            snapshot_writer(snapshots, lambda prev, b: inserted)(batch, batch_id)
+            rows = conformed(drop_copies(batch)).persist()
+
+            def insert(previous: DataFrame, _: DataFrame) -> DataFrame:
+                write_batch(insert_report(rows, previous), report, batch_id)
+                return keyed_insert(previous, rows.drop("bad_columns"), KEY, ORDER)
+
+            snapshot_writer(snapshots, insert, lambda: initial, KEY, parts)(batch, batch_id)
             rows.unpersist()
         finally:
             batch.unpersist()
@@ -266,6 +289,18 @@ SELECT userid, arg_min_null(name, seq), arg_min_null(age_int, seq) FROM k
 WHERE userid NOT IN (SELECT userid FROM user_info) GROUP BY userid
 """
 
+USER_VERSION_HISTORY_SQL = _CONFORMED_SQL + """,
+     r AS (SELECT userid, NULL::BIGINT AS seq, name, age FROM user_info UNION ALL SELECT userid, seq, name, age_int FROM k),
+     s AS (SELECT userid, seq, last_value(name IGNORE NULLS) OVER w AS name, last_value(age IGNORE NULLS) OVER w AS age,
+                  row_number() OVER w AS n
+           FROM r WINDOW w AS (PARTITION BY userid ORDER BY seq NULLS FIRST)),
+     b AS (SELECT *, lag(name) OVER w AS old_name, lag(age) OVER w AS old_age
+           FROM s WINDOW w AS (PARTITION BY userid ORDER BY seq NULLS FIRST)),
+     v AS (SELECT * FROM b WHERE n = 1 OR name IS DISTINCT FROM old_name OR age IS DISTINCT FROM old_age)
+SELECT userid, CAST(row_number() OVER w AS INTEGER) AS version, name, age, seq AS from_seq, lead(seq) OVER w AS to_seq
+FROM v WINDOW w AS (PARTITION BY userid ORDER BY seq NULLS FIRST)
+"""
+
 USER_PARTIAL_UPSERT_SQL = _CONFORMED_SQL + """,
      latest AS (SELECT userid, arg_max(name, seq) FILTER (WHERE name IS NOT NULL) AS name,
                        arg_max(age_int, seq) FILTER (WHERE age_int IS NOT NULL) AS age

@@ -17,10 +17,16 @@ def _struct(ddl: str) -> T.StructType:
 USER_BEHAVIOR = _struct(
     "user_id BIGINT, item_id BIGINT, category_id INT, behavior STRING, epoch_s BIGINT")
 
+# The live behaviour feed: the same records with their arrival, which ingest_ts and then arrival_id put in order.
+BEHAVIOR_FEED = _struct(
+    "arrival_id BIGINT, ingest_ts TIMESTAMP, user_id BIGINT, item_id BIGINT, category_id INT, behavior STRING, epoch_s BIGINT")
+
 # A message topic as landed files: one row per message, value as text.
 EXPOSURE_MESSAGES = _struct(
     "partition INT, offset BIGINT, ingest_ts TIMESTAMP, value STRING")
 NEWS_MESSAGES = _struct("offset BIGINT, ingest_ts TIMESTAMP, value STRING")
+ARCHIVED_EVENTS = _struct(
+    "bucket STRING, offset BIGINT, ingest_ts TIMESTAMP, userid STRING, event STRING, epoch_ms BIGINT")
 
 # The four text fields of an A/B exposure message.
 EXPOSURE_FIELDS = ("userid", "domain_name", "layer_name", "experiment_name")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidewater.functions.time import hour_bucket
 from tidewater.sinks.batches import read_batches, write_batch
 
 # CSV options that keep every field as it is: no trimming, quoting only where
@@ -60,8 +61,6 @@ def tuple_line(*cols: str) -> Column:
                                                     for c in cols]), F.lit(")"))
 
 
-def write_bucketed_parquet(df: DataFrame, path: str, time_col: str, fmt: str = "yyyy-MM-dd--HH",
-                           mode: str = "append") -> None:
-    """Parquet in one folder per time bucket (hourly by default, UTC)."""
-    (df.withColumn("bucket", F.date_format(time_col, fmt)).write.mode(mode)
-     .partitionBy("bucket").parquet(path))
+def write_bucketed_parquet(df: DataFrame, path: str, time_col: str, zone: str = "UTC", mode: str = "append") -> None:
+    """Parquet in one folder per hour on the clock of ``zone``."""
+    df.withColumn("bucket", hour_bucket(time_col, zone)).write.mode(mode).partitionBy("bucket").parquet(path)

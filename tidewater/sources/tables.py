@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -33,15 +34,24 @@ def stream_table(spark: SparkSession, path: str, schema: StructType,
     reader = spark.readStream.schema(schema).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    folder, name = _split_file(path)
+    folder, name = _split_file(spark, path)
     if name:
         reader = reader.option("pathGlobFilter", name)
     return reader.load(folder)
 
 
-def _split_file(path: str) -> tuple[str, str | None]:
-    """(folder, file name) when ``path`` is an existing local file, else (path, None)."""
+def _split_file(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """(folder, file name) when ``path`` is an existing file, else (path, None).
+
+    On other file systems than the local one only Spark's readers can tell: a
+    file is listed under the very path that was asked for.
+    """
     local = path.removeprefix("file:")
-    if os.path.isfile(local):
-        return os.path.dirname(path.rstrip("/")), os.path.basename(path)
-    return path, None
+    is_file = os.path.isfile(local)
+    if "://" in local:
+        try:
+            listed = spark.read.format("binaryFile").load(path).select("path").first()
+        except AnalysisException:
+            return path, None
+        is_file = listed is not None and listed.path.endswith(path.split("://", 1)[1].partition("/")[2])
+    return (os.path.dirname(path.rstrip("/")), os.path.basename(path)) if is_file else (path, None)

@@ -44,7 +44,7 @@ def _split_file(spark: SparkSession, path: str) -> tuple[str, str | None]:
     """(folder, file name) when ``path`` is an existing file, else (path, None).
 
     On other file systems than the local one only Spark's readers can tell: a
-    file is listed under the very path that was asked for.
+    file is listed under the very name that was asked for.
     """
     local = path.removeprefix("file:")
     is_file = os.path.isfile(local)
@@ -53,5 +53,5 @@ def _split_file(spark: SparkSession, path: str) -> tuple[str, str | None]:
             listed = spark.read.format("binaryFile").load(path).select("path").first()
         except AnalysisException:
             return path, None
-        is_file = listed is not None and listed.path.endswith(path.split("://", 1)[1].partition("/")[2])
+        is_file = listed is not None and os.path.basename(listed.path) == os.path.basename(path)
     return (os.path.dirname(path.rstrip("/")), os.path.basename(path)) if is_file else (path, None)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same_rows, duck
-from tidewater.plans import (ab_views, clickstream, enrolments, hot_items, item_journeys, tallies, timed_words,
+from tidewater.plans import (ab_views, behavior_feed, clickstream, enrolments, hot_items, item_journeys, tallies, timed_words,
                              user_loading, word_counts)
 
 CASES = [
@@ -59,6 +59,11 @@ CASES = [
     (item_journeys.viewed_next_items, item_journeys.VIEWED_NEXT_ITEMS_SQL),
     (item_journeys.item_purchase_conversion, item_journeys.ITEM_PURCHASE_CONVERSION_SQL),
     (ab_views.experiment_layer_collisions, ab_views.EXPERIMENT_LAYER_COLLISIONS_SQL),
+    (behavior_feed.abandoned_carts, behavior_feed.ABANDONED_CARTS_SQL),
+    (behavior_feed.feed_lateness_profile, behavior_feed.FEED_LATENESS_PROFILE_SQL),
+    (item_journeys.user_item_suggestions, item_journeys.USER_ITEM_SUGGESTIONS_SQL),
+    (item_journeys.user_daily_retention, item_journeys.USER_DAILY_RETENTION_SQL),
+    (ab_views.experiment_daily_enrolment, ab_views.EXPERIMENT_DAILY_ENROLMENT_SQL),
 ]
 
 

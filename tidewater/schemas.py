@@ -21,6 +21,8 @@ USER_BEHAVIOR = _struct(
 BEHAVIOR_FEED = _struct(
     "arrival_id BIGINT, ingest_ts TIMESTAMP, user_id BIGINT, item_id BIGINT, category_id INT, behavior STRING, epoch_s BIGINT")
 
+ABANDONED_CARTS = _struct("arrival_id BIGINT, user_id BIGINT, item_id BIGINT, carted_at TIMESTAMP")
+
 # A message topic as landed files: one row per message, value as text.
 EXPOSURE_MESSAGES = _struct(
     "partition INT, offset BIGINT, ingest_ts TIMESTAMP, value STRING")

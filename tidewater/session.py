@@ -46,6 +46,20 @@ def build_session(app: str = "tidewater", master: str | None = None,
     return spark
 
 
+def with_state_timers(spark: SparkSession) -> SparkSession:
+    """A session for streams that keep state and timers per key, which only the RocksDB store can hold.
+
+    The caller's own settings stay as they are.
+    """
+    own = spark.newSession()
+    for key in ("spark.sql.session.timeZone", "spark.sql.shuffle.partitions"):
+        own.conf.set(key, spark.conf.get(key))
+    for key, value in DEFAULT_CONF.items():
+        if key.startswith("spark.sql.streaming.stateStore."):
+            own.conf.set(key, value)
+    return own
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, landed files and job output.
 

@@ -6,11 +6,13 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tidewater.operators.windows import flatten_window
 from tidewater.plans import ab_views, clickstream, hot_items, user_loading, word_counts
-from tidewater.schemas import TEXT_LINES
+from tidewater.schemas import TEXT_LINES, USER_INFO
+from tidewater.sinks import jdbc
 from tidewater.sinks.batches import latest_per_key, read_batches
 from tidewater.streaming.snapshots import latest_commit, read_snapshot, snapshot_writer
 from tests.oracle import assert_same_rows, duck
@@ -228,15 +230,91 @@ def test_event_time_sums_stream_equals_batch_when_nothing_is_late(spark, sf001,
     assert rows(streamed) == rows(clickstream.news_event_tumbling_time_sums(spark, sf001))
 
 
+def test_replayed_batches_of_a_stream_with_state_change_nothing(spark, sf001, landing):
+    src, out = str(landing / "news"), str(landing / "sums")
+    land_in_pieces(f"{sf001}/news_messages.parquet", src, 2)
+    clickstream.start_event_time_sums(spark, src, out, str(landing / "first")).awaitTermination()
+    before = rows(read_batches(spark, out))
+    # Without its checkpoint the stream writes every batch again.
+    clickstream.start_event_time_sums(spark, src, out, str(landing / "lost")).awaitTermination()
+    assert before and rows(read_batches(spark, out)) == before
+
+
+class LoadsOnly:
+    """Stands in for a database connection: keeps the statements and knows which batches were noted as loaded."""
+
+    def __init__(self):
+        self.statements, self.loaded, self.open = [], set(), []
+
+    def cursor(self):
+        return self
+
+    def execute(self, statement):
+        self.open.append(statement)
+
+    def fetchone(self):
+        return [int(self.open.pop().split("batch_id = ")[1]) in self.loaded]
+
+    def commit(self):
+        self.loaded.add(int(self.open[0].split("VALUES (")[1].rstrip(")")))
+        self.statements.append(self.open)
+        self.open = []
+
+    def rollback(self):
+        self.open = []
+
+    def close(self):
+        assert not self.open
+
+
 def test_experiment_append_stream_sends_each_message_once(spark, sf001, landing, monkeypatch):
-    src, sent = str(landing / "exposures"), str(landing / "sent")
+    src, staged = str(landing / "exposures"), str(landing / "staged")
     paths = land_in_pieces(f"{sf001}/ab_exposures.parquet", src, 2)
     pq.write_table(pq.read_table(paths[0]), os.path.join(src, "redelivered.parquet"))
-    # No database here: the rows to be appended go to files.
-    monkeypatch.setattr(ab_views, "append_table", lambda df, *_, **__: df.write.mode("append").parquet(sent))
-    ab_views.start_experiment_append(spark, src, "jdbc:none", "experiment", {}, str(landing / "ck"),
-                                     trigger={"availableNow": True}, max_files_per_trigger=1).awaitTermination()
-    assert rows(spark.read.parquet(sent)) == rows(ab_views.experiment_jdbc_append(spark, sf001))
+    # No database here: the rows to be staged go to files.
+    monkeypatch.setattr(jdbc, "append_table", lambda df, *_, **__: df.write.mode("append").parquet(staged))
+    database = LoadsOnly()
+    for checkpoint in ("first", "lost"):
+        # The second run replays every batch, as if the stream had stopped before it could note them.
+        ab_views.start_experiment_append(spark, src, "jdbc:none", "experiment", {}, lambda: database, str(landing / checkpoint),
+                                         trigger={"availableNow": True}, max_files_per_trigger=1).awaitTermination()
+    sent = spark.read.parquet(staged)
+    assert rows(sent.select("userid", "d_name", "l_name", "e_name")) == rows(ab_views.experiment_jdbc_append(spark, sf001))
+    # Each transaction moves the rows that one attempt staged.
+    attempts = {r[0] for r in sent.select("load_attempt").distinct().collect()}
+    moved = [transaction[1].split("load_attempt = '")[1][:32] for transaction in database.statements]
+    assert len(moved) == len(set(moved)) and attempts <= set(moved)
+
+
+def test_user_load_replays_a_batch_whose_move_failed(spark, sf001, landing, monkeypatch):
+    src, staged = str(landing / "changes"), str(landing / "staged")
+    land_in_pieces(f"{sf001}/user_changes.parquet", src, 1)
+    monkeypatch.setattr(jdbc, "append_table", lambda df, *_, **__: df.write.mode("append").parquet(staged))
+    monkeypatch.setattr(user_loading, "target_schema", lambda *_: USER_INFO)
+    database, execute = LoadsOnly(), LoadsOnly.execute
+
+    def fails(self, statement):
+        execute(self, statement)
+        if statement.startswith("INSERT INTO users (userid"):
+            raise ConnectionError("made up for the test")
+
+    def load():
+        user_loading.start_jdbc_load(spark, src, "jdbc:none", "users", {}, lambda: database, str(landing / "ck"),
+                                     str(landing / "report"), trigger={"availableNow": True}).awaitTermination()
+    monkeypatch.setattr(LoadsOnly, "execute", fails)
+    with pytest.raises(StreamingQueryException):
+        load()
+    assert not database.statements
+    monkeypatch.setattr(LoadsOnly, "execute", execute)
+    load()
+    moved = database.statements[0][1].split("load_attempt = '")[1][:32]
+    kept = spark.read.parquet(staged).where(F.col("load_attempt") == moved)
+    assert rows(kept.select("userid", "name", "age")) == rows(user_loading.user_jdbc_load_defaults(spark, sf001))
+    assert database.statements[0] == [
+        "INSERT INTO users_loads (batch_id) VALUES (0)",
+        "INSERT INTO users (userid, name, age) SELECT userid, name, age FROM "
+        f"(SELECT DISTINCT seq, userid, name, age FROM users_staged WHERE load_attempt = '{moved}') moved",
+        f"DELETE FROM users_staged WHERE load_attempt = '{moved}'"]
 
 
 def test_upsert_stream_reports_bad_cells(spark, sf001, landing):

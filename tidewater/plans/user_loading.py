@@ -10,6 +10,7 @@ publishes a complete snapshot per micro-batch.
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from tidewater.operators.relational import drop_copies, drop_redelivered
 from tidewater.operators.sequence import CHUNK_ROWS, running_count, value_history
 from tidewater.schemas import USER_CHANGES, USER_INFO
 from tidewater.sinks.batches import batch_writer, fan_out, write_batch
-from tidewater.sinks.jdbc import append_table, target_schema
+from tidewater.sinks.jdbc import load_once, target_schema
 from tidewater.session import fresh_dir
 from tidewater.sources.tables import read_table, stream_table, table_path
 from tidewater.streaming.runner import start
@@ -142,7 +143,7 @@ def user_jdbc_load_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows a defaults-policy load appends, with the target's columns taken from the target.
 
     The target here is the user table; ``tidewater.sinks.jdbc.target_schema``
-    discovers the same from a database before ``append_table`` writes.
+    discovers the same from a database before ``load_once`` writes.
     """
     target = read_users(spark, data_dir).schema
     rows = conformed(read_changes(spark, data_dir), target, "defaults")
@@ -213,12 +214,13 @@ def start_keyed_insert_stream(spark: SparkSession, source: str, initial: DataFra
 
 
 def start_jdbc_load(spark: SparkSession, source: str, url: str, table: str, properties: dict[str, str],
-                    checkpoint: str, report: str, batch_size: int = 50_000,
-                    interval: str = "3 seconds") -> StreamingQuery:
+                    connect: Callable[[], Any], checkpoint: str, report: str, batch_size: int = 50_000,
+                    trigger: dict | None = None) -> StreamingQuery:
     """Load landing changes into a database table whose columns are read from the database.
 
-    Rows go out at most every ``interval`` and in JDBC batches of at most
-    ``batch_size`` rows; redelivered changes are dropped.
+    Rows go out every three seconds by default, in JDBC batches of at most
+    ``batch_size`` rows. Redelivered changes are dropped, and a replayed
+    micro-batch is loaded once (see ``sinks.jdbc.load_once``).
     Cells are fitted with the defaults policy, and each batch's bad-cell counts
     per column are written under ``report``.
     """
@@ -230,11 +232,11 @@ def start_jdbc_load(spark: SparkSession, source: str, url: str, table: str, prop
         rows.persist()
         try:
             write_batch(coercion_report(rows, target), report, batch_id)
-            append_table(rows.select(*target.fieldNames()), url, table, properties, batch_size)
+            load_once(rows, target.fieldNames(), [ORDER], url, table, properties, connect, batch_id, batch_size)
         finally:
             rows.unpersist()
 
-    return start(changes, checkpoint, batch_writer=write, trigger={"processingTime": interval})
+    return start(changes, checkpoint, batch_writer=write, trigger=trigger or {"processingTime": "3 seconds"})
 
 
 # ---------------------------------------------------------------- result statements

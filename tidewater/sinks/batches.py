@@ -43,6 +43,15 @@ def is_committed(spark: SparkSession, root: str, batch_id: int) -> bool:
     return not marker.isEmpty()
 
 
+def run_through(df: DataFrame) -> None:
+    """Compute a batch without writing it.
+
+    A replayed batch whose output exists still has to be computed: state that
+    the stream keeps would otherwise miss it, and Spark stops such a stream.
+    """
+    df.write.format("noop").mode("overwrite").save()
+
+
 def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet",
                 partition_by: Sequence[str] = (), options: dict[str, str] | None = None) -> None:
     """Write one micro-batch once: into a new attempt folder, then commit it.
@@ -52,6 +61,7 @@ def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet",
     """
     spark = df.sparkSession
     if is_committed(spark, root, batch_id):
+        run_through(df)
         return
     attempt = "a" + uuid.uuid4().hex[:15]
     (df.withColumn("batch_id", F.lit(batch_id).cast("long")).withColumn("attempt", F.lit(attempt))

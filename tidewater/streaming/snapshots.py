@@ -23,6 +23,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.sinks.batches import run_through
+
 # Versions whose records share a folder.
 SPAN = 64
 _RECORD = "path string, part int"
@@ -90,7 +92,10 @@ def snapshot_writer(root: str, merge: Callable[[DataFrame | None, DataFrame], Da
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         # An empty batch changes nothing; readers keep the previous version.
-        if batch.isEmpty() or _is_committed(spark, root, batch_id):
+        if batch.isEmpty():
+            return
+        if _is_committed(spark, root, batch_id):
+            run_through(batch)
             return
         commit = latest_commit(spark, root, before=batch_id)
         folders = {} if commit is None else commit[1]

@@ -5,7 +5,9 @@ substrings of ``ANCHOR`` bytes, so equal strings meet under one hash wherever
 they stand. Neighbouring strings mostly share that hash: they travel as one
 stretch, and only if the hash occurs elsewhere too. Equal stretches are combined;
 the different ones under a hash are put in suffix order, where equal strings
-stand next to each other.
+stand next to each other. A line that very many texts surround differently puts
+too many stretches under one hash for one task: those are dealt further, string
+by string.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ ANCHOR = 32
 FILTER_BITS_EACH = 32
 MIN_FILTER_BITS, MAX_FILTER_BITS = 15, 30
 SUFFIX_TEXT = 1 << 17
+# Different stretches under one hash that are put in suffix order together; more are dealt further.
+GROUP_STRETCHES = 2048
 # No UTF-8 text holds this byte.
 BORDER = b"\xff"
 _BASE = 0x100000001B3
@@ -200,38 +204,37 @@ def _order_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     cut_from: list[tuple[int, int, int]] = []
 
     def add(group: list[tuple]) -> None:
-        if any(r[5] for r in group):
-            parts = [(0, len(r[4])) for r in group]
+        if any(r[4] for r in group):
+            parts = [(0, len(r[3])) for r in group]
         elif len(group) > 1:
-            parts = shared_parts([r[4] for r in group])
+            parts = shared_parts([r[3] for r in group])
         else:
             return
         firsts: dict[bytes, tuple] = {}
-        for row, (a, b) in sorted(zip(group, parts), key=lambda x: (x[0][2], x[0][3] + x[1][0])):
+        for row, (a, b) in sorted(zip(group, parts), key=lambda x: (x[0][1], x[0][2] + x[1][0])):
             if b - a >= LENGTH:
-                text = row[4][a:b]
+                text = row[3][a:b]
                 if text in firsts:
-                    settled.append((row[0], row[1], [(a, b)]))
+                    settled.append((row[1], row[2], [(a, b)]))
                 else:
                     firsts[text] = row, a
-        if len(firsts) > 1 or any(r[5] for r in group):
+        if len(firsts) > 1 or any(r[4] for r in group):
             for text, (row, a) in firsts.items():
-                pieces.append((row[2], row[3] + a, text))
-                cut_from.append((row[0], row[1], a))
+                pieces.append((row[1], row[2] + a, text))
+                cut_from.append((row[1], row[2], a))
 
     def solved() -> pa.RecordBatch:
         found = later_strings(pieces) if pieces else []
-        rows = settled + [(h, c, [(a + cut, b + cut) for a, b in s]) for (h, c, cut), s in zip(cut_from, found)]
-        spans = pa.array([[{"start": a, "end": b} for a, b in r[2]] for r in rows],
+        rows = settled + [(i, start, [(a + cut, b + cut) for a, b in s]) for (i, start, cut), s in zip(cut_from, found)]
+        spans = pa.array([[{"start": r[1] + a, "end": r[1] + b} for a, b in r[2]] for r in rows],
                          pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))
         for done in (settled, pieces, cut_from):
             done.clear()
-        return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], pa.int64()) for k in (0, 1)] + [spans],
-                                          ["hash", "content", "late"])
+        return pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()), spans], ["id", "late"])
 
     group: list[tuple] = []
     for batch in batches:
-        for row in zip(*(batch.column(c).to_pylist() for c in ("hash", "content", "id", "start", "piece", "twice"))):
+        for row in zip(*(batch.column(c).to_pylist() for c in ("hash", "id", "start", "piece", "twice"))):
             if group and group[0][0] != row[0]:
                 add(group)
                 group = []
@@ -260,6 +263,23 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.array(out, pa.struct([("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())]))
 
 
+def _late_string_by_string(stretches_: DataFrame) -> DataFrame:
+    """Spans of the strings that occur earlier in other stretches or the same one: ``id, late``.
+
+    Every string is filed by its own content, and the first of equal ones is
+    found before the shuffle as far as possible. So no task takes a whole hash.
+    """
+    each = F.transform(F.sequence(F.lit(1), F.octet_length("piece") - (LENGTH - 1)),
+                       lambda k: F.xxhash64(F.substring("piece", k, F.lit(LENGTH))))
+    strings = stretches_.select("hash", "id", "start", F.posexplode(each).alias("at", "string")) \
+        .select("hash", "string", "id", (F.col("start") + F.col("at")).alias("start"))
+    firsts = stored(strings.groupBy("hash", "string").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n"))
+                    .where("n > 1").select("hash", "string", "first"), "crowded-strings")
+    span = F.struct("start", (F.col("start") + LENGTH).alias("end"))
+    return strings.join(firsts, ["hash", "string"]).where(F.struct("id", "start") != F.col("first")) \
+        .select("id", F.array(span).alias("late"))
+
+
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """Bytes of each text covered by strings that occur earlier: ``id, spans``. Texts without any have no row.
 
@@ -271,18 +291,20 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     found = stored(texts.select("id", F.inline(_repeated_stretches(_hash_filter(repeated))("text")))
                    .withColumn("content", F.xxhash64("piece")), "stretches")
     distinct = stored(found.groupBy("hash", "content").agg(
-        F.min(F.struct("id", "start", "piece", "twice")).alias("first")).select("hash", "content", "first.*"), "distinct-stretches")
-    late = stored(distinct.repartition("hash").sortWithinPartitions("hash")
-                  .mapInArrow(_order_suffixes, f"hash long, content long, late {SPANS}").where(F.size("late") > 0), "late-strings")
-    firsts = distinct.select("hash", "content", F.col("id").alias("first_id"), F.col("start").alias("first_start")) \
-        .join(late, ["hash", "content"], "left")
+        F.min(F.struct("id", "start", "piece", "twice")).alias("first"), F.count("*").alias("copies"))
+        .select("hash", "content", "first.*", "copies"), "distinct-stretches")
+    crowded = stored(distinct.groupBy("hash").agg(F.count("*").alias("n")).where(F.col("n") > GROUP_STRETCHES).select("hash"),
+                     "crowded-hashes")
+    late = stored(distinct.join(crowded, "hash", "left_anti").repartition("hash").sortWithinPartitions("hash")
+                  .mapInArrow(_order_suffixes, f"id long, late {SPANS}").where(F.size("late") > 0)
+                  .unionByName(_late_string_by_string(distinct.join(crowded, "hash", "left_semi"))), "late-strings")
     # All of a stretch is late unless it is the first of its content.
-    whole = F.array(F.struct(F.lit(0).alias("start"), F.col("size").alias("end")))
-    judged = found.select("hash", "content", "id", "start", F.octet_length("piece").alias("size")) \
-        .join(firsts, ["hash", "content"]).withColumn("own", F.when(
-            (F.col("id") == F.col("first_id")) & (F.col("start") == F.col("first_start")), F.col("late")).otherwise(whole))
-    return judged.where(F.size("own") > 0).groupBy("id").agg(F.flatten(F.collect_list(F.transform("own", lambda s: F.struct(
-        (s["start"] + F.col("start")).alias("start"), (s["end"] + F.col("start")).alias("end"))))).alias("spans"))
+    firsts = distinct.where("copies > 1").select(
+        "hash", "content", F.col("id").alias("first_id"), F.col("start").alias("first_start"))
+    whole = F.array(F.struct("start", (F.col("start") + F.col("size")).alias("end")))
+    copied = found.select("hash", "content", "id", "start", F.octet_length("piece").alias("size")).join(firsts, ["hash", "content"]) \
+        .where((F.col("id") != F.col("first_id")) | (F.col("start") != F.col("first_start"))).select("id", whole.alias("late"))
+    return late.unionByName(copied).groupBy("id").agg(F.flatten(F.collect_list("late")).alias("spans"))
 
 
 def without_repeats(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:

@@ -295,9 +295,11 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
         .select("hash", "content", "first.*", "copies"), "distinct-stretches")
     crowded = stored(distinct.groupBy("hash").agg(F.count("*").alias("n")).where(F.col("n") > GROUP_STRETCHES).select("hash"),
                      "crowded-hashes")
+    # Stored by themselves: they are few, and each string of theirs is read twice.
+    crowd = stored(distinct.join(crowded, "hash", "left_semi").select("hash", "id", "start", "piece"), "crowded-stretches")
     late = stored(distinct.join(crowded, "hash", "left_anti").repartition("hash").sortWithinPartitions("hash")
                   .mapInArrow(_order_suffixes, f"id long, late {SPANS}").where(F.size("late") > 0)
-                  .unionByName(_late_string_by_string(distinct.join(crowded, "hash", "left_semi"))), "late-strings")
+                  .unionByName(_late_string_by_string(crowd)), "late-strings")
     # All of a stretch is late unless it is the first of its content.
     firsts = distinct.where("copies > 1").select(
         "hash", "content", F.col("id").alias("first_id"), F.col("start").alias("first_start"))

@@ -192,6 +192,19 @@ def test_count_window_stream_continues_across_batches(spark, sf001, landing):
     assert rows(streamed) == rows(word_counts.count_window_word_sum(spark, sf001))
 
 
+def test_count_window_stream_rewrites_the_state_of_its_words_only(spark, landing):
+    src, out, state, ck = (str(landing / name) for name in ("lines", "windows", "state", "ck"))
+    columns = "line_id long, ingest_ts timestamp, doc string, line_no int, value string"
+    held = []
+    # Lines made up for the test: many words, then one of them again in a run of its own, then a line without any.
+    for n, line in enumerate([" ".join(f"w{k}" for k in range(200)), "w7 w7 w7", "--"]):
+        spark.createDataFrame([(n, None, "a", n, line)], columns).coalesce(1).write.mode("append").parquet(src)
+        word_counts.start_count_window_stream(spark, src, out, state, ck, parts=8).awaitTermination()
+        held.append(latest_commit(spark, state)[1])
+    assert len(held[0]) == 8 and sum(held[0][p] != held[1][p] for p in held[0]) == 1 and held[2] == held[1]
+    assert rows(read_batches(spark, out).drop("batch_id")) == Counter({("w7", 2, 2): 1, ("w7", 4, 4): 1})
+
+
 def test_keyed_insert_stream_reports_and_matches_batch(spark, sf001, landing):
     src = str(landing / "changes")
     land_in_pieces(f"{sf001}/user_changes.parquet", src, 3)

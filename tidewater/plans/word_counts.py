@@ -26,6 +26,8 @@ from tidewater.streaming.snapshots import latest_version, read_snapshot, snapsho
 
 # How far the arrival clock may run behind the newest line before a window closes.
 ARRIVAL_DISORDER = "1 second"
+# Parts in which a stream keeps what it knows of each word.
+STATE_PARTS = 32
 
 
 def read_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,29 +194,30 @@ def streaming_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def start_count_window_stream(spark: SparkSession, source: str, out: str, state: str, checkpoint: str,
                               size: int = 5, slide: int = 2, trigger: dict | None = None,
-                              max_files_per_trigger: int | None = None) -> StreamingQuery:
+                              max_files_per_trigger: int | None = None, parts: int = STATE_PARTS) -> StreamingQuery:
     """Count windows of word occurrences over landing lines, continued batch by batch.
 
     Each micro-batch numbers its occurrences after those already seen, emits
     the windows that fire, and publishes the per-word state (occurrences seen
-    and the last ``size - 1`` values) for the next batch. Lines must land in
-    ``line_id`` order across micro-batches.
+    and the last ``size - 1`` values) for the next batch. The state is kept in
+    ``parts`` by a hash of the word, and a batch reads and rewrites only those
+    that its words fall into. Lines must land in ``line_id`` order across
+    micro-batches.
     """
     lines = stream_table(spark, source, TEXT_LINES, max_files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            if batch.isEmpty():
-                return
-            occ = token_occurrences(batch).withColumn("one", F.lit(1))
-            previous = read_snapshot(batch.sparkSession, state, before=batch_id)
-            windows, new_state = count_window_continue(
-                occ, "word", "one", ["line_id", "pos"], F.floor(F.col("line_id") / CHUNK_ROWS), previous, size, slide)
+        def go_on(previous: DataFrame | None, occurrences: DataFrame) -> DataFrame:
+            windows, seen = count_window_continue(occurrences, "word", "one", ["line_id", "pos"],
+                                                  F.floor(F.col("line_id") / CHUNK_ROWS), previous, size, slide)
             write_batch(windows, out, batch_id)
-            snapshot_writer(state, lambda prev, b: new_state)(batch, batch_id)
+            return seen
+
+        occurrences = token_occurrences(batch).withColumn("one", F.lit(1)).persist()
+        try:
+            snapshot_writer(state, go_on, keys=["word"], parts=parts)(occurrences, batch_id)
         finally:
-            batch.unpersist()
+            occurrences.unpersist()
 
     return start(lines, checkpoint, batch_writer=write, trigger=trigger)
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -19,8 +22,9 @@ PATTERNS = [
 ]
 KINDS = [p[0] for p in PATTERNS]
 OPAQUE = KINDS.index("opaque")
-# A key of no known form must at least mix letters and digits.
-LIVE_LOOKING = r"[0-9].*[A-Za-z]|[A-Za-z].*[0-9]"
+# A key of no known form must at least mix letters and digits. One pattern for
+# both would look for a digit anew after each letter of a long word.
+LIVE_LOOKING = "[0-9]", "[A-Za-z]"
 MAX_OWNERS = 1
 MAX_REPOSITORIES = 1
 # Matches of one text whose positions are worked out together.
@@ -47,7 +51,7 @@ def _matches(text: Column, kind: int) -> Column:
     def judged(piece: Column) -> Column:
         keep = F.length(piece["value"]) >= least
         if kind == OPAQUE:
-            keep = keep & piece["value"].rlike(LIVE_LOOKING)
+            keep = reduce(and_, [piece["value"].rlike(p) for p in LIVE_LOOKING], keep)
         return F.struct(F.length(piece["gap"]).alias("gap"), F.length(piece["whole"]).alias("length"), keep.alias("keep"),
                         F.xxhash64(piece["value"]).alias("value"))
 
@@ -161,7 +165,11 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     def count(of: str, condition) -> Column:
         return F.size(F.filter(of, condition)).cast("long")
 
+    def of_kind(kind: int) -> Column:
+        # A condition with a second parameter, even one with a default, would be given the span's index for it.
+        return count("base", lambda s: s["kind"] == kind)
+
     return found.select(
-        "doc_id", *[count("base", lambda s, k=k: s["kind"] == k).alias(f"n_{KINDS[k]}") for k in range(OPAQUE)],
+        "doc_id", *[of_kind(k).alias(f"n_{KINDS[k]}") for k in range(OPAQUE)],
         F.sha2(_listed(F.col("base")), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"),
         count("spans", lambda s: s["live"]).alias("n_live"), count("spans", lambda s: ~s["live"]).alias("n_copied"))

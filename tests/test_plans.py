@@ -1,5 +1,7 @@
 """Physical-plan properties the jobs rely on for scale."""
 
+from pyspark.sql import functions as F
+
 from tidewater.plans import clickstream, hot_items, user_loading, word_counts
 
 
@@ -38,3 +40,13 @@ def test_count_window_numbers_rows_once(spark, sf001):
     initial = plan_of(word_counts.count_window_word_sum(spark, sf001)).split("== Initial Plan ==")[-1]
     # Running numbers take three shuffles and the window sums one more.
     assert initial.count("Exchange hashpartitioning") <= 5
+
+
+def test_hot_item_counts_are_not_broadcast(spark):
+    # Spark takes these counts to be smaller than their bounds, as it may with a micro-batch.
+    counts = spark.range(1).select(F.struct(F.timestamp_seconds("id").alias("start")).alias("window"),
+                                   F.col("id").alias("item_id"), F.col("id").alias("n"))
+    first = hot_items._recent_buckets(None, counts)
+    for buckets in (first, hot_items._recent_buckets(first, counts)):
+        plan = plan_of(buckets)
+        assert "BroadcastNestedLoopJoin BuildRight" in plan and "BuildLeft" not in plan

@@ -42,6 +42,11 @@ def test_count_window_numbers_rows_once(spark, sf001):
     assert initial.count("Exchange hashpartitioning") <= 5
 
 
+def test_viewer_sketches_are_not_shuffled_per_window(spark, sf001):
+    plan = plan_of(hot_items.item_window_distinct_viewers_approx(spark, sf001))
+    assert "hashpartitioning(item_id" in plan and "hashpartitioning(window_start" not in plan
+
+
 def test_hot_item_counts_are_not_broadcast(spark):
     # Spark takes these counts to be smaller than their bounds, as it may with a micro-batch.
     counts = spark.range(1).select(F.struct(F.timestamp_seconds("id").alias("start")).alias("window"),

@@ -29,8 +29,10 @@ from tidewater.llm.tables import documents
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
-UNITS_REMEMBERED = 1 << 18
-PAIR_BITS = 21
+# What a worker process keeps between texts, and the text it encodes at once: some ten megabytes each.
+UNITS_REMEMBERED = 1 << 16
+PAIR_BITS = 20
+BYTES_AT_ONCE = 1 << 20
 LONG_UNIT = 64
 SIEVE_BITS = 20
 _BASE = 0x100000001B3
@@ -311,11 +313,11 @@ def _in_this_process(digest: int, *state: list) -> PieceModel:
 
 
 def _in_parts(texts: pa.Array):
-    """Slices of some megabytes, so that the units of a batch needn't all be held at once."""
+    """Slices of about a megabyte, so that the units of a batch needn't all be held at once."""
     at, held = 0, 0
     for k, text in enumerate(texts):
         held += len(text.as_buffer())
-        if held > 1 << 22:
+        if held > BYTES_AT_ONCE:
             yield texts.slice(at, k + 1 - at).to_pylist()
             at, held = k + 1, 0
     yield texts.slice(at).to_pylist()

@@ -1,4 +1,4 @@
-"""Main text of web pages: markup roles first, then lines shared with the nearest URL."""
+"""Main text of web pages: lines shared with the page of the nearest URL go, and markup checks the result."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
-from pyspark.sql.types import ArrayType, IntegerType, StringType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
 from tidewater.llm.tables import in_total_order, stored
 
@@ -36,7 +36,7 @@ ASIDE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "advertising",
                "share", "sharing", "social", "related", "newsletter", "subscribe", "popup", "modal"}
 # Page headers; inside an article they hold its title.
 HEADER_WORDS = {"header", "masthead"}
-OPEN, MAIN, ARTICLE = 0, 1, 2
+OPEN, MAIN, ARTICLE, FRAME = 0, 1, 2, 3
 
 # No tag ends an element outside the one of these that it stands in.
 SCOPE = {"table", "template", "object", "marquee"}
@@ -108,27 +108,28 @@ def _is_aside(tag: str, attributes: str, zone: int) -> bool:
     return bool(words & ASIDE_WORDS) or (zone == OPEN and tag != "article" and bool(words & HEADER_WORDS))
 
 
-def page_blocks(html: str) -> tuple[list[str], list[str]]:
-    """Blocks of the article in page order, and blocks of a page that marks no article.
+def page_lines(html: str) -> list[tuple[int, str]]:
+    """All lines of a page in order, each with what markup says of it.
 
-    One of the two lists is empty. Menus, footers, forms, adverts and the like
-    are left out in both, up to where HTML ends them, with or without an end tag.
+    That is ``ARTICLE`` or ``MAIN`` inside such an element, ``FRAME`` in menus, footers,
+    forms, adverts and the like, up to where HTML ends them, with or without an
+    end tag, and ``OPEN`` elsewhere.
     """
-    blocks: list[list[str]] = [[], [], []]
+    lines: list[tuple[int, str]] = []
     text: list[str] = []
+    aside: list[str] = []
     depth = {"main": 0, "article": 0}
     # ``skipped`` is the place of the element that is left out, or -1.
     zone, at, skipped, elements = OPEN, 0, -1, _OpenElements()
 
-    def close() -> None:
-        if text and (block := " ".join(unescape("".join(text)).split())):
-            blocks[zone].append(block)
-        text.clear()
+    def close(parts: list[str], kind: int) -> None:
+        if parts and (line := " ".join(unescape("".join(parts)).split())):
+            lines.append((kind, line))
+        parts.clear()
 
     while at < len(html):
         m = MARKUP.search(html, at)
-        if skipped < 0:
-            text.append(html[at:m.start() if m else len(html)])
+        (text if skipped < 0 else aside).append(html[at:m.start() if m else len(html)])
         if not m:
             break
         at, tag = m.end(), (m[2] or "").lower()
@@ -144,6 +145,8 @@ def page_blocks(html: str) -> tuple[list[str], list[str]]:
         else:
             elements.before(tag)
         if skipped >= 0:
+            if tag not in INLINE or len(elements.tags) <= skipped:
+                close(aside, FRAME)
             if len(elements.tags) > skipped:
                 if not m[1] and tag not in VOID and (tag not in INLINE or tag == elements.tags[skipped]):
                     elements.push(tag)
@@ -155,19 +158,32 @@ def page_blocks(html: str) -> tuple[list[str], list[str]]:
             text.append(" ")
         elif not m[1] and tag not in VOID and _is_aside(tag, m[3], zone):
             if tag not in INLINE:
-                close()
+                close(text, zone)
             skipped = len(elements.tags)
             elements.push(tag)
         elif tag not in INLINE and tag not in RAW:
-            close()
+            close(text, zone)
             if not m[1] and tag not in VOID:
                 elements.push(tag)
             if tag in depth:
                 depth[tag] = max(0, depth[tag] + (-1 if m[1] else 1))
                 zone = ARTICLE if depth["article"] else MAIN if depth["main"] else OPEN
-    close()
-    marked = blocks[ARTICLE] or blocks[MAIN]
-    return marked, [] if marked else blocks[OPEN]
+    close(text, zone)
+    close(aside, FRAME)
+    return lines
+
+
+def body_zone(lines: list[tuple[int, str]]) -> int:
+    """Where a page's own text stands: in its article, or else its main element, or else anywhere."""
+    return max((kind for kind, _ in lines if kind != FRAME), default=OPEN)
+
+
+def page_blocks(html: str) -> tuple[list[str], list[str]]:
+    """Blocks of the article in page order, and blocks of a page that marks no article; one of the two is empty."""
+    lines = page_lines(html)
+    zone = body_zone(lines)
+    blocks = [line for kind, line in lines if kind == zone]
+    return (blocks, []) if zone != OPEN else ([], blocks)
 
 
 def shared_lines(ours: list, theirs: list) -> list[int]:
@@ -200,14 +216,27 @@ def shared_lines(ours: list, theirs: list) -> list[int]:
     return found[::-1]
 
 
-@arrow_udf(ArrayType(ArrayType(StringType())))
-def _blocks(pages: pa.Array) -> pa.Array:
-    return pa.array([page_blocks(html.as_py()) for html in pages], pa.list_(pa.list_(pa.string())))
+@arrow_udf(StructType([StructField("marked", BooleanType()), StructField("lines", ArrayType(StringType())),
+                       StructField("body", ArrayType(BooleanType()))]))
+def _lines(pages: pa.Array) -> pa.Array:
+    found = [page_lines(html.as_py()) for html in pages]
+    zones = [body_zone(lines) for lines in found]
+    return pa.StructArray.from_arrays([
+        pa.array([zone != OPEN for zone in zones], pa.bool_()),
+        pa.array([[line for _, line in lines] for lines in found], pa.list_(pa.string())),
+        pa.array([[kind == zone for kind, _ in lines] for zone, lines in zip(zones, found)], pa.list_(pa.bool_()))],
+        ["marked", "lines", "body"])
 
 
-@arrow_udf(ArrayType(IntegerType()))
-def _shared(ours: pa.Array, theirs: pa.Array) -> pa.Array:
-    return pa.array([shared_lines(a, b) for a, b in zip(ours.to_pylist(), theirs.to_pylist())], pa.list_(pa.int32()))
+@arrow_udf(StructType([StructField("places", ArrayType(IntegerType())), StructField("size", LongType())]))
+def _shared(ours: pa.Array, sizes: pa.Array, theirs: pa.Array, their_sizes: pa.Array) -> pa.Array:
+    """Shared lines, and the length of those that are body text on both pages."""
+    places, common = [], []
+    for a, m, b, n in zip(*(x.to_pylist() for x in (ours, sizes, theirs, their_sizes))):
+        body = {line for line, size in zip(b, n) if size}
+        places.append(shared_lines(a, b))
+        common.append(sum(m[k] for k in places[-1] if a[k] in body))
+    return pa.StructArray.from_arrays([pa.array(places, pa.list_(pa.int32())), pa.array(common, pa.int64())], ["places", "size"])
 
 
 def _total(sizes: Column | str) -> Column:
@@ -218,10 +247,10 @@ def lines_shared_with_nearest(lines: DataFrame) -> DataFrame:
     """Places of each page's lines that a page with a near URL has too: ``page_row, shared``.
 
     ``lines`` has ``page_row``, ``url``, ``hashes`` (of the lines, in order) and
-    ``sizes`` (their lengths). Pages are put in order of host and path; of its
+    ``sizes`` (their lengths, 0 for lines that aren't body text). Pages are put in order of host and path; of its
     two neighbours on the same host a page is paired with the one whose path
     agrees longest, the earlier one of equals. Two pages that share more than
-    half the text of either are copies of one article and say nothing about the
+    half the body text of either are copies of one article and say nothing about the
     site's frame. A page with no other neighbours is paired with one beyond the
     row of copies it stands in, or else with one 2, 4, 8 or more places away: a
     long row of copies then costs few steps. Pages that meet only copies have no row.
@@ -231,19 +260,18 @@ def lines_shared_with_nearest(lines: DataFrame) -> DataFrame:
     placed = stored(in_total_order(lines.select("page_row", F.lower(address).alias("host"), path.alias("path"), "hashes", "sizes"),
                                    ["host", "path", "page_row"]), "pages-in-order")
     other = placed.select("row_index", "host", F.col("path").alias("other_path"), F.col("hashes").alias("theirs"),
-                          _total("sizes").alias("their_size"))
+                          F.col("sizes").alias("their_sizes"))
     alike = F.length(F.regexp_extract(F.concat("path", F.lit("\n"), "other_path"), r"^([^\n]*)[^\n]*\n\1", 1))
-    both = _total(F.transform("shared", lambda k: F.get("sizes", k)))
-    copies = both * 2 > F.least(_total("sizes"), "their_size")
+    copies = F.col("found.size") * 2 > F.least(_total("sizes"), _total("their_sizes"))
 
     def meet(pages: DataFrame, before: Column, after: Column) -> DataFrame:
         """What each page shares with the nearer of two places, null if all there are copies."""
         sides = F.array(F.struct(before.alias("row_index"), F.lit(True).alias("earlier")),
                         F.struct(after.alias("row_index"), F.lit(False).alias("earlier")))
         met = pages.select("page_row", "host", "path", "hashes", "sizes", F.inline(sides)).join(other, ["row_index", "host"]) \
-            .withColumn("shared", _shared("hashes", "theirs"))
+            .withColumn("found", _shared("hashes", "sizes", "theirs", "their_sizes"))
         return stored(met.groupBy("page_row").agg(
-            F.max(F.when(~copies, F.struct(alike.alias("alike"), "earlier", "shared")))["shared"].alias("shared"),
+            F.max(F.when(~copies, F.struct(alike.alias("alike"), "earlier", F.col("found.places").alias("shared"))))["shared"].alias("shared"),
             F.coalesce(F.bool_or(F.col("earlier") & copies), F.lit(False)).alias("goes_on")), "shared-lines")
 
     def still_open(met: DataFrame) -> DataFrame:
@@ -257,7 +285,8 @@ def lines_shared_with_nearest(lines: DataFrame) -> DataFrame:
             "page_row", "place", F.when(F.col("goes_on"), 0).otherwise(1).alias("starts"))
         numbered = stored(in_total_order(starts, ["place"], "starts").select(
             "page_row", "place", (F.col("size_before") + F.col("starts")).alias("copy_row")), "copy-rows")
-        ends = numbered.groupBy("copy_row").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+        # Read from files, so that adaptive execution may split the join of a long row of copies.
+        ends = stored(numbered.groupBy("copy_row").agg(F.min("place").alias("first"), F.max("place").alias("last")), "copy-row-ends")
         edges = numbered.join(ends, "copy_row").select("page_row", "first", "last")
         found.append(meet(still_open(found[0]).join(edges, "page_row"), F.col("first") - 1, F.col("last") + 1))
         # Pages with nothing beyond their row have no result there and stay open as well.
@@ -273,24 +302,26 @@ def lines_shared_with_nearest(lines: DataFrame) -> DataFrame:
 def main_text(pages: DataFrame, id_col: str, url_col: str, html_col: str) -> DataFrame:
     """Article text of every page: ``id_col, url_col, text``, one row per input row.
 
-    Text inside ``<article>`` (or else ``<main>``) is the article and stays
-    whole, even if a neighbouring URL repeats it. Pages that mark neither are
-    compared line by line with the page of the nearest URL that is no copy, and what
-    both have is taken for the site's frame and deleted. Character references are decoded,
-    white space within a block becomes one space, and blocks are joined by an
-    empty line. Null, empty and textless pages have an empty text.
+    Every page is compared line by line, frame included, with the page of the
+    nearest URL that is no copy, and what both have is taken for the site's frame
+    and deleted. Markup then checks the result: text inside ``<article>`` (or else
+    ``<main>``) is the article and stays whole, even if a neighbouring URL
+    repeats it, and what stands outside it or in menus, adverts and the like goes,
+    even if only this page has it. Character references are decoded, white space within
+    a block becomes one space, and blocks are joined by an empty line. Null, empty
+    and textless pages have an empty text.
     """
-    parsed = stored(pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"),
-                                 _blocks(F.coalesce(F.col(html_col), F.lit(""))).alias("blocks"))
-                    .select("id", "url", F.col("blocks")[0].alias("article"), F.col("blocks")[1].alias("unmarked"),
-                            F.monotonically_increasing_id().alias("page_row")), "page-blocks")
-    unmarked = parsed.where(F.size("unmarked") > 0).select(
-        "page_row", "url", F.transform("unmarked", lambda x: F.xxhash64(x)).alias("hashes"),
-        F.transform("unmarked", lambda x: F.length(x)).alias("sizes"))
-    shared = lines_shared_with_nearest(unmarked)
-    kept = F.filter("unmarked", lambda x, k: ~F.coalesce(F.array_contains("shared", k), F.lit(False)))
+    found = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), _lines(F.coalesce(F.col(html_col), F.lit(""))).alias("page"))
+    # Of lines outside the body only the hash is needed from here on.
+    parsed = stored(found.select(
+        "id", "url", "page.marked", F.transform("page.lines", lambda x: F.xxhash64(x)).alias("hashes"),
+        F.zip_with("page.lines", "page.body", lambda x, body: F.when(body, x)).alias("body"),
+        F.monotonically_increasing_id().alias("page_row")), "page-lines")
+    shared = lines_shared_with_nearest(parsed.where(F.size("hashes") > 0).select(
+        "page_row", "url", "hashes", F.transform("body", lambda x: F.coalesce(F.length(x), F.lit(0))).alias("sizes")))
+    own = F.filter("body", lambda x, k: F.col("marked") | ~F.coalesce(F.array_contains("shared", k), F.lit(False)))
     return parsed.join(shared, "page_row", "left").select(
-        F.col("id").alias(id_col), F.col("url").alias(url_col), F.array_join(F.concat("article", kept), "\n\n").alias("text"))
+        F.col("id").alias(id_col), F.col("url").alias(url_col), F.array_join(own, "\n\n").alias("text"))
 
 
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import os
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -127,3 +128,21 @@ def test_arrival_order_drops_only_lose_views(spark, sf001):
     joined = full.join(dropped, ["window_start", "window_end", "item_id"], "left")
     assert joined.where(F.coalesce(dropped.view_count, F.lit(0)) > full.view_count).count() == 0
     assert dropped.join(full, ["window_start", "window_end", "item_id"], "left_anti").count() == 0
+
+
+def test_suggestions_deal_a_crowded_item_to_several_tasks(spark, scratch, monkeypatch):
+    """An item that every user viewed neither fills one task with its users nor loses a follower."""
+    monkeypatch.setattr(item_journeys, "TASK_ROWS", 500)
+    # Made-up views: all 2,000 users view item 1, two in three then one of five others.
+    duckdb.sql(f"""COPY (SELECT u AS user_id, i AS item_id, 7 AS category_id, 'pv' AS behavior, 1763942400 + 60 * u + i AS epoch_s
+                         FROM range(2000) r(u), LATERAL (SELECT unnest([1, CASE WHEN u % 3 > 0 THEN 2 + u % 5 END]) AS i) WHERE i > 0)
+                   TO '{scratch}/user_behavior.parquet'""")
+    behavior = hot_items.read_behavior(spark, scratch)
+    tasks = item_journeys.tasks_for(behavior)
+    assert tasks == 7
+    known = behavior.where("item_id = 1").select("user_id", "item_id", F.lit(True).alias("viewed"))
+    following = spark.sql("SELECT 1L AS item_id, array(named_struct('item_id', 2L, 'steps', 9L)) AS next")
+    reached = item_journeys.with_followers(known, following, item_journeys.crowded_items(behavior), tasks)
+    dealt = [row["count"] for row in reached.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(dealt) == 4000 and max(dealt) < 3000
+    assert_same_rows(item_journeys.user_item_suggestions(spark, scratch), duck(scratch), item_journeys.USER_ITEM_SUGGESTIONS_SQL)

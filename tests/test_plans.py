@@ -1,5 +1,7 @@
 """Physical-plan properties the jobs rely on for scale."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from tidewater.plans import clickstream, hot_items, user_loading, word_counts
@@ -55,3 +57,11 @@ def test_hot_item_counts_are_not_broadcast(spark):
     for buckets in (first, hot_items._recent_buckets(first, counts)):
         plan = plan_of(buckets)
         assert "BroadcastNestedLoopJoin BuildRight" in plan and "BuildLeft" not in plan
+
+
+def test_live_ranking_neither_shuffles_nor_groups_the_windows_of_items(spark):
+    buckets = spark.range(10).select(F.col("id") * 300, F.col("id").alias("item_id"), F.lit(1).cast("long").alias("n"),
+                                     F.lit(None).cast("long").alias("after"), F.lit(1 << 40).alias("upto")).toDF("bucket", "item_id", "n", "after", "upto")
+    plan = plan_of(hot_items._windows_made_final(buckets))
+    assert re.search(r"hashpartitioning\(item_id", plan)
+    assert not re.search(r"(hashpartitioning\(|keys=\[)window_\w+#\d+L?, item_id", plan)

@@ -4,7 +4,8 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from tidewater.operators.windows import sliding_window_counts
+from tidewater.operators.ranking import contenders, top_n_per_group
+from tidewater.operators.windows import sliding_window_counts, window_sums
 from tidewater.plans import hot_items
 from tidewater.schemas import USER_BEHAVIOR
 
@@ -56,6 +57,30 @@ def test_sliding_counts_match_brute_force(spark):
     assert sum(got.values()) == 4 * len(rows)
 
 
+def test_window_sums_of_repeated_and_odd_buckets(spark):
+    # Made up for the test: buckets that come twice, touch or lie apart, and rows without a key or a time.
+    rows = [(1, 0, 2), (1, 0, 3), (1, 150, 1), (1, 600, 4), (1, 5000, 1), (None, 150, 7), (None, 300, 1), (2, None, 9), (2, -450, 1)]
+    df = spark.createDataFrame(rows, "k long, b long, n long")
+    want = Counter()
+    for k, b, n in rows:
+        for start in range(b - 450, b + 1, 150) if b is not None else ():
+            want[(start, k)] += n
+    got = [((r.window_start, r.k), r.n) for r in window_sums(df, ["k"], "b", "n", 600, 150).collect()]
+    assert len(got) == len(want) and dict(got) == want
+    assert window_sums(df.limit(0), ["k"], "b", "n", 600, 150).count() == 0
+
+
+def test_contenders_keep_all_that_a_ranking_needs(spark):
+    rng = random.Random(3)
+    rows = [(g, i, rng.choice([1, 1, 1, 2, 2, 3, 9])) for g in range(30) for i in range(rng.choice([1, 2, 3, 40]))]
+    df = spark.createDataFrame(rows, "g long, i long, v long")
+    order = [F.desc("v"), F.asc("i")]
+    kept = contenders(df, ["g"], "v", 3)
+    assert sorted(top_n_per_group(kept, ["g"], order, 3).collect()) == sorted(top_n_per_group(df, ["g"], order, 3).collect())
+    want = [r for r in rows if sum(v > r[2] for g, _, v in rows if g == r[0]) < 3]
+    assert sorted(map(tuple, kept.collect())) == sorted(want) and len(want) < len(rows)
+
+
 def test_tumbling_counts_when_slide_equals_size(spark):
     df = spark.createDataFrame([(1, -1), (1, 0), (1, 19999), (1, 20000)], "k long, t long")
     got = {(r.window_start, r.window_end): r["count"]

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -30,6 +30,29 @@ def covering_windows(bucket: Column | str, size: int, slide: int) -> Column:
     return F.sequence(b - F.lit(size - slide), b, F.lit(slide).cast("long"))
 
 
+def window_sums(buckets: DataFrame, keys: Sequence[str], bucket: str, count: str, size: int, slide: int) -> DataFrame:
+    """Add up counts per key and slide-sized bucket to ``window_start``, the keys and ``count`` of every window.
+
+    A key's sum changes only at the first window that holds a bucket and at the
+    first that no longer does. These two changes per bucket are summed in time
+    order, and each sum is repeated for the windows up to the next change, so no
+    task has to hold the windows of its keys to group them.
+    """
+    starts = covering_windows(bucket, size, slide)
+    enters = F.struct(F.element_at(starts, 1).alias("window_start"), F.col(count).alias("_change"))
+    leaves = F.struct((F.element_at(starts, -1) + slide).alias("window_start"), (-F.col(count)).alias("_change"))
+    in_time = Window.partitionBy(*keys).orderBy("window_start")
+    # The repartitioning sends each bucket once; its two changes are made behind it.
+    sums = (buckets.where(F.col(bucket).isNotNull()).repartition(*keys)
+            .select(*keys, F.inline(F.array(enters, leaves)))
+            .select(*keys, "window_start", F.lead("window_start").over(in_time).alias("_next"),
+                    F.sum("_change").over(in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias(count)))
+    # Of several changes at one moment the last has the whole sum.
+    return (sums.where((F.col(count) > 0) & (F.col("_next") > F.col("window_start")))
+            .select(F.explode(F.sequence("window_start", F.col("_next") - slide, F.lit(slide).cast("long"))).alias("window_start"),
+                    *keys, count))
+
+
 def sliding_window_counts(df: DataFrame, keys: Sequence[str], time: str, size: int, slide: int,
                           count_col: str = "count") -> DataFrame:
     """Rows per key in every window of ``size`` sliding by ``slide``.

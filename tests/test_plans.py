@@ -59,6 +59,11 @@ def test_hot_item_counts_are_not_broadcast(spark):
         assert "BroadcastNestedLoopJoin BuildRight" in plan and "BuildLeft" not in plan
 
 
+def test_batch_ranking_neither_shuffles_nor_groups_the_windows_of_items(spark, sf001):
+    for job in (hot_items.hot_items_top3, hot_items.item_window_view_counts):
+        assert not re.search(r"(hashpartitioning\(|keys=\[)window_\w+#\d+L?, item_id", plan_of(job(spark, sf001))), job.__name__
+
+
 def test_live_ranking_neither_shuffles_nor_groups_the_windows_of_items(spark):
     buckets = spark.range(10).select(F.col("id") * 300, F.col("id").alias("item_id"), F.lit(1).cast("long").alias("n"),
                                      F.lit(None).cast("long").alias("after"), F.lit(1 << 40).alias("upto")).toDF("bucket", "item_id", "n", "after", "upto")

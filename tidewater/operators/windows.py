hot_items_top3: count sliding windows in time order, and sort only items that can rank

Symptom: the ranking spilled to disk, and one task held up to 587 MB.
Evidence: on 3.0 million rows, 2.4 million five-minute counts were copied to their twelve windows. The 28 million copies hardly merged before the shuffle, so the hash table of that step overflowed, and all were sorted to find three items per window.
Fix: sliding window counts now come from a running sum per item in time order, which also serves item_window_view_counts. Items whose views can't reach a window's top three are left out before the sort.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1197 -> 355 s, shuffle 2.35 -> 0.44 GB, spill 1.50 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 62 -> 10 s, peak JVM execution memory of a task 1275 -> 369 MB; at 6 GB of input CPU 5895 -> 1767 s, shuffle 14.01 -> 2.69 GB, spill 9.67 -> 4.65 GB, read 0.79 -> 0.79 GB, longest task 213 -> 34 s, peak JVM execution memory of a task 3657 -> 1040 MB; with hot keys, at 1 GB of input CPU 978 -> 344 s, shuffle 1.99 -> 0.37 GB, spill 1.25 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 47 -> 10 s, peak JVM execution memory of a task 1242 -> 336 MB.

@@ -2,11 +2,10 @@
 
 Times are epoch-aligned and windows half-open, ``[start, end)``; empty windows
 produce no rows. Sliding windows are computed in two steps: rows are first
-counted per key and slide-sized bucket, then each bucket's count is added to
-the ``size / slide`` windows that cover it. Only the already-aggregated bucket
-rows are multiplied, never the raw input, and both steps aggregate partially
-before their shuffle, so a key holding a large share of the rows does not
-overload one task.
+counted per key and slide-sized bucket, then the buckets' counts are summed up
+in time order for the ``size / slide`` windows that cover each. The first step
+aggregates partially before its shuffle, so a key holding a large share of the
+rows does not overload one task: the second step sees one row per bucket of it.
 """
 
 from __future__ import annotations
@@ -43,11 +42,11 @@ def window_sums(buckets: DataFrame, keys: Sequence[str], bucket: str, count: str
     leaves = F.struct((F.element_at(starts, -1) + slide).alias("window_start"), (-F.col(count)).alias("_change"))
     in_time = Window.partitionBy(*keys).orderBy("window_start")
     # The repartitioning sends each bucket once; its two changes are made behind it.
-    sums = (buckets.where(F.col(bucket).isNotNull()).repartition(*keys)
+    sums = (buckets.repartition(*keys)
             .select(*keys, F.inline(F.array(enters, leaves)))
             .select(*keys, "window_start", F.lead("window_start").over(in_time).alias("_next"),
                     F.sum("_change").over(in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias(count)))
-    # Of several changes at one moment the last has the whole sum.
+    # Of several changes at one moment the last has the whole sum. A bucket without a time enters and leaves before all others.
     return (sums.where((F.col(count) > 0) & (F.col("_next") > F.col("window_start")))
             .select(F.explode(F.sequence("window_start", F.col("_next") - slide, F.lit(slide).cast("long"))).alias("window_start"),
                     *keys, count))
@@ -66,14 +65,11 @@ def sliding_window_counts(df: DataFrame, keys: Sequence[str], time: str, size: i
         raise ValueError("window size must be a multiple of the slide")
     keys = list(keys)
     per_bucket = (df.groupBy(*keys, bucket_start(time, slide).alias("_bucket"))
-                  .agg(F.count(F.lit(1)).alias("_n")))
+                  .agg(F.count(F.lit(1)).alias(count_col)))
     if size == slide:
-        counted = per_bucket.select(F.col("_bucket").alias("window_start"), *keys,
-                                    F.col("_n").alias(count_col))
+        counted = per_bucket.withColumnRenamed("_bucket", "window_start")
     else:
-        counted = (per_bucket
-                   .select(*keys, "_n", F.explode(covering_windows("_bucket", size, slide)).alias("window_start"))
-                   .groupBy("window_start", *keys).agg(F.sum("_n").alias(count_col)))
+        counted = window_sums(per_bucket, keys, "_bucket", count_col, size, slide)
     return counted.select("window_start", (F.col("window_start") + F.lit(size)).alias("window_end"),
                           *keys, count_col)
 

@@ -65,7 +65,7 @@ def item_window_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hot_items_top3(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most viewed items of every sliding one-hour window."""
-    return rank_items(item_view_counts(read_behavior(spark, data_dir)))
+    return rank_items(contenders(item_view_counts(read_behavior(spark, data_dir)), ["window_end"], "view_count", TOP_N))
 
 
 def hot_items_report(spark: SparkSession, data_dir: str) -> DataFrame:

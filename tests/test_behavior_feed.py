@@ -6,8 +6,9 @@ import random
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Row
 
-from tidewater.plans.behavior_feed import start_abandoned_carts
+from tidewater.plans.behavior_feed import OpenCarts, start_abandoned_carts
 from tidewater.schemas import ABANDONED_CARTS
 from tidewater.sinks.batches import read_batches
 
@@ -57,3 +58,49 @@ def test_abandoned_carts_over_any_cut_and_a_restart(spark, tmp_path, seed, cuts)
         start_abandoned_carts(spark, str(source), str(tmp_path / "out"), str(tmp_path / "checkpoint"), WAIT).awaitTermination()
         got = read_batches(spark, str(tmp_path / "out"), ABANDONED_CARTS).drop("batch_id")
         assert sorted((r[0], r[1], r[2], r[3].replace(tzinfo=dt.timezone.utc)) for r in got.collect()) == left_behind(rows[:end])
+
+
+class RecordedState:
+    """Stands in for the state of one key and notes each use of it."""
+
+    def __init__(self):
+        self.carts, self.used = [], []
+
+    def getListState(self, name, schema):
+        return self
+
+    def get(self):
+        self.used.append("get")
+        return iter(self.carts)
+
+    def put(self, carts):
+        self.used.append("put")
+        self.carts = list(carts)
+
+    def appendList(self, carts):
+        self.used.append("append")
+        self.carts += carts
+
+    def clear(self):
+        self.used.append("clear")
+        self.carts = []
+
+    def registerTimer(self, ms):
+        self.used.append("timer")
+
+
+def test_open_carts_use_the_state_only_where_it_changes():
+    state, processor = RecordedState(), OpenCarts(5)
+    processor.init(state)
+
+    def used_by(*events):
+        state.used = []
+        processor.handleInputRows((1, 1), iter([Row(ms=ms, arrival_id=ms, bought=bought) for ms, bought in events]), None)
+        return state.used
+
+    assert used_by((1, True)) == ["get"]
+    assert used_by((2, False), (3, False)) == ["append", "timer"]
+    assert used_by((9, True)) == ["get"] and state.carts == [(2, 2), (3, 3)]
+    assert used_by((8, True)) == ["get", "put", "timer"] and state.carts == [(2, 2)]
+    assert used_by((7, True)) == ["get", "clear"] and state.carts == []
+    assert used_by((20, False), (21, True)) == ["get"]

@@ -35,6 +35,8 @@ class OpenCarts(StatefulProcessor):
 
     They are kept in order of arrival, in milliseconds. While there are any, a
     timer is set for the moment at which the oldest has waited long enough.
+    Every use of the state is a call from Python to Spark, which costs more than
+    the rows of most keys, so the state is left alone where nothing changes.
     """
 
     def __init__(self, wait_ms: int):
@@ -52,14 +54,22 @@ class OpenCarts(StatefulProcessor):
             self.carts.clear()
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        carts = [tuple(c) for c in self.carts.get()]
-        for ms, arrival_id, bought in sorted((r.ms, r.arrival_id, r.bought) for r in rows):
+        events = sorted((r.ms, r.arrival_id, r.bought) for r in rows)
+        if not any(bought for _, _, bought in events):
+            # Carts alone leave the earlier ones as they are, so those aren't read.
+            self.carts.appendList([(ms, arrival_id) for ms, arrival_id, _ in events])
+            self.handle.registerTimer(events[0][0] + self.wait_ms)
+            return iter(())
+        kept = [tuple(c) for c in self.carts.get()]
+        carts = kept.copy()
+        for ms, arrival_id, bought in events:
             if bought:
                 # A purchase settles all carts but those that are too old; they stay until their timer.
                 del carts[bisect_left(carts, (ms - self.wait_ms,)):]
             else:
                 carts.append((ms, arrival_id))
-        self._keep(carts)
+        if carts != kept:
+            self._keep(carts)
         return iter(())
 
     def handleExpiredTimer(self, key: tuple, timerValues, expiredTimerInfo) -> Iterator[Row]:
